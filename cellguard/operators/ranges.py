@@ -22,12 +22,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cellguard.functions.ciphers import Cipher, MockCipher
 from cellguard.functions.cells import is_eligible
 from cellguard.operators.protect import encrypt_columns
 from cellguard.session import shared_dir
+from cellguard.sources.tables import try_read_parquet
 
 PROGRESS_SCHEMA = (
     "range_no int, low_key bigint, high_key bigint, rows_read bigint, rows_written bigint, "
@@ -67,16 +67,8 @@ def range_plan(df: DataFrame, key: str, rows_per_range: int) -> DataFrame:
     return ranked.select(key, (F.floor((F.col("_rank") - 1) / F.lit(rows_per_range)) + 1).cast("int").alias("range_no"))
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def read_progress(spark: SparkSession, root: str) -> DataFrame:
-    got = _read_or_none(spark, f"{root}/_progress", PROGRESS_SCHEMA)
+    got = try_read_parquet(spark, f"{root}/_progress", PROGRESS_SCHEMA)
     return got if got is not None else spark.createDataFrame([], PROGRESS_SCHEMA)
 
 
@@ -108,7 +100,7 @@ def protect_in_key_ranges(
     spark = df.sparkSession
     cipher = cipher or MockCipher()
     plan_path = f"{root}/_plan"
-    plan = _read_or_none(spark, plan_path)
+    plan = try_read_parquet(spark, plan_path)
     if plan is None:
         range_plan(df, key, rows_per_range).write.mode("errorifexists").parquet(plan_path)
         plan = spark.read.parquet(plan_path)

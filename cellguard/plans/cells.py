@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellguard.functions import sql_text as q
 from cellguard.functions.ciphers import MockCipher
-from cellguard.operators import audit, exposure, keys, protect
+from cellguard.operators import audit, detector, exposure, keys, protect
 from cellguard.plans.common import (
     COLUMN_WIDTHS,
     CUSTOMER_TARGETS,
@@ -430,3 +430,12 @@ FROM (SELECT *, count(*) OVER (PARTITION BY order_id, product_id) AS n FROM orde
 WHERE order_id IS NULL OR product_id IS NULL OR n > 1
 """
 
+
+
+# --- learned detector -----------------------------------------------------
+
+def learned_ciphertext_detector(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train a ciphertext detector on the target cells; held-out accuracy beside the shape test's."""
+    corpus = detector.labelled_cells(pii_targets(spark, sf_dir))
+    model = detector.train_detector(corpus)
+    return detector.evaluate(model, corpus)

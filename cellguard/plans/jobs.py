@@ -166,3 +166,14 @@ SELECT CAST(range_no AS INTEGER) AS range_no, min(order_id) AS low_key, max(orde
 FROM (SELECT *, (row_number() OVER (ORDER BY order_id) - 1) // {RANGE_ROWS} + 1 AS range_no FROM crm_order)
 GROUP BY range_no
 """
+
+
+def rekey_table(store: TableStore, table: str, columns, old: Cipher, new: Cipher) -> DataFrame:
+    """Re-encrypt a table's protected cells from ``old`` to ``new`` and publish it.
+
+    The plaintext exists only inside the projection; no plaintext column is
+    ever written.
+    """
+    df = store.require(table)
+    store.write(table, protect.rekey_columns(df, columns, old, new), note="rekeyed")
+    return store.require(table)

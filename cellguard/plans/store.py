@@ -13,9 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from cellguard.sources.tables import try_read_table
+from cellguard.sources.tables import try_read_parquet, try_read_table
 from cellguard.sources.versions import publish, read_current
 
 JOB_RUNS_SCHEMA = (
@@ -65,10 +64,9 @@ class TableStore:
         history = try_read_table(self.spark, self.source, name)
         if history is not None:
             frames.append(history.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields]))
-        try:
-            frames.append(self.spark.read.schema(schema).parquet(self._ledger_path(name)))
-        except AnalysisException:
-            pass
+        appended = try_read_parquet(self.spark, self._ledger_path(name), schema)
+        if appended is not None:
+            frames.append(appended)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

@@ -23,14 +23,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def try_read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Read a table, or return None when it does not exist."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's Hadoop file system (local, HDFS, S3...)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def try_read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """Read a Parquet dataset, or return None when the path does not exist."""
+    if not path_exists(spark, path):
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return read_table(spark, root, name)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
 
+def try_read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Read a table, or return None when it does not exist."""
+    return try_read_parquet(spark, table_path(root, name))
+
+
 def as_text(c: Column, dtype: str) -> Column:
     """A target value as text: strings unchanged, decimals as plain digits, NULL stays NULL."""
     return c if dtype == "string" else c.cast("string")

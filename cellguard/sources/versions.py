@@ -19,7 +19,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from cellguard.sources.tables import try_read_parquet
 
 LOG_SCHEMA = "version string, path string, published_at long, note string"
 
@@ -30,9 +31,8 @@ def _log_path(root: str, table: str) -> str:
 
 def current_version_path(spark: SparkSession, root: str, table: str) -> str | None:
     """Folder of the newest published version, or None when none was published."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root, table))
-    except AnalysisException:
+    log = try_read_parquet(spark, _log_path(root, table), LOG_SCHEMA)
+    if log is None:
         return None
     row = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("path").first()
     return None if row is None else row["path"]
