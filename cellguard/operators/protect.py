@@ -30,8 +30,29 @@ def _text(df: DataFrame, c: str) -> Column:
     return F.col(c) if dtype == "string" else F.col(c).cast("string")
 
 
-def eligible_mask(df: DataFrame, columns: Sequence[str], *, mock_exempt: bool = True) -> dict[str, Column]:
-    return {c: is_eligible(_text(df, c), mock_exempt=mock_exempt) for c in columns}
+def eligible_mask(
+    df: DataFrame,
+    columns: Sequence[str],
+    *,
+    mock_exempt: bool = True,
+    cipher: Cipher | None = None,
+    recognise_own: bool = False,
+) -> dict[str, Column]:
+    """Per column, whether a run would encrypt the cell.
+
+    With ``recognise_own`` a cell that ``cipher`` can already open is never
+    encrypted again.  The shape test alone misses real ciphertext without a
+    digit or capital, so a rerun with a real cipher would otherwise wrap
+    those cells twice.  The cheap shape test runs first; trial decryption
+    only sees cells that passed it.
+    """
+    out = {}
+    for c in columns:
+        mask = is_eligible(_text(df, c), mock_exempt=mock_exempt)
+        if recognise_own and cipher is not None:
+            mask = mask & ~cipher.opens(_text(df, c))
+        out[c] = mask
+    return out
 
 
 def encrypt_columns(
@@ -41,6 +62,7 @@ def encrypt_columns(
     *,
     enabled: bool = True,
     mock_exempt: bool = True,
+    recognise_own: bool = False,
 ) -> DataFrame:
     """Encrypt every eligible cell of ``columns``; everything else is unchanged.
 
@@ -48,13 +70,14 @@ def encrypt_columns(
     is encrypted.  With ``enabled=False`` the table is returned as it is (a
     dry run reports what would change instead).  ``mock_exempt=False``
     reproduces the original job's detector, which did not recognise the mock
-    prefix and so wrapped it again on every run.
+    prefix and so wrapped it again on every run.  ``recognise_own=True``
+    also leaves alone cells this cipher can open (see ``eligible_mask``).
     """
     _require(df, columns)
     if not enabled or not columns:
         return df
     cipher = cipher or MockCipher()
-    mask = eligible_mask(df, columns, mock_exempt=mock_exempt)
+    mask = eligible_mask(df, columns, mock_exempt=mock_exempt, cipher=cipher, recognise_own=recognise_own)
     return df.withColumns(
         {c: F.when(mask[c], cipher.encrypt(_text(df, c))).otherwise(_text(df, c)) for c in columns}
     )
@@ -67,6 +90,7 @@ def change_set(
     cipher: Cipher | None = None,
     *,
     mock_exempt: bool = True,
+    recognise_own: bool = False,
 ) -> DataFrame:
     """Keys plus the newly protected cells of each row that has something to protect.
 
@@ -75,7 +99,7 @@ def change_set(
     """
     _require(df, [*keys, *columns])
     cipher = cipher or MockCipher()
-    mask = eligible_mask(df, columns, mock_exempt=mock_exempt)
+    mask = eligible_mask(df, columns, mock_exempt=mock_exempt, cipher=cipher, recognise_own=recognise_own)
     any_eligible = F.lit(False)
     for c in columns:
         any_eligible = any_eligible | mask[c]
@@ -118,6 +142,7 @@ def backup_columns(
     *,
     suffix: str = BACKUP_SUFFIX,
     mock_exempt: bool = True,
+    recognise_own: bool = False,
 ) -> DataFrame:
     """Encrypt eligible cells and keep their originals in ``<column>_bak``, in one pass.
 
@@ -127,7 +152,7 @@ def backup_columns(
     _require(df, columns)
     cipher = cipher or MockCipher()
     df = add_backup_columns(df, columns, suffix)
-    mask = eligible_mask(df, columns, mock_exempt=mock_exempt)
+    mask = eligible_mask(df, columns, mock_exempt=mock_exempt, cipher=cipher, recognise_own=recognise_own)
     updates: dict[str, Column] = {}
     for c in columns:
         bak = backup_name(df, c, suffix)
