@@ -110,12 +110,27 @@ def train_detector(corpus: DataFrame) -> PipelineModel:
     return pipeline.fit(train)
 
 
+def decision(model: PipelineModel, value: Column) -> Column:
+    """The fitted model as one built-in expression: true when the cell looks like ciphertext.
+
+    The scaler divides each feature by its deviation and the logistic
+    regression thresholds its margin at zero, so the whole model is a linear
+    expression over the features.  Scoring this way needs no model UDF and
+    stays inside whole-stage codegen.
+    """
+    scaler, regression = model.stages[1], model.stages[2]
+    std = scaler.std.toArray()
+    weights = regression.coefficients.toArray()
+    margin = F.lit(float(regression.intercept))
+    for feature, w, sd in zip(feature_columns(value), weights, std):
+        if sd > 0:
+            margin = margin + feature * F.lit(float(w / sd))
+    return margin > F.lit(0.0)
+
+
 def score(model: PipelineModel, df: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``is_ciphertext`` (the model's call) for non-blank cells of ``value``."""
-    scored = model.transform(with_features(df.where(has_value(F.col(value))), value))
-    return scored.withColumn("is_ciphertext", F.col("prediction") == 1.0).drop(
-        *FEATURES, "raw", "features", "rawPrediction", "probability", "prediction"
-    )
+    return df.where(has_value(F.col(value))).withColumn("is_ciphertext", decision(model, F.col(value)))
 
 
 def evaluate(model: PipelineModel, corpus: DataFrame) -> DataFrame:
