@@ -45,7 +45,7 @@ def _union_sql(parts: list[str]) -> str:
 
 def classify_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """State, eligibility and length of every phone and email cell of crm_customer."""
-    df = load(spark, sf_dir, "crm_customer")
+    df = load(spark, sf_dir, "crm_customer", narrow=True)
     return audit.classify_cells(df, ["customer_id"], CUSTOMER_TARGETS)
 
 
@@ -62,7 +62,7 @@ CLASSIFY_CELLS_SQL = _union_sql(
 
 def encrypt_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """crm_order with eligible recipient cells protected by the mock cipher."""
-    return protect.encrypt_columns(load(spark, sf_dir, "crm_order"), ORDER_TARGETS, MockCipher())
+    return protect.encrypt_columns(load(spark, sf_dir, "crm_order", narrow=True), ORDER_TARGETS, MockCipher())
 
 
 ENCRYPT_COLUMNS_SQL = (
@@ -75,7 +75,7 @@ ENCRYPT_COLUMNS_SQL = (
 def encrypt_columns_reference_parity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The original job's behaviour: shape test only, so mock output is wrapped again."""
     return protect.encrypt_columns(
-        load(spark, sf_dir, "crm_order"), ORDER_TARGETS, MockCipher(), mock_exempt=False
+        load(spark, sf_dir, "crm_order", narrow=True), ORDER_TARGETS, MockCipher(), mock_exempt=False
     )
 
 
@@ -88,17 +88,17 @@ ENCRYPT_COLUMNS_REFERENCE_PARITY_SQL = (
 
 def encrypt_columns_aes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """crm_customer with eligible phone and email cells under deterministic AES-ECB."""
-    return protect.encrypt_columns(load(spark, sf_dir, "crm_customer"), CUSTOMER_TARGETS, ecb(spark))
+    return protect.encrypt_columns(load(spark, sf_dir, "crm_customer", narrow=True), CUSTOMER_TARGETS, ecb(spark))
 
 
 def encrypt_columns_gcm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """crm_customer with eligible phone and email cells under randomized AES-GCM."""
-    return protect.encrypt_columns(load(spark, sf_dir, "crm_customer"), CUSTOMER_TARGETS, gcm(spark))
+    return protect.encrypt_columns(load(spark, sf_dir, "crm_customer", narrow=True), CUSTOMER_TARGETS, gcm(spark))
 
 
 def decrypt_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """tb_user with one layer of mock protection removed from name and mobile_no."""
-    return protect.decrypt_columns(load(spark, sf_dir, "tb_user"), USER_TARGETS, MockCipher())
+    return protect.decrypt_columns(load(spark, sf_dir, "tb_user", narrow=True), USER_TARGETS, MockCipher())
 
 
 def _strip_one(c: str) -> str:
@@ -113,7 +113,7 @@ DECRYPT_COLUMNS_SQL = (
 
 def change_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per crm_customer row with something to protect: its key and the newly protected cells."""
-    return protect.change_set(load(spark, sf_dir, "crm_customer"), ["customer_id"], CUSTOMER_TARGETS, MockCipher())
+    return protect.change_set(load(spark, sf_dir, "crm_customer", narrow=True), ["customer_id"], CUSTOMER_TARGETS, MockCipher())
 
 
 CHANGE_SET_SQL = (
@@ -126,7 +126,7 @@ CHANGE_SET_SQL = (
 
 def backup_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """crm_order recipient cells protected, with their originals in new _bak columns."""
-    out = protect.backup_columns(load(spark, sf_dir, "crm_order"), ORDER_TARGETS, MockCipher())
+    out = protect.backup_columns(load(spark, sf_dir, "crm_order", narrow=True), ORDER_TARGETS, MockCipher())
     return out.select(
         "order_id", "recipient_phone", "recipient_name", "recipient_phone_bak", "recipient_name_bak"
     )
@@ -142,7 +142,7 @@ BACKUP_COLUMNS_SQL = (
 
 def restore_from_backup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """tb_user targets put back to their backups, backup columns dropped."""
-    return protect.restore_from_backup(load(spark, sf_dir, "tb_user"), USER_TARGETS, drop_backups=True)
+    return protect.restore_from_backup(load(spark, sf_dir, "tb_user", narrow=True), USER_TARGETS, drop_backups=True)
 
 
 RESTORE_FROM_BACKUP_SQL = (
@@ -152,7 +152,7 @@ RESTORE_FROM_BACKUP_SQL = (
 
 def verify_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every backed-up tb_user cell beside its current value, and whether they match."""
-    return protect.verify_migration(load(spark, sf_dir, "tb_user"), ["user_id"], USER_TARGETS, MockCipher())
+    return protect.verify_migration(load(spark, sf_dir, "tb_user", narrow=True), ["user_id"], USER_TARGETS, MockCipher())
 
 
 VERIFY_MIGRATION_SQL = _union_sql(
@@ -189,7 +189,7 @@ AUDIT_ENCRYPTION_SQL = _union_sql(
 
 def plaintext_residue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every target cell that still holds plaintext: where it is and how long, never the value."""
-    return audit.plaintext_residue(pii_targets(spark, sf_dir))
+    return audit.plaintext_residue(pii_targets(spark, sf_dir, narrow=True))
 
 
 PLAINTEXT_RESIDUE_SQL = _union_sql(
@@ -204,7 +204,7 @@ PLAINTEXT_RESIDUE_SQL = _union_sql(
 
 def double_encryption_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cells carrying the mock prefix two or more times."""
-    return audit.double_encryption_report(pii_targets(spark, sf_dir))
+    return audit.double_encryption_report(pii_targets(spark, sf_dir, narrow=True))
 
 
 def _layers_sql(c: str) -> str:
@@ -223,7 +223,7 @@ DOUBLE_ENCRYPTION_REPORT_SQL = _union_sql(
 
 def detector_disagreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cells where the shape test and trial decryption under the key disagree."""
-    return audit.detector_disagreement(pii_targets(spark, sf_dir), ecb(spark))
+    return audit.detector_disagreement(pii_targets(spark, sf_dir, narrow=True), ecb(spark))
 
 
 def backup_consistency(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellguard.functions.ciphers import AesCipher, aes_ecb, aes_gcm
 from cellguard.operators.audit import Target
-from cellguard.sources.tables import read_table
+from cellguard.sources.tables import read_table, spread
 
 # Target columns of each CRM table, with the table's key.
 CUSTOMER_TARGETS = ("phone", "email")
@@ -74,14 +74,16 @@ def gcm(spark: SparkSession) -> AesCipher:
     return aes_gcm(session_key(spark))
 
 
-def load(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return read_table(spark, sf_dir, name)
+def load(spark: SparkSession, sf_dir: str, name: str, *, narrow: bool = False) -> DataFrame:
+    """Read a table; ``narrow=True`` for plans with no shuffle of their own (see ``spread``)."""
+    df = read_table(spark, sf_dir, name)
+    return spread(df) if narrow else df
 
 
-def target(spark: SparkSession, sf_dir: str, name: str) -> Target:
-    return Target.of(name, load(spark, sf_dir, name), TABLE_KEYS[name], TABLE_TARGETS[name])
+def target(spark: SparkSession, sf_dir: str, name: str, *, narrow: bool = False) -> Target:
+    return Target.of(name, load(spark, sf_dir, name, narrow=narrow), TABLE_KEYS[name], TABLE_TARGETS[name])
 
 
-def pii_targets(spark: SparkSession, sf_dir: str) -> list[Target]:
+def pii_targets(spark: SparkSession, sf_dir: str, *, narrow: bool = False) -> list[Target]:
     """The three tables with a single-column key and personal data."""
-    return [target(spark, sf_dir, n) for n in ("crm_customer", "crm_order", "tb_user")]
+    return [target(spark, sf_dir, n, narrow=narrow) for n in ("crm_customer", "crm_order", "tb_user")]

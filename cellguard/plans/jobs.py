@@ -18,6 +18,7 @@ from cellguard.plans.common import ITEM_TARGETS, ORDER_TARGETS, USER_TARGETS, lo
 from cellguard.plans.migration import MigrationOptions, run_migration, run_one_table
 from cellguard.plans.store import TableStore
 from cellguard.session import new_workspace
+from cellguard.sources.tables import spread
 
 RUN_COLUMNS = ["table_name", "run_order", "rows_read", "rows_written", "rows_filtered", "cells_encrypted", "status"]
 
@@ -57,7 +58,7 @@ FROM crm_customer
 def protect_with_backup(store: TableStore, table: str, columns, cipher: Cipher | None = None) -> DataFrame:
     """Add missing _bak columns, keep each protected cell's original there, write both in one pass."""
     df = store.require(table)
-    store.write(table, protect.backup_columns(df, columns, cipher or MockCipher()), note="protected with backup")
+    store.write(table, protect.backup_columns(spread(df), columns, cipher or MockCipher()))
     return store.require(table)
 
 
@@ -79,7 +80,7 @@ MIGRATE_WITH_BACKUP_SQL = (
 def restore_table(store: TableStore, table: str, columns) -> DataFrame:
     """Write the table with every backed-up original put back; backups are kept."""
     df = store.require(table)
-    store.write(table, protect.restore_from_backup(df, columns), note="restored from backup")
+    store.write(table, protect.restore_from_backup(spread(df), columns))
     return store.require(table)
 
 
@@ -115,7 +116,7 @@ def migrate_with_quarantine(
 
     bad = Observation(f"quarantine_{table}")
     quarantined = labelled.where(F.col("reason").isNotNull()).observe(bad, F.count(F.lit(1)).alias("n"))
-    store.write(f"{table}_quarantine", quarantined, note="rows with unusable keys")
+    store.write(f"{table}_quarantine", quarantined)
 
     any_elig = F.lit(False)
     for c in columns:
@@ -124,7 +125,7 @@ def migrate_with_quarantine(
     kept = labelled.where(F.col("reason").isNull()).drop("reason").observe(
         good, F.count(F.lit(1)).alias("read"), F.count_if(any_elig).alias("written")
     )
-    store.write(table, protect.encrypt_columns(kept, columns, cipher), note="protected, bad keys set aside")
+    store.write(table, protect.encrypt_columns(kept, columns, cipher))
     report = {
         "rows_read": good.get["read"],
         "rows_written": good.get["written"],
@@ -175,5 +176,5 @@ def rekey_table(store: TableStore, table: str, columns, old: Cipher, new: Cipher
     ever written.
     """
     df = store.require(table)
-    store.write(table, protect.rekey_columns(df, columns, old, new), note="rekeyed")
+    store.write(table, protect.rekey_columns(spread(df), columns, old, new))
     return store.require(table)

@@ -35,6 +35,7 @@ from cellguard.operators.keys import check_keys
 from cellguard.operators.protect import backup_columns, encrypt_columns
 from cellguard.operators.ledger import STEP_PREFIX
 from cellguard.plans.store import JOB_RUNS_SCHEMA, STEP_RUNS_SCHEMA, TableStore
+from cellguard.sources.tables import spread
 
 STEP_RESULT_SCHEMA = (
     "table_name string, run_order int, rows_read bigint, rows_written bigint, rows_filtered bigint, "
@@ -147,12 +148,12 @@ def _migrate_table(
         counted = df.agg(*metrics).first().asDict()
     else:
         observation = Observation(f"migrate_{name}")
-        observed = df.observe(observation, *metrics)
+        observed = spread(df).observe(observation, *metrics)
         if opts.backup:
             protected = backup_columns(observed, targets, opts.cipher)
         else:
             protected = encrypt_columns(observed, targets, opts.cipher)
-        store.write(name, protected, note=f"protected {','.join(targets)}")
+        store.write(name, protected)
         counted = observation.get
     step.rows_read = int(counted["rows_read"])
     step.rows_written = int(counted["rows_written"])
@@ -192,7 +193,7 @@ def run_migration(store: TableStore, opts: MigrationOptions | None = None) -> Da
         if step.status == "COMPLETE" and not opts.dry_run:
             outcome = spark.createDataFrame([(step.table_name, True)], "table_name string, succeeded boolean")
             current = store.require("migration_config")
-            store.write("migration_config", set_status(current, outcome), note=f"{step.table_name} COMPLETE")
+            store.write("migration_config", set_status(current, outcome))
             step.status_updated = True
         results.append(step)
         if step.status != "COMPLETE":

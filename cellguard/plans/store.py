@@ -36,10 +36,8 @@ class TableStore:
     warehouse: str
 
     def read(self, name: str) -> DataFrame | None:
-        current = read_current(self.spark, self.warehouse, name)
-        if current is not None:
-            return current
-        return try_read_table(self.spark, self.source, name)
+        df = read_current(self.spark, self.warehouse, name)
+        return df if df is not None else try_read_table(self.spark, self.source, name)
 
     def require(self, name: str) -> DataFrame:
         df = self.read(name)
@@ -47,8 +45,8 @@ class TableStore:
             raise LookupError(f"table {name!r} does not exist")
         return df
 
-    def write(self, name: str, df: DataFrame, note: str = "") -> str:
-        return publish(df, self.warehouse, name, note)
+    def write(self, name: str, df: DataFrame) -> str:
+        return publish(df, self.warehouse, name)
 
     def _ledger_path(self, name: str) -> str:
         return f"{self.warehouse.rstrip('/')}/_ledger/{name}"

@@ -67,7 +67,7 @@ def write_back_table(
     write commits, so a failed write leaves the previous version current.
     Returns the published version, read back.
     """
-    path = publish(updates.apply_changes(table, changes, keys, columns), root, name, note="write back")
+    path = publish(updates.apply_changes(table, changes, keys, columns), root, name)
     return table.sparkSession.read.parquet(path)
 
 

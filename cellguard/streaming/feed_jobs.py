@@ -88,7 +88,7 @@ def audit_feed(stream: DataFrame, columns: Sequence[str], root: str, checkpoint:
     )
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.coalesce(1), root, table, note=f"batch {batch_id}")
+        publish(batch.coalesce(1), root, table)
 
     query = (
         counts.writeStream.outputMode("complete")
