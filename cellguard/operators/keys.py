@@ -47,19 +47,26 @@ def check_keys(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame
     )
 
 
-def label_key_problems(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows plus ``reason``: 'null_key', 'duplicate_key' or NULL for a usable key.
-
-    Repeated keys are found by joining the rows with the per-key counts of
-    repeated keys only, a frame far smaller than the table.  A hot key makes
-    one skewed join partition on the table side, which adaptive execution
-    splits.
-    """
-    repeated = (
+def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys (without NULL parts) that more than one row holds, one row each."""
+    return (
         key_counts(df.where(~any_null(keys)).select(*keys), keys)
         .where(F.col("_rows") > 1)
         .select(*keys, F.lit(True).alias("_dup"))
     )
+
+
+def label_key_problems(df: DataFrame, keys: Sequence[str], repeated: DataFrame | None = None) -> DataFrame:
+    """All rows plus ``reason``: 'null_key', 'duplicate_key' or NULL for a usable key.
+
+    Repeated keys are found by joining the rows with ``repeated_keys``, a
+    frame far smaller than the table (pass it in to reuse one computation
+    for several outputs).  When it is small, adaptive execution broadcasts
+    it; a hot key otherwise makes one skewed join partition on the table
+    side, which adaptive execution splits.
+    """
+    if repeated is None:
+        repeated = repeated_keys(df, keys)
     joined = df.join(repeated, list(keys), "left")
     reason = F.when(any_null(keys), F.lit("null_key")).when(F.col("_dup"), F.lit("duplicate_key"))
     return joined.select(*df.columns, reason.alias("reason"))

@@ -17,7 +17,7 @@ from cellguard.operators.ranges import protect_in_key_ranges
 from cellguard.plans.common import ITEM_TARGETS, ORDER_TARGETS, USER_TARGETS, load
 from cellguard.plans.migration import MigrationOptions, run_migration, run_one_table
 from cellguard.plans.store import TableStore
-from cellguard.session import new_workspace
+from cellguard.session import new_workspace, shared_dir
 from cellguard.sources.tables import spread
 
 RUN_COLUMNS = ["table_name", "run_order", "rows_read", "rows_written", "rows_filtered", "cells_encrypted", "status"]
@@ -112,7 +112,11 @@ def migrate_with_quarantine(
         raise LookupError(f"{table} has no primary key")
     key_cols = list(row["key_columns"])
     df = store.require(table)
-    labelled = keyops.label_key_problems(df, key_cols)
+    # Both outputs need the repeated keys; checkpointing them (a small frame)
+    # spares the second write a second key shuffle.
+    shared_dir(store.spark)
+    repeated = keyops.repeated_keys(df, key_cols).checkpoint()
+    labelled = keyops.label_key_problems(df, key_cols, repeated)
 
     bad = Observation(f"quarantine_{table}")
     quarantined = labelled.where(F.col("reason").isNotNull()).observe(bad, F.count(F.lit(1)).alias("n"))
