@@ -8,8 +8,10 @@ function does so over views named like the tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellguard.functions import sql_text as q
+from cellguard.functions.cells import is_shaped
 from cellguard.functions.ciphers import MockCipher
 from cellguard.operators import audit, detector, exposure, keys, protect
 from cellguard.plans.common import (
@@ -24,6 +26,7 @@ from cellguard.plans.common import (
     pii_targets,
     target,
 )
+from cellguard.plans.jobs import quarantine_table, store_for
 from cellguard.sources.tables import scan_keyed as keyed_scan
 
 ORDER_COLUMNS = (
@@ -418,8 +421,12 @@ CHECK_KEYS_SQL = _union_sql(
 
 
 def quarantine_bad_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """order_item rows whose (order_id, product_id) key is NULL in part or repeated, with the reason."""
-    _, quarantined = keys.quarantine_bad_keys(load(spark, sf_dir, "order_item"), ["order_id", "product_id"])
+    """order_item rows whose (order_id, product_id) key is NULL in part or repeated, with the reason.
+
+    The kept rows are written as the table to migrate and the quarantined
+    rows as ``order_item_quarantine``; the quarantined rows are returned.
+    """
+    _, quarantined = quarantine_table(store_for(spark, sf_dir, "quarantine"), "order_item", ["order_id", "product_id"])
     return quarantined.select("order_id", "product_id", "quantity", "price", "reason")
 
 
@@ -439,3 +446,26 @@ def learned_ciphertext_detector(spark: SparkSession, sf_dir: str) -> DataFrame:
     corpus = detector.labelled_cells(pii_targets(spark, sf_dir))
     model = detector.train_detector(corpus)
     return detector.evaluate(model, corpus)
+
+
+def detector_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per non-blank target cell: the learned detector's verdict beside the shape test's."""
+    targets = pii_targets(spark, sf_dir)
+    model = detector.train_detector(detector.labelled_cells(targets))
+    frames = []
+    for t in targets:
+        cells = audit.unpack_cells(t.df.select(*t.keys, *t.columns), t.keys, t.columns)
+        scored = detector.score(model, cells)
+        frames.append(
+            scored.select(
+                F.lit(t.name).alias("table_name"),
+                F.col(t.keys[0]).cast("bigint").alias("row_key"),
+                "column_name",
+                "is_ciphertext",
+                is_shaped(F.col("value")).alias("shaped"),
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -95,6 +95,21 @@ RESTORE_TABLES_SQL = (
 )
 
 
+def quarantine_table(store: TableStore, table: str, key_cols) -> tuple[DataFrame, DataFrame]:
+    """Write a table's usable-key rows as its new version and the rest to ``<table>_quarantine``.
+
+    Returns (kept, quarantined) as written.  The repeated keys are computed
+    once and checkpointed, so the two writes share one key shuffle.
+    """
+    df = store.require(table)
+    shared_dir(store.spark)
+    repeated = keyops.repeated_keys(df, key_cols).checkpoint()
+    labelled = keyops.label_key_problems(df, key_cols, repeated)
+    store.write(f"{table}_quarantine", labelled.where(F.col("reason").isNotNull()))
+    store.write(table, labelled.where(F.col("reason").isNull()).drop("reason"))
+    return store.require(table), store.require(f"{table}_quarantine")
+
+
 def migrate_with_quarantine(
     store: TableStore, table: str, columns, cipher: Cipher | None = None, schema: str = "public"
 ) -> tuple[DataFrame, dict]:
@@ -182,3 +197,25 @@ def rekey_table(store: TableStore, table: str, columns, old: Cipher, new: Cipher
     df = store.require(table)
     store.write(table, protect.rekey_columns(spread(df), columns, old, new))
     return store.require(table)
+
+
+def composite_key_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The counters of the order_item migration: rows read, written, filtered and set aside."""
+    _, report = migrate_with_quarantine(store_for(spark, sf_dir, "composite-report"), "order_item", ITEM_TARGETS)
+    return spark.createDataFrame(
+        [("order_item", report["rows_read"], report["rows_written"], report["rows_filtered"], report["rows_set_aside"])],
+        "table_name string, rows_read bigint, rows_written bigint, rows_filtered bigint, rows_set_aside bigint",
+    )
+
+
+COMPOSITE_KEY_REPORT_SQL = f"""
+WITH t AS (
+  SELECT *, order_id IS NOT NULL AND product_id IS NOT NULL
+    AND count(*) OVER (PARTITION BY order_id, product_id) = 1 AS kept
+  FROM order_item)
+SELECT 'order_item' AS table_name, count(*) FILTER (WHERE kept) AS rows_read,
+  count(*) FILTER (WHERE kept AND {q.is_eligible('price')}) AS rows_written,
+  count(*) FILTER (WHERE kept AND NOT {q.is_eligible('price')}) AS rows_filtered,
+  count(*) FILTER (WHERE NOT kept) AS rows_set_aside
+FROM t
+"""

@@ -22,11 +22,12 @@ the driver; each table is processed by ordinary distributed Spark jobs.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from cellguard.functions.ciphers import Cipher, MockCipher
 from cellguard.operators.audit import metric_columns
@@ -95,6 +96,9 @@ class MigrationOptions:
     job_name: str = "migrationJob"
     fail_on_empty: bool = True
     raise_on_failure: bool = False
+    # Declared widths of target columns, {(table, column): characters}; a table
+    # whose protected cells would not fit fails before anything is written.
+    widths: Mapping[tuple[str, str], int] | None = None
 
 
 def resolve_columns(df: DataFrame, names: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -143,6 +147,14 @@ def _migrate_table(
         step.problem = "duplicate_key"
         return
 
+    limits = {c: w for (t, c), w in (opts.widths or {}).items() if t == name and c in targets}
+    if limits:
+        after = encrypt_columns(df.select(*limits), list(limits), opts.cipher)
+        over = after.agg(*[F.count_if(F.length(c) > F.lit(w)).alias(c) for c, w in limits.items()]).first()
+        if any(over[c] for c in limits):
+            step.problem = "width_overflow"
+            return
+
     metrics = metric_columns(df, targets)
     if opts.dry_run:
         counted = df.agg(*metrics).first().asDict()

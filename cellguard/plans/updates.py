@@ -8,6 +8,7 @@ from cellguard.functions import sql_text as q
 from cellguard.functions.ciphers import MockCipher
 from cellguard.operators import feed, protect, updates
 from cellguard.plans.common import CUSTOMER_TARGETS, ORDER_TARGETS, load
+from cellguard.plans.store import TableStore
 from cellguard.session import new_workspace
 from cellguard.sources.versions import publish
 
@@ -101,10 +102,20 @@ WHERE rn = 1
 COMPACT_ORDER_FEED_SQL = _COMPACT_SQL
 
 
+def merge_feed_into(store: TableStore, table: str, feed_table: str, columns, cipher=None) -> DataFrame:
+    """Upsert the feed into the table, protect ``columns``, and publish the result as a new version.
+
+    Applying the same feed again gives the same table, so a retried merge is safe.
+    """
+    merged = feed.merge_feed(store.require(table), store.require(feed_table))
+    store.write(table, protect.encrypt_columns(merged, columns, cipher or MockCipher()))
+    return store.require(table)
+
+
 def merge_order_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """crm_order with the feed's newest versions upserted, deletes applied and recipients protected."""
-    merged = feed.merge_feed(load(spark, sf_dir, "crm_order"), load(spark, sf_dir, "order_feed"))
-    return protect.encrypt_columns(merged, ORDER_TARGETS, MockCipher())
+    store = TableStore(spark, sf_dir, new_workspace(spark, "merge"))
+    return merge_feed_into(store, "crm_order", "order_feed", ORDER_TARGETS)
 
 
 def _protected_order_cols(prefix: str) -> str:

@@ -192,3 +192,13 @@ def test_no_active_table_fails_the_run(spark, sf_dir, tmp_path):
     with pytest.raises(NoActiveTables):
         run_migration(store)
 
+
+
+def test_width_overflow_fails_the_table_before_writing(spark, sf_dir, tmp_path):
+    from cellguard.plans.common import COLUMN_WIDTHS
+
+    store = _store(spark, sf_dir, tmp_path, "widths")
+    out = {r["table_name"]: r for r in run_migration(store, MigrationOptions(widths=COLUMN_WIDTHS)).collect()}
+    assert out["crm_customer"]["status"] == "FAILED" and out["crm_customer"]["problem"] == "width_overflow"
+    assert len(out) == 1
+    assert same(store.require("crm_customer"), load(spark, sf_dir, "crm_customer"))
