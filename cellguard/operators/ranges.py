@@ -8,11 +8,14 @@ position inside the partition.  Only the key column is ranked, and the
 partitioned keys are checkpointed so both passes see the same partitions.
 
 ``protect_in_key_ranges`` protects a table range by range, where range k
-holds ranks (k-1)*R+1 .. k*R.  Each commit writes a batch of ranges to a
-folder of its own and only then appends the ranges' high keys and counters
-to a progress table; a restart continues after the last recorded range, so
-committed ranges are never redone and an interrupted batch is simply
-written again to a new folder (the unrecorded one is never read).
+holds ranks (k-1)*R+1 .. k*R.  The table is staged once, range-partitioned
+and sorted by key, with each row's position in its partition; a rank is its
+partition's offset plus that position.  Each commit reads only the staged
+partitions it needs, writes its batch of ranges to a folder of its own and
+only then appends the ranges' high keys and counters to a progress table.
+A restart continues after the last recorded range, so committed ranges are
+never redone and an interrupted batch is simply written again to a new
+folder (the unrecorded one is never read).
 """
 
 from __future__ import annotations
@@ -57,14 +60,33 @@ def rank_by_key(keys: DataFrame, key: str, partitions: int | None = None) -> Dat
     return ranked.select(key, (F.col("_offset") + position + 1).alias("_rank"))
 
 
-def range_plan(df: DataFrame, key: str, rows_per_range: int) -> DataFrame:
-    """``key`` and ``range_no`` for every row, by ascending key.
+def stage_by_key(df: DataFrame, key: str, path: str, partitions: int | None = None) -> None:
+    """Write ``df`` range-partitioned and sorted by ``key``, with each row's place in its partition.
 
-    Rows with a NULL key have no place in a key range and are left out; set
-    them aside first (see ``keys.quarantine_bad_keys``).
+    One shuffle, once.  Output folders are ``_pid=<partition>``; ``_pos`` is
+    the 0-based position of the row inside its partition, taken in the same
+    stage as the sort, so it is exact, and it is written, so later reads and
+    retries see the same order.  NULL keys sort first; ties keep the order
+    they were staged in.
     """
-    ranked = rank_by_key(df.select(key).where(F.col(key).isNotNull()), key)
-    return ranked.select(key, (F.floor((F.col("_rank") - 1) / F.lit(rows_per_range)) + 1).cast("int").alias("range_no"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key)
+    pid = F.spark_partition_id()
+    staged = ordered.withColumns(
+        {"_pid": pid, "_pos": F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)}
+    )
+    staged.write.mode("errorifexists").partitionBy("_pid").parquet(path)
+
+
+def partition_offsets(staged: DataFrame) -> dict[int, tuple[int, int]]:
+    """Per staged partition: (rows before it in key order, rows in it); one row per partition."""
+    sizes = sorted((r["_pid"], r["n"]) for r in staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    out, before = {}, 0
+    for pid, n in sizes:
+        out[pid] = (before, n)
+        before += n
+    return out
 
 
 def read_progress(spark: SparkSession, root: str) -> DataFrame:
@@ -93,24 +115,30 @@ def protect_in_key_ranges(
 ) -> DataFrame:
     """Protect ``df`` in key ranges under ``root``, resuming after the last committed range.
 
-    Returns the progress table: one row per committed range with range_no,
-    low_key, high_key, rows_read, rows_written and cells_encrypted.
+    The table is first staged once under ``root/_staged``, range-partitioned
+    and sorted by key (that copy holds plaintext until its owner deletes it).
+    Each commit then reads only the staged partitions its ranks fall in, so
+    the work per commit follows the commit's size, not the table's.  Returns
+    the progress table: one row per committed range with range_no, low_key,
+    high_key, rows_read, rows_written and cells_encrypted.
     ``stop_after_commits`` ends the call early, as an interruption would.
     """
     spark = df.sparkSession
     cipher = cipher or MockCipher()
-    plan_path = f"{root}/_plan"
-    plan = try_read_parquet(spark, plan_path)
-    if plan is None:
-        range_plan(df, key, rows_per_range).write.mode("errorifexists").parquet(plan_path)
-        plan = spark.read.parquet(plan_path)
+    staged_path = f"{root}/_staged"
+    staged = try_read_parquet(spark, staged_path)
+    if staged is None:
+        stage_by_key(df, key, staged_path)
+        staged = spark.read.parquet(staged_path)
+    offsets = partition_offsets(staged)
+    total_rows = sum(n for _, n in offsets.values())
+    total_ranges = -(-total_rows // rows_per_range)
     last_range = read_progress(spark, root).agg(F.max("range_no")).first()[0] or 0
-    total_ranges = plan.agg(F.max("range_no")).first()[0] or 0
 
-    elig = [is_eligible(F.col(c)) for c in columns]
     any_elig = F.lit(False)
     n_elig = F.lit(0)
-    for e in elig:
+    for c in columns:
+        e = is_eligible(F.col(c))
         any_elig = any_elig | e
         n_elig = n_elig + e.cast("int")
 
@@ -120,11 +148,20 @@ def protect_in_key_ranges(
         if stop_after_commits is not None and commits >= stop_after_commits:
             break
         last = min(first + ranges_per_commit - 1, total_ranges)
-        batch_plan = plan.where(F.col("range_no").between(first, last))
-        low, high = batch_plan.agg(F.min(key), F.max(key)).first()
-        rows = df.where(F.col(key).between(low, high)).join(batch_plan, key)
+        lo_rank, hi_rank = (first - 1) * rows_per_range + 1, last * rows_per_range
+        pids = [p for p, (before, n) in offsets.items() if before + 1 <= hi_rank and before + n >= lo_rank]
+        offset = F.element_at(
+            F.create_map(*[x for p in pids for x in (F.lit(p), F.lit(offsets[p][0]))]), F.col("_pid")
+        )
+        rank = offset + F.col("_pos") + 1
+        rows = (
+            staged.where(F.col("_pid").isin(pids))
+            .withColumn("range_no", (F.floor((rank - 1) / F.lit(rows_per_range)) + 1).cast("int"))
+            .where(F.col("range_no").between(first, last))
+        )
         path = f"{root}/ranges/{first:09d}-{last:09d}-{uuid.uuid4().hex[:8]}"
-        encrypt_columns(rows, columns, cipher).drop("range_no").write.mode("errorifexists").parquet(path)
+        protected = encrypt_columns(rows, columns, cipher).select(*df.columns)
+        protected.write.mode("errorifexists").parquet(path)
         stats = rows.groupBy("range_no").agg(
             F.min(key).cast("bigint").alias("low_key"),
             F.max(key).cast("bigint").alias("high_key"),

@@ -29,10 +29,6 @@ from cellguard.plans.common import (
 from cellguard.plans.jobs import quarantine_table, store_for
 from cellguard.sources.tables import scan_keyed as keyed_scan
 
-ORDER_COLUMNS = (
-    "order_id, customer_id, order_date, recipient_name, recipient_phone, delivery_address, "
-    "total_amount, status, created_at, updated_at"
-)
 PII = (
     ("crm_customer", "customer_id", CUSTOMER_TARGETS),
     ("crm_order", "order_id", ORDER_TARGETS),

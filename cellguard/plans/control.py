@@ -18,10 +18,6 @@ def _config(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load(spark, sf_dir, CONFIG)
 
 
-def _parsed_sql(text: str) -> str:
-    return q.first_seen(q.trimmed_items(text))
-
-
 def active_configs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Control rows a run will process, with their run order."""
     return control.active_configs(_config(spark, sf_dir))

@@ -262,7 +262,3 @@ def run_one_table(store: TableStore, table: str, opts: MigrationOptions | None =
     run_migration(store, opts)
     return store.require(table)
 
-
-def step_report(results: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return results.select(*columns).orderBy("run_order")
-
