@@ -99,6 +99,10 @@ class MigrationOptions:
     # Declared widths of target columns, {(table, column): characters}; a table
     # whose protected cells would not fit fails before anything is written.
     widths: Mapping[tuple[str, str], int] | None = None
+    # Check that keys have no NULL part and no repeat.  Parquet enforces no
+    # constraint, so this is on; a source whose database enforces the primary
+    # key can turn it off and save the key shuffle.
+    verify_keys: bool = True
 
 
 def resolve_columns(df: DataFrame, names: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -139,13 +143,14 @@ def _migrate_table(
     if {k.lower() for k in key_cols} & {t.lower() for t in targets}:
         step.problem = "key_as_target"
         return
-    checked = check_keys(df, key_cols, name).first()
-    if checked["null_key_rows"]:
-        step.problem = "null_key"
-        return
-    if checked["duplicate_key_rows"]:
-        step.problem = "duplicate_key"
-        return
+    if opts.verify_keys:
+        checked = check_keys(df, key_cols, name).first()
+        if checked["null_key_rows"]:
+            step.problem = "null_key"
+            return
+        if checked["duplicate_key_rows"]:
+            step.problem = "duplicate_key"
+            return
 
     limits = {c: w for (t, c), w in (opts.widths or {}).items() if t == name and c in targets}
     if limits:

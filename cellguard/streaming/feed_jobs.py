@@ -3,10 +3,10 @@
 The feed is read as a file stream: new Parquet files in the source folder
 (or matching the source glob) are new rows.  Every job keeps its progress in
 a checkpoint folder, so a restart continues after the last committed
-micro-batch: no row is repeated or skipped.  Runs use
-``trigger(availableNow=True)``: process everything that has arrived, then
-stop, which suits a nightly schedule as well as a continuous service (switch
-to ``processingTime`` for that).
+micro-batch: no row is repeated or skipped.  By default a
+run processes everything that has arrived and stops
+(``availableNow``), which suits a nightly schedule; pass a ``trigger`` such
+as ``{"processingTime": "1 minute"}`` to keep it running as a service.
 
 * ``protect_feed`` - stateless: protect the recipient columns of every row.
 * ``feed_change_set`` - stateless: per row with something to protect, its
@@ -47,23 +47,40 @@ def _run(query: StreamingQuery) -> None:
         raise err
 
 
-def append_to_table(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Run ``stream`` to an append-only Parquet table until all arrived input is done."""
+# Process everything that has arrived, then stop.  Pass e.g.
+# {"processingTime": "1 minute"} to keep a job running as a service.
+UNTIL_CAUGHT_UP = {"availableNow": True}
+
+
+def append_to_table(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run ``stream`` into an append-only Parquet table.
+
+    With the default trigger the call returns once all arrived input is
+    done; with any other trigger it returns the running query.
+    """
+    trigger = trigger or UNTIL_CAUGHT_UP
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start(out)
     )
-    _run(query)
+    if trigger == UNTIL_CAUGHT_UP:
+        _run(query)
+    return query
 
 
 def protect_feed(
-    stream: DataFrame, columns: Sequence[str], out: str, checkpoint: str, cipher: Cipher | None = None
-) -> None:
+    stream: DataFrame,
+    columns: Sequence[str],
+    out: str,
+    checkpoint: str,
+    cipher: Cipher | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Append every feed row, with eligible cells of ``columns`` protected, to ``out``."""
-    append_to_table(encrypt_columns(stream, columns, cipher or MockCipher()), out, checkpoint)
+    return append_to_table(encrypt_columns(stream, columns, cipher or MockCipher()), out, checkpoint, trigger)
 
 
 def feed_change_set(
@@ -73,12 +90,20 @@ def feed_change_set(
     out: str,
     checkpoint: str,
     cipher: Cipher | None = None,
-) -> None:
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Append, per feed row with an eligible cell, its keys and newly protected cells."""
-    append_to_table(change_set(stream, keys, columns, cipher or MockCipher()), out, checkpoint)
+    return append_to_table(change_set(stream, keys, columns, cipher or MockCipher()), out, checkpoint, trigger)
 
 
-def audit_feed(stream: DataFrame, columns: Sequence[str], root: str, checkpoint: str, table: str = "feed_audit") -> None:
+def audit_feed(
+    stream: DataFrame,
+    columns: Sequence[str],
+    root: str,
+    checkpoint: str,
+    table: str = "feed_audit",
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Keep running counts of cell states; each micro-batch publishes the full, small count table."""
     counts = (
         unpack_cells(stream.select(*columns), [], columns)
@@ -90,14 +115,17 @@ def audit_feed(stream: DataFrame, columns: Sequence[str], root: str, checkpoint:
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         publish(batch.coalesce(1), root, table)
 
+    trigger = trigger or UNTIL_CAUGHT_UP
     query = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish_batch)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
-    _run(query)
+    if trigger == UNTIL_CAUGHT_UP:
+        _run(query)
+    return query
 
 
 def row_digest(columns: Sequence[str]) -> Column:
@@ -112,8 +140,8 @@ def row_digest(columns: Sequence[str]) -> Column:
     )
 
 
-def dedupe_feed(stream: DataFrame, out: str, checkpoint: str) -> None:
+def dedupe_feed(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct feed row once, dropping later copies whenever they arrive."""
     cols = stream.columns
     unique = stream.withColumn("_digest", row_digest(cols)).dropDuplicates(["_digest"]).select(*cols)
-    append_to_table(unique, out, checkpoint)
+    return append_to_table(unique, out, checkpoint, trigger)

@@ -21,7 +21,9 @@ def same(a, b) -> bool:
     return spark_rows(a) == spark_rows(b)
 
 
-def test_encrypt_twice_equals_once(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_encrypt_twice_equals_once(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
     df = load(spark, sf_dir, "crm_order")
     once = protect.encrypt_columns(df, ORDER_TARGETS)
     assert same(protect.encrypt_columns(once, ORDER_TARGETS), once)
@@ -40,14 +42,18 @@ def test_parity_mode_wraps_again(spark, sf_dir):
     assert bad.count() == 0
 
 
-def test_change_set_applied_equals_direct_protection(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_change_set_applied_equals_direct_protection(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
     df = load(spark, sf_dir, "crm_customer")
     changes = protect.change_set(df, ["customer_id"], CUSTOMER_TARGETS)
     applied = updates.apply_changes(df, changes, ["customer_id"], CUSTOMER_TARGETS)
     assert same(applied, protect.encrypt_columns(df, CUSTOMER_TARGETS))
 
 
-def test_backup_then_restore_gives_plaintext_back(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backup_then_restore_gives_plaintext_back(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
     df = load(spark, sf_dir, "tb_user").select("user_id", *USER_TARGETS)
     aes = aes_ecb("0123456789abcdef")
     protected = protect.backup_columns(df, USER_TARGETS, aes, recognise_own=True)
@@ -76,7 +82,9 @@ def test_sparse_and_dense_differ_on_nulls(spark):
     assert sorted(updates.bulk_update(table, changes, ["id"], ["v"]).collect(), key=lambda r: r[0]) == [(1, None), (2, "b")]
 
 
-def test_merge_is_idempotent(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merge_is_idempotent(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
     table = load(spark, sf_dir, "crm_order")
     f = load(spark, sf_dir, "order_feed")
     once = feed.merge_feed(table, f)
@@ -98,7 +106,9 @@ def test_compact_handles_copies_and_late_rows(spark):
     assert got == {1: ("U", "new"), 2: ("D", "x")}
 
 
-def test_quarantine_splits_the_input(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_splits_the_input(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
     df = load(spark, sf_dir, "order_item")
     kept, bad = keys.quarantine_bad_keys(df, ["order_id", "product_id"])
     assert same(kept.unionByName(bad.drop("reason")), df)
