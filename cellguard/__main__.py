@@ -35,11 +35,13 @@ def main(argv: list[str] | None = None) -> int:
     cipher = MockCipher() if args.cipher == "mock" else cipher_named(args.cipher, os.environ[args.key_env])
     spark = SparkSession.builder.appName("cellguard-migrate").getOrCreate()
     opts = MigrationOptions(
-        cipher=cipher, dry_run=args.dry_run, backup=args.backup, rerun=args.rerun, tables=args.table,
-        raise_on_failure=True,
+        cipher=cipher, dry_run=args.dry_run, backup=args.backup, rerun=args.rerun, tables=args.table
     )
-    run_migration(TableStore(spark, args.source, args.warehouse), opts).show(truncate=False)
-    return 0
+    steps = run_migration(TableStore(spark, args.source, args.warehouse), opts).collect()
+    for step in steps:
+        print("\t".join(str(v) for v in step))
+    # A failed table fails the command, so a scheduler sees it.
+    return 1 if any(s["status"] != "COMPLETE" for s in steps) else 0
 
 
 if __name__ == "__main__":

@@ -219,3 +219,33 @@ def rekey_columns(df: DataFrame, columns: Sequence[str], old: Cipher, new: Ciphe
         plain = old.decrypt(F.col(c))
         updates[c] = F.when(plain.isNotNull(), new.encrypt(plain)).otherwise(F.col(c))
     return df.withColumns(updates)
+
+
+def stale_backups(df: DataFrame, keys: Sequence[str], columns: Sequence[str], *, suffix: str = BACKUP_SUFFIX) -> DataFrame:
+    """Backed-up cells whose current value is plaintext again: the backup no longer guards anything.
+
+    ``reason`` is 'restored_by_hand' when the current value equals the backup
+    (the ciphertext was put back to plaintext and the backup left behind),
+    else 'stale_backup'.  Lengths only; values are never returned.
+    """
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(c).cast("string").alias("current"),
+                F.col(backup_name(df, c, suffix)).cast("string").alias("backup"),
+            )
+            for c in columns
+        ]
+    )
+    cells = df.select(*keys, F.inline(pairs))
+    stale = cells.where(F.col("backup").isNotNull() & is_eligible(F.col("current")))
+    return stale.select(
+        *keys,
+        "column_name",
+        F.when(F.col("current") == F.col("backup"), F.lit("restored_by_hand"))
+        .otherwise(F.lit("stale_backup"))
+        .alias("reason"),
+        char_length("current").alias("current_length"),
+        char_length("backup").alias("backup_length"),
+    )

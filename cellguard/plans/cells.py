@@ -165,6 +165,22 @@ VERIFY_MIGRATION_SQL = _union_sql(
 )
 
 
+def stale_backups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """tb_user cells that have a backup but hold plaintext again."""
+    return protect.stale_backups(load(spark, sf_dir, "tb_user", narrow=True), ["user_id"], USER_TARGETS)
+
+
+STALE_BACKUPS_SQL = _union_sql(
+    [
+        f"SELECT user_id, '{c}' AS column_name, "
+        f"CASE WHEN {c} = {c}_bak THEN 'restored_by_hand' ELSE 'stale_backup' END AS reason, "
+        f"CAST(length({c}) AS INTEGER) AS current_length, CAST(length({c}_bak) AS INTEGER) AS backup_length "
+        f"FROM tb_user WHERE {c}_bak IS NOT NULL AND {q.is_eligible(c)}"
+        for c in USER_TARGETS
+    ]
+)
+
+
 # --- audits ---------------------------------------------------------------
 
 def audit_encryption(spark: SparkSession, sf_dir: str) -> DataFrame:
