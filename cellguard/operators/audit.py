@@ -282,8 +282,12 @@ def eligible_cell_counts(targets: Sequence[Target]) -> DataFrame:
     return _union(frames)
 
 
-def approx_distinct_plaintext(targets: Sequence[Target], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct eligible values per target column."""
+def approx_distinct_plaintext(targets: Sequence[Target], rsd: float = 0.015) -> DataFrame:
+    """HyperLogLog++ estimate of distinct eligible values per target column.
+
+    ``rsd`` 0.015 gives 8,192 registers: a 5% error bound is over four
+    standard deviations, at half the cost of 0.01.
+    """
     frames = []
     for t in targets:
         cells = unpack_cells(t.df.select(*t.columns), [], t.columns)
