@@ -84,7 +84,7 @@ def is_eligible(c: Column | str, *, mock_exempt: bool = True) -> Column:
     """True when a run would encrypt the cell.
 
     With ``mock_exempt=False`` the mock prefix does not exempt a cell, which is
-    how the original job behaved: its detector knew only the Base64 shape, so
+    legacy detection by shape alone: it knows only the Base64 shape, so
     every rerun wrapped mock output once more.
     """
     c = as_column(c)

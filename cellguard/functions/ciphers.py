@@ -7,8 +7,8 @@ runs in the JVM with no Python worker:
 * ``decrypt(c)`` - the plaintext, or NULL when this cipher cannot open the cell;
 * ``opens(c)`` - whether ``decrypt`` succeeds.
 
-``MockCipher`` reproduces the original job's stand-in cipher, which only
-prepends ``[ENCRYPTED]``; it protects nothing and exists for exact tests.
+``MockCipher`` only prepends ``[ENCRYPTED]``; it protects nothing and exists
+for exact, readable tests and dry rehearsals.
 ``AesCipher`` uses ``aes_encrypt`` / ``try_aes_decrypt``: ECB with PKCS#7
 padding is deterministic (equal plaintexts stay joinable), GCM is randomized
 and authenticated.  Ciphertext is standard Base64 of the bytes, with the
@@ -31,8 +31,14 @@ from cellguard.functions.cells import BASE64_RUN, MOCK_PREFIX, as_column
 class Cipher:
     """Interface of a column cipher."""
 
-    name = "cipher"
-    deterministic = True
+    @property
+    def name(self) -> str:
+        return "cipher"
+
+    @property
+    def deterministic(self) -> bool:
+        """Whether equal plaintexts give equal ciphertexts."""
+        return True
 
     def encrypt(self, c: Column | str) -> Column:
         raise NotImplementedError
@@ -51,10 +57,13 @@ class Cipher:
 
 @dataclass(frozen=True)
 class MockCipher(Cipher):
-    """Prefix cipher of the original job: ``[ENCRYPTED]`` + value."""
+    """Prefix cipher: ``[ENCRYPTED]`` + value."""
 
     prefix: str = MOCK_PREFIX
-    name = "mock"
+
+    @property
+    def name(self) -> str:
+        return "mock"
 
     def encrypt(self, c: Column | str) -> Column:
         return F.concat(F.lit(self.prefix), as_column(c))
@@ -82,11 +91,11 @@ class AesCipher(Cipher):
             raise ValueError("mode must be ECB or GCM")
 
     @property
-    def name(self) -> str:  # type: ignore[override]
+    def name(self) -> str:
         return f"aes_{self.mode.lower()}"
 
     @property
-    def deterministic(self) -> bool:  # type: ignore[override]
+    def deterministic(self) -> bool:
         return self.mode == "ECB"
 
     @property

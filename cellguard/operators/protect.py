@@ -69,8 +69,8 @@ def encrypt_columns(
     Eligible: has a value and is not already protected.  The untrimmed value
     is encrypted.  With ``enabled=False`` the table is returned as it is (a
     dry run reports what would change instead).  ``mock_exempt=False``
-    reproduces the original job's detector, which did not recognise the mock
-    prefix and so wrapped it again on every run.  ``recognise_own=True``
+    is legacy detection by shape alone, which does not recognise the mock
+    prefix and so wraps it again on every run.  ``recognise_own=True``
     also leaves alone cells this cipher can open (see ``eligible_mask``).
     """
     _require(df, columns)

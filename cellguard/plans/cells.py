@@ -71,14 +71,14 @@ ENCRYPT_COLUMNS_SQL = (
 )
 
 
-def encrypt_columns_reference_parity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The original job's behaviour: shape test only, so mock output is wrapped again."""
+def encrypt_columns_shape_only(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Legacy detection: the shape test alone, so mock output is wrapped again on every run."""
     return protect.encrypt_columns(
         load(spark, sf_dir, "crm_order", narrow=True), ORDER_TARGETS, MockCipher(), mock_exempt=False
     )
 
 
-ENCRYPT_COLUMNS_REFERENCE_PARITY_SQL = (
+ENCRYPT_COLUMNS_SHAPE_ONLY_SQL = (
     f"SELECT order_id, customer_id, order_date, {q.protect_mock('recipient_name', False)} AS recipient_name, "
     f"{q.protect_mock('recipient_phone', False)} AS recipient_phone, delivery_address, total_amount, status, "
     "created_at, updated_at FROM crm_order"
