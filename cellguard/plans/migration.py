@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from cellguard.functions.ciphers import Cipher, MockCipher
 from cellguard.operators.audit import metric_columns
 from cellguard.operators.control import set_status, work_list
-from cellguard.operators.keys import check_keys
+from cellguard.functions.cells import is_eligible, is_protected
+from cellguard.operators.keys import any_null, check_keys
 from cellguard.operators.protect import backup_columns, encrypt_columns
 from cellguard.operators.ledger import STEP_PREFIX
 from cellguard.plans.store import JOB_RUNS_SCHEMA, STEP_RUNS_SCHEMA, TableStore
@@ -115,6 +116,37 @@ def resolve_columns(df: DataFrame, names: Sequence[str]) -> tuple[list[str], lis
     return list(dict.fromkeys(resolved)), unknown
 
 
+def key_and_metric_summary(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> dict:
+    """Key problems and run counters from one aggregation.
+
+    Rows are first grouped by key (with partial aggregation), carrying each
+    key's counters along, then summed; one shuffle answers both questions.
+    """
+    elig = [is_eligible(F.col(c)) for c in columns]
+    any_elig = F.lit(False)
+    n_elig = F.lit(0)
+    n_prot = F.lit(0)
+    for c, e in zip(columns, elig):
+        any_elig = any_elig | e
+        n_elig = n_elig + e.cast("int")
+        n_prot = n_prot + is_protected(F.col(c)).cast("int")
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(any_elig).alias("w"),
+        F.sum(n_elig).alias("e"),
+        F.sum(n_prot).alias("p"),
+    ).withColumn("_null", any_null(keys))
+    row = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows_read"),
+        F.coalesce(F.sum("w"), F.lit(0)).alias("rows_written"),
+        F.coalesce(F.sum("e"), F.lit(0)).alias("cells_encrypted"),
+        F.coalesce(F.sum("p"), F.lit(0)).alias("cells_already_protected"),
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("n"))), F.lit(0)).alias("null_key_rows"),
+        F.coalesce(F.sum(F.when(~F.col("_null") & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("duplicate_key_rows"),
+    ).first()
+    return row.asDict()
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -143,8 +175,14 @@ def _migrate_table(
     if {k.lower() for k in key_cols} & {t.lower() for t in targets}:
         step.problem = "key_as_target"
         return
-    if opts.verify_keys:
+    summary = None
+    if opts.verify_keys and opts.dry_run:
+        # A dry run takes its counters from the same aggregation as the key check.
+        summary = key_and_metric_summary(df, key_cols, targets)
+        checked = summary
+    elif opts.verify_keys:
         checked = check_keys(df, key_cols, name).first()
+    if opts.verify_keys:
         if checked["null_key_rows"]:
             step.problem = "null_key"
             return
@@ -162,7 +200,7 @@ def _migrate_table(
 
     metrics = metric_columns(df, targets)
     if opts.dry_run:
-        counted = df.agg(*metrics).first().asDict()
+        counted = summary if summary is not None else df.agg(*metrics).first().asDict()
     else:
         observation = Observation(f"migrate_{name}")
         observed = spread(df).observe(observation, *metrics)
