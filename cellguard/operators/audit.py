@@ -321,3 +321,18 @@ def approx_length_quantiles(targets: Sequence[Target], accuracy: int = 10_000) -
         )
     return _union(frames)
 
+
+
+def residue_by_period(df: DataFrame, date_column: str, columns: Sequence[str], unit: str = "month") -> DataFrame:
+    """Per period of ``date_column``: rows, and per target the cells still holding plaintext.
+
+    Grouping by a truncated date keeps one partial row per (task, period), so
+    a period holding a third of all rows is no hot spot.  On a table
+    partitioned by date this tells which partitions a migration still has to
+    touch.
+    """
+    period = F.trunc(F.col(date_column), unit).alias("period")
+    return df.groupBy(period).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(is_eligible(_text(df, c))).alias(f"{c}_plaintext") for c in columns],
+    )

@@ -321,6 +321,18 @@ def approx_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.approx_length_quantiles(pii_targets(spark, sf_dir))
 
 
+def residue_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per order month of crm_order: rows and recipient cells still holding plaintext."""
+    return audit.residue_by_period(load(spark, sf_dir, "crm_order"), "order_date", ORDER_TARGETS)
+
+
+RESIDUE_BY_MONTH_SQL = (
+    "SELECT CAST(date_trunc('month', order_date) AS DATE) AS period, count(*) AS rows, "
+    + ", ".join(f"count(*) FILTER (WHERE {q.is_eligible(c)}) AS {c}_plaintext" for c in ORDER_TARGETS)
+    + " FROM crm_order GROUP BY 1"
+)
+
+
 # --- exposure -------------------------------------------------------------
 
 def ecb_equality_leak(spark: SparkSession, sf_dir: str) -> DataFrame:
