@@ -30,12 +30,22 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--dry-run", action="store_true")
     run.add_argument("--backup", action="store_true", help="keep originals in <column>_bak")
     run.add_argument("--rerun", action="store_true", help="label the run as a restart in the ledger")
+    run.add_argument(
+        "--shape-only",
+        action="store_true",
+        help="judge protected cells by prefix and shape alone (default for AES also tries decryption)",
+    )
     args = parser.parse_args(argv)
 
     cipher = MockCipher() if args.cipher == "mock" else cipher_named(args.cipher, os.environ[args.key_env])
     spark = SparkSession.builder.appName("cellguard-migrate").getOrCreate()
     opts = MigrationOptions(
-        cipher=cipher, dry_run=args.dry_run, backup=args.backup, rerun=args.rerun, tables=args.table
+        cipher=cipher,
+        dry_run=args.dry_run,
+        backup=args.backup,
+        rerun=args.rerun,
+        tables=args.table,
+        recognise_own=args.cipher != "mock" and not args.shape_only,
     )
     steps = run_migration(TableStore(spark, args.source, args.warehouse), opts).collect()
     for step in steps:

@@ -36,7 +36,7 @@ from cellguard.functions.cells import is_eligible, is_protected
 from cellguard.operators.keys import any_null, check_keys
 from cellguard.operators.protect import backup_columns, encrypt_columns
 from cellguard.operators.ledger import STEP_PREFIX
-from cellguard.plans.store import JOB_RUNS_SCHEMA, STEP_RUNS_SCHEMA, TableStore
+from cellguard.plans.store import JOB_RUNS_SCHEMA, KEY_CHECKS_SCHEMA, STEP_RUNS_SCHEMA, TableStore
 from cellguard.sources.tables import spread
 
 STEP_RESULT_SCHEMA = (
@@ -46,6 +46,10 @@ STEP_RESULT_SCHEMA = (
 )
 
 
+# The fixed text whose encryption is kept in the ledger as a key check.
+KEY_CHECK_TEXT = "cellguard key check"
+
+
 class NoActiveTables(RuntimeError):
     """The control table lists no active table, so there is nothing to run."""
 
@@ -100,6 +104,12 @@ class MigrationOptions:
     # Declared widths of target columns, {(table, column): characters}; a table
     # whose protected cells would not fit fails before anything is written.
     widths: Mapping[tuple[str, str], int] | None = None
+    # Also leave alone cells the cipher can open (trial decryption), so reruns
+    # with AES never wrap ciphertext that the shape test misses.
+    recognise_own: bool = False
+    # Refuse a table whose recorded key check this cipher cannot open: under a
+    # wrong key all ciphertext looks like plaintext and would be encrypted again.
+    check_cipher_key: bool = True
     # Check that keys have no NULL part and no repeat.  Parquet enforces no
     # constraint, so this is on; a source whose database enforces the primary
     # key can turn it off and save the key shuffle.
@@ -147,12 +157,41 @@ def key_and_metric_summary(df: DataFrame, keys: Sequence[str], columns: Sequence
     return row.asDict()
 
 
+def key_check_passes(store: TableStore, table: str, cipher) -> bool:
+    """True when the table has no recorded key check, or ``cipher`` opens the latest one."""
+    spark = store.spark
+    latest = (
+        store.ledger("key_checks")
+        .where(F.col("table_name") == F.lit(table))
+        .orderBy(F.col("run_id").desc())
+        .select("token")
+        .first()
+    )
+    if latest is None:
+        return True
+    opened = spark.range(1).select(cipher.decrypt(F.lit(latest["token"])).alias("p")).first()["p"]
+    return opened == KEY_CHECK_TEXT
+
+
+def record_key_check(store: TableStore, table: str, cipher, run_id: int) -> None:
+    token = store.spark.range(1).select(cipher.encrypt(F.lit(KEY_CHECK_TEXT)).alias("t")).first()["t"]
+    store.append_ledger(
+        "key_checks", store.spark.createDataFrame([(table, cipher.name, token, run_id)], KEY_CHECKS_SCHEMA)
+    )
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
 def _migrate_table(
-    store: TableStore, name: str, columns: Sequence[str], keys: Sequence[str], step: StepResult, opts: MigrationOptions
+    store: TableStore,
+    name: str,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    step: StepResult,
+    opts: MigrationOptions,
+    run_id: int,
 ) -> None:
     df = store.read(name)
     if df is None:
@@ -175,6 +214,10 @@ def _migrate_table(
     if {k.lower() for k in key_cols} & {t.lower() for t in targets}:
         step.problem = "key_as_target"
         return
+    if opts.check_cipher_key and not key_check_passes(store, name, opts.cipher):
+        step.problem = "key_mismatch"
+        return
+
     summary = None
     if opts.verify_keys and opts.dry_run:
         # A dry run takes its counters from the same aggregation as the key check.
@@ -205,11 +248,13 @@ def _migrate_table(
         observation = Observation(f"migrate_{name}")
         observed = spread(df).observe(observation, *metrics)
         if opts.backup:
-            protected = backup_columns(observed, targets, opts.cipher)
+            protected = backup_columns(observed, targets, opts.cipher, recognise_own=opts.recognise_own)
         else:
-            protected = encrypt_columns(observed, targets, opts.cipher)
+            protected = encrypt_columns(observed, targets, opts.cipher, recognise_own=opts.recognise_own)
         store.write(name, protected)
         counted = observation.get
+        if opts.check_cipher_key:
+            record_key_check(store, name, opts.cipher, run_id)
     step.rows_read = int(counted["rows_read"])
     step.rows_written = int(counted["rows_written"])
     step.rows_filtered = step.rows_read - step.rows_written
@@ -237,7 +282,7 @@ def run_migration(store: TableStore, opts: MigrationOptions | None = None) -> Da
     for position, item in enumerate(plan, start=1):
         step = StepResult(item["table_name"], position)
         try:
-            _migrate_table(store, item["table_name"], item["columns"], item["key_columns"], step, opts)
+            _migrate_table(store, item["table_name"], item["columns"], item["key_columns"], step, opts, run_id)
         except Exception as exc:  # a cipher or write error fails the table, as a failed chunk would
             step.problem = f"error: {type(exc).__name__}"
             step.status = "FAILED"

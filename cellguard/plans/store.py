@@ -26,7 +26,10 @@ STEP_RUNS_SCHEMA = (
     "read_count bigint, write_count bigint, filter_count bigint, skip_count bigint, "
     "start_time timestamp, end_time timestamp"
 )
-LEDGER_SCHEMAS = {"job_runs": JOB_RUNS_SCHEMA, "step_runs": STEP_RUNS_SCHEMA}
+# One row per protected write: the cipher's encryption of a fixed text, so a
+# later run can prove it holds the same key before touching the table.
+KEY_CHECKS_SCHEMA = "table_name string, cipher string, token string, run_id bigint"
+LEDGER_SCHEMAS = {"job_runs": JOB_RUNS_SCHEMA, "step_runs": STEP_RUNS_SCHEMA, "key_checks": KEY_CHECKS_SCHEMA}
 
 
 @dataclass

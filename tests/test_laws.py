@@ -212,3 +212,17 @@ def test_width_overflow_fails_the_table_before_writing(spark, sf_dir, tmp_path):
     assert out["crm_customer"]["status"] == "FAILED" and out["crm_customer"]["problem"] == "width_overflow"
     assert len(out) == 1
     assert same(store.require("crm_customer"), load(spark, sf_dir, "crm_customer"))
+
+
+def test_rerun_under_another_key_is_refused(spark, sf_dir, tmp_path):
+    key_a, key_b = aes_ecb("0123456789abcdef"), aes_ecb("fedcba9876543210")
+    store = _store(spark, sf_dir, tmp_path, "keys")
+    first = run_migration(store, MigrationOptions(cipher=key_a, tables=["crm_customer"])).first()
+    assert first["status"] == "COMPLETE"
+    protected = spark_rows(store.require("crm_customer"))
+    store.write("migration_config", control.reactivate_complete_tables(store.require("migration_config"), "crm_customer"))
+    wrong = run_migration(store, MigrationOptions(cipher=key_b, tables=["crm_customer"])).first()
+    assert (wrong["status"], wrong["problem"]) == ("FAILED", "key_mismatch")
+    assert spark_rows(store.require("crm_customer")) == protected
+    right = run_migration(store, MigrationOptions(cipher=key_a, tables=["crm_customer"], rerun=True)).first()
+    assert right["status"] == "COMPLETE"
