@@ -72,9 +72,9 @@ def equality_leak(df: DataFrame, columns: Sequence[str], cipher: Cipher) -> Data
         raise ValueError("equality leakage is only defined for a deterministic cipher")
     cells = unpack_cells(df.select(*columns), [], columns)
     v = F.col("value")
-    encrypted = cells.select("column_name", F.when(is_eligible(v), cipher.encrypt(v)).alias("ct")).where(
-        F.col("ct").isNotNull()
-    )
+    # Filter on eligibility before encrypting: a filter on the ciphertext
+    # would be pushed below the projection and run the cipher twice.
+    encrypted = cells.where(is_eligible(v)).select("column_name", cipher.encrypt(v).alias("ct"))
     groups = encrypted.groupBy("column_name", "ct").agg(F.count(F.lit(1)).alias("n"))
     per_column = groups.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("encrypted_cells"),
@@ -114,12 +114,9 @@ def join_on_ciphertext(
     lv = F.col(left_column)
     rv = F.col(right_column)
     extra = [F.col(left_ref).alias("_ref")] if left_ref else []
-    lp = left.select(left_key, *extra, F.when(is_eligible(lv), cipher.encrypt(lv)).alias("_ct")).where(
-        F.col("_ct").isNotNull()
-    )
-    rp = right.select(
-        F.col(right_key).alias("_rkey"), F.when(is_eligible(rv), cipher.encrypt(rv)).alias("_ct")
-    ).where(F.col("_ct").isNotNull())
+    # Eligibility is filtered first so the cipher runs once per cell.
+    lp = left.where(is_eligible(lv)).select(left_key, *extra, cipher.encrypt(lv).alias("_ct"))
+    rp = right.where(is_eligible(rv)).select(F.col(right_key).alias("_rkey"), cipher.encrypt(rv).alias("_ct"))
     joined = lp.join(rp, "_ct", "inner")
     cols = [F.col(left_key), F.col("_rkey").alias(right_key)]
     if left_ref:
