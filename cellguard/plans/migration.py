@@ -235,7 +235,7 @@ def _migrate_table(
 
     limits = {c: w for (t, c), w in (opts.widths or {}).items() if t == name and c in targets}
     if limits:
-        after = encrypt_columns(df.select(*limits), list(limits), opts.cipher)
+        after = encrypt_columns(df.select(*limits), list(limits), opts.cipher, recognise_own=opts.recognise_own)
         over = after.agg(*[F.count_if(F.length(c) > F.lit(w)).alias(c) for c, w in limits.items()]).first()
         if any(over[c] for c in limits):
             step.problem = "width_overflow"
