@@ -226,3 +226,13 @@ def test_rerun_under_another_key_is_refused(spark, sf_dir, tmp_path):
     assert spark_rows(store.require("crm_customer")) == protected
     right = run_migration(store, MigrationOptions(cipher=key_a, tables=["crm_customer"], rerun=True)).first()
     assert right["status"] == "COMPLETE"
+
+
+def test_range_batches_read_only_their_partitions(spark, sf_dir, tmp_path):
+    from cellguard.operators.ranges import stage_by_key
+
+    staged_path = str(tmp_path / "staged")
+    stage_by_key(load(spark, sf_dir, "crm_order"), "order_id", staged_path, partitions=8)
+    batch = spark.read.parquet(staged_path).where(F.col("_pid").isin([2, 3]))
+    plan = batch._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "_pid" in plan.split("PartitionFilters: [")[1].split("]")[0]
