@@ -38,11 +38,27 @@ PROGRESS_SCHEMA = (
 )
 
 
+# Input splits per range partition: ~128 MB splits make ~1 GB range partitions.
+SPLITS_PER_RANGE_PARTITION = 8
+
+
+def range_partition_count(df: DataFrame, splits_per_partition: int = SPLITS_PER_RANGE_PARTITION) -> int:
+    """How many range partitions to cut ``df`` into: follows the input's size, never below the cores.
+
+    The session's shuffle-partition setting is a poor guide here: a fixed
+    count makes partitions that grow with the table (200 of them over 100 TB
+    would be 500 GB each, sorted by one task).
+    """
+    spark = df.sparkSession
+    splits = df.rdd.getNumPartitions()
+    return max(spark.sparkContext.defaultParallelism, -(-splits // splits_per_partition))
+
+
 def rank_by_key(keys: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """``key`` and ``_rank`` (1-based, ascending key) for a frame of distinct keys."""
     spark = keys.sparkSession
     shared_dir(spark)  # checkpoint() below needs the shared checkpoint folder
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partition_count(keys)
     ordered = keys.select(key).repartitionByRange(n, F.col(key)).sortWithinPartitions(key).checkpoint()
     numbered = ordered.select(
         key,
@@ -69,8 +85,7 @@ def stage_by_key(df: DataFrame, key: str, path: str, partitions: int | None = No
     retries see the same order.  NULL keys sort first; ties keep the order
     they were staged in.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partition_count(df)
     ordered = df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key)
     pid = F.spark_partition_id()
     staged = ordered.withColumns(
