@@ -97,9 +97,17 @@ def with_features(df: DataFrame, value: str = "value") -> DataFrame:
     return df.select("*", *feature_columns(F.col(value)))
 
 
-def train_detector(corpus: DataFrame) -> PipelineModel:
-    """Fit scaler + logistic regression on the training split."""
-    train = with_features(corpus.where(F.col("split") == "train"))
+def train_detector(corpus: DataFrame, fraction: float = 1.0, seed: int = 7) -> PipelineModel:
+    """Fit scaler + logistic regression on the training split.
+
+    Eleven features need far fewer examples than a large table holds, so
+    ``fraction`` < 1 trains on a seeded sample of the training split; the
+    held-out evaluation still covers the whole test split.
+    """
+    train = corpus.where(F.col("split") == "train")
+    if fraction < 1.0:
+        train = train.sample(fraction=fraction, seed=seed)
+    train = with_features(train)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
