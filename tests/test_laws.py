@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cellguard.functions.ciphers import aes_ecb
 from cellguard.operators import control, feed, keys, protect, ranges, updates
-from cellguard.operators.ranges import protect_in_key_ranges, read_ranges_output
-from cellguard.plans.common import CUSTOMER_TARGETS, ORDER_TARGETS, USER_TARGETS, load
+from cellguard.operators.ranges import protect_in_key_ranges, read_ranges_output, stage_by_key
+from cellguard.plans.common import COLUMN_WIDTHS, CUSTOMER_TARGETS, ORDER_TARGETS, USER_TARGETS, load
 from cellguard.plans.migration import MigrationOptions, NoActiveTables, run_migration
 from cellguard.plans.store import TableStore
 from cellguard.sources.versions import current_version_path, publish, read_current
@@ -205,8 +205,6 @@ def test_no_active_table_fails_the_run(spark, sf_dir, tmp_path):
 
 
 def test_width_overflow_fails_the_table_before_writing(spark, sf_dir, tmp_path):
-    from cellguard.plans.common import COLUMN_WIDTHS
-
     store = _store(spark, sf_dir, tmp_path, "widths")
     out = {r["table_name"]: r for r in run_migration(store, MigrationOptions(widths=COLUMN_WIDTHS)).collect()}
     assert out["crm_customer"]["status"] == "FAILED" and out["crm_customer"]["problem"] == "width_overflow"
@@ -229,8 +227,6 @@ def test_rerun_under_another_key_is_refused(spark, sf_dir, tmp_path):
 
 
 def test_range_batches_read_only_their_partitions(spark, sf_dir, tmp_path):
-    from cellguard.operators.ranges import stage_by_key
-
     staged_path = str(tmp_path / "staged")
     stage_by_key(load(spark, sf_dir, "crm_order"), "order_id", staged_path, partitions=8)
     batch = spark.read.parquet(staged_path).where(F.col("_pid").isin([2, 3]))
