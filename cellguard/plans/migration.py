@@ -300,7 +300,8 @@ def run_migration(store: TableStore, opts: MigrationOptions | None = None) -> Da
             break
 
     failed = any(r.status != "COMPLETE" for r in results)
-    if not opts.dry_run:
+    if results and not opts.dry_run:
+        # A run that started no table changed nothing, so it leaves no trace.
         _record(store, run_id, started, results, opts, failed)
     out = spark.createDataFrame([r.row() for r in results], STEP_RESULT_SCHEMA)
     if failed and opts.raise_on_failure:

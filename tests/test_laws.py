@@ -11,7 +11,7 @@ from cellguard.functions.ciphers import aes_ecb
 from cellguard.operators import control, feed, keys, protect, ranges, updates
 from cellguard.operators.ranges import protect_in_key_ranges, read_ranges_output, stage_by_key
 from cellguard.plans.common import COLUMN_WIDTHS, CUSTOMER_TARGETS, ORDER_TARGETS, USER_TARGETS, load
-from cellguard.plans.migration import MigrationOptions, NoActiveTables, run_migration
+from cellguard.plans.migration import MigrationOptions, NoActiveTables, run_migration, run_one_table
 from cellguard.plans.store import TableStore
 from cellguard.sources.versions import current_version_path, publish, read_current
 from compare import spark_rows
@@ -232,3 +232,10 @@ def test_range_batches_read_only_their_partitions(spark, sf_dir, tmp_path):
     batch = spark.read.parquet(staged_path).where(F.col("_pid").isin([2, 3]))
     plan = batch._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "_pid" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_manual_run_of_inactive_table_changes_nothing(spark, sf_dir, tmp_path):
+    store = _store(spark, sf_dir, tmp_path, "inactive")
+    out = run_one_table(store, "order_feed")
+    assert same(out, load(spark, sf_dir, "order_feed"))
+    assert not os.path.exists(tmp_path / "inactive")
