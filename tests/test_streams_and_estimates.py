@@ -99,3 +99,16 @@ def test_audit_reads_only_target_columns(spark, sf_dir):
     df = audit.audit_encryption([audit.Target.of("crm_order", load(spark, sf_dir, "crm_order"), ["order_id"], ORDER_TARGETS)])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "delivery_address" not in plan
+
+
+def test_protect_feed_as_a_running_service(spark, sf_dir, tmp_path):
+    src = str(tmp_path / "src")
+    feed = _split_feed(spark, sf_dir, src, 2)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = feed_jobs.read_feed_stream(spark, f"{src}/part*", feed.schema)
+    query = feed_jobs.protect_feed(stream, TARGETS, out, ck, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(protect.encrypt_columns(feed, TARGETS))
