@@ -95,16 +95,24 @@ RESTORE_TABLES_SQL = (
 )
 
 
-def quarantine_table(store: TableStore, table: str, key_cols) -> tuple[DataFrame, DataFrame]:
-    """Write a table's usable-key rows as its new version and the rest to ``<table>_quarantine``.
+def label_keys(store: TableStore, table: str, key_cols) -> DataFrame:
+    """The table's rows with ``reason`` for unusable keys.
 
-    Returns (kept, quarantined) as written.  The repeated keys are computed
-    once and checkpointed, so the two writes share one key shuffle.
+    The repeated keys (a small frame) are computed once and checkpointed, so
+    the several writes that follow share one key shuffle.
     """
     df = store.require(table)
     shared_dir(store.spark)
     repeated = keyops.repeated_keys(df, key_cols).checkpoint()
-    labelled = keyops.label_key_problems(df, key_cols, repeated)
+    return keyops.label_key_problems(df, key_cols, repeated)
+
+
+def quarantine_table(store: TableStore, table: str, key_cols) -> tuple[DataFrame, DataFrame]:
+    """Write a table's usable-key rows as its new version and the rest to ``<table>_quarantine``.
+
+    Returns (kept, quarantined) as written.
+    """
+    labelled = label_keys(store, table, key_cols)
     store.write(f"{table}_quarantine", labelled.where(F.col("reason").isNotNull()))
     store.write(table, labelled.where(F.col("reason").isNull()).drop("reason"))
     return store.require(table), store.require(f"{table}_quarantine")
@@ -125,13 +133,7 @@ def migrate_with_quarantine(
     row = pk.where(F.col("table_name") == F.lit(table)).first()
     if row is None or not row["key_columns"]:
         raise LookupError(f"{table} has no primary key")
-    key_cols = list(row["key_columns"])
-    df = store.require(table)
-    # Both outputs need the repeated keys; checkpointing them (a small frame)
-    # spares the second write a second key shuffle.
-    shared_dir(store.spark)
-    repeated = keyops.repeated_keys(df, key_cols).checkpoint()
-    labelled = keyops.label_key_problems(df, key_cols, repeated)
+    labelled = label_keys(store, table, list(row["key_columns"]))
 
     bad = Observation(f"quarantine_{table}")
     quarantined = labelled.where(F.col("reason").isNotNull()).observe(bad, F.count(F.lit(1)).alias("n"))
