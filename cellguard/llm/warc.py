@@ -198,11 +198,9 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
         whole.where("refers_to is null").groupBy(F.col("record_id").alias("refers_to"))
         .agg(F.max(F.struct("page_id", "payload_bytes", "payload_digest")).alias("first"))
     )
-    own = F.col("first").isNull()
-    return whole.join(first, "refers_to", "left").select(
-        "page_id",
-        F.when(own, F.col("payload_bytes")).otherwise(F.col("first.payload_bytes")).alias("payload_bytes"),
-        F.when(own, F.col("payload_digest")).otherwise(F.col("first.payload_digest")).alias("payload_digest"),
-        "record_type",
-        F.col("first.page_id").alias("refers_to"),
+    own = whole.where("refers_to is null").select("page_id", "payload_bytes", "payload_digest", "record_type", F.lit(None).cast("long").alias("refers_to"))
+    # Only revisits are joined: all others would meet under NULL.
+    again = whole.where("refers_to is not null").join(first, "refers_to", "left").select(
+        whole["page_id"], "first.payload_bytes", "first.payload_digest", "record_type", F.col("first.page_id").alias("refers_to")
     )
+    return own.union(again)
