@@ -104,15 +104,25 @@ def train(texts: DataFrame, *, rows: int = TRAINING_ROWS, feature_words: int = F
         .where(F.col("texts") >= LEAST_TEXTS)
         .orderBy(((F.col("bad") - F.col("texts") * share) ** 2 / spread).desc(), "word").limit(feature_words).select("word")
     )
-    # The sample's bound and the number of feature words bound what reaches the driver.
-    words = {r["word"]: i for i, r in enumerate(features.collect())}
-    entries = found.join(F.broadcast(features), "word").select("id", "word", "n").toPandas()
-    grades = found.select("id", "grade").distinct().orderBy("id").toPandas().drop_duplicates("id")
-    _, grade = np.unique(grades["grade"], return_inverse=True)
-    row = np.searchsorted(grades["id"].to_numpy(), entries["id"].to_numpy())
-    word = np.array([words[bytes(w)] for w in entries["word"]], np.int64)
-    weights, cuts = fit_ordinal(row, word, 1 + np.log(entries["n"].to_numpy()), grade, len(words))
-    return OrdinalModel({w: float(weights[i]) for w, i in words.items()}, [float(c) for c in cuts])
+    words = [bytes(r["word"]) for r in features.collect()]
+    numbered = texts.sparkSession.createDataFrame(list(zip(words, range(len(words)))), "word binary, number int")
+    entries = found.join(F.broadcast(numbered), "word").select("id", "grade", "number", "n")
+    every = found.select("id", "grade", F.lit(-1).alias("number"), F.lit(1).alias("n")).distinct()
+    # ``rows`` bounds what this one task gets.
+    fitted = entries.union(every).coalesce(1).mapInPandas(lambda batches: _fit(batches, len(words)), "number int, value double").collect()
+    weights = {words[r["number"]]: r["value"] for r in fitted if r["number"] >= 0}
+    return OrdinalModel(weights, sorted(r["value"] for r in fitted if r["number"] < 0))
+
+
+def _fit(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
+    """Fit a model to all entries (id, grade, number of the word, n): weights by number, thresholds as -1."""
+    columns = zip(*[(b["id"].to_numpy(), b["grade"].to_numpy(), b["number"].to_numpy(), b["n"].to_numpy()) for b in batches])
+    ids, grades, numbers, counts = map(np.concatenate, columns)
+    texts, first, row = np.unique(ids, return_index=True, return_inverse=True)
+    _, grade = np.unique(grades[first], return_inverse=True)
+    real = numbers >= 0
+    weights, cuts = fit_ordinal(row[real], numbers[real], 1 + np.log(counts[real]), grade, words)
+    yield pd.DataFrame({"number": np.r_[np.arange(words), np.full(len(cuts), -1)], "value": np.r_[weights, cuts]})
 
 
 def grade_labels(docs: DataFrame, labels: DataFrame, *, rows: int = TRAINING_ROWS) -> DataFrame:
