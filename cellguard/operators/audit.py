@@ -9,7 +9,7 @@ Multi-table reports combine the per-table results with ``unionByName``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -207,16 +207,22 @@ def migration_metrics(targets: Sequence[Target], *, mock_exempt: bool = True) ->
     return _union(frames)
 
 
-def metric_columns(df: DataFrame, columns: Sequence[str], *, mock_exempt: bool = True) -> list[Column]:
-    """Aggregate expressions for a run's counters; usable in ``agg`` or ``observe``."""
-    elig = [is_eligible(_text(df, c), mock_exempt=mock_exempt) for c in columns]
+def metric_columns(
+    df: DataFrame, columns: Sequence[str], *, mock_exempt: bool = True, own: Cipher | None = None
+) -> list[Column]:
+    """Aggregate expressions for a run's counters; usable in ``agg`` or ``observe``.
+
+    Cells that the cipher ``own`` opens count as protected, as in a run that leaves them alone.
+    """
+    opened = [own.opens(_text(df, c)) if own else F.lit(False) for c in columns]
+    elig = [is_eligible(_text(df, c), mock_exempt=mock_exempt) & ~o for c, o in zip(columns, opened)]
     any_elig = F.lit(False)
     n_elig = F.lit(0)
     n_prot = F.lit(0)
-    for c, e in zip(columns, elig):
+    for c, e, o in zip(columns, elig, opened):
         any_elig = any_elig | e
         n_elig = n_elig + e.cast("int")
-        n_prot = n_prot + is_protected(_text(df, c)).cast("int")
+        n_prot = n_prot + (is_protected(_text(df, c)) | o).cast("int")
     return [
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(any_elig).alias("rows_written"),
@@ -225,39 +231,33 @@ def metric_columns(df: DataFrame, columns: Sequence[str], *, mock_exempt: bool =
     ]
 
 
+def per_column(t: Target, aggregates: Callable[[Column, str], Sequence[Column]]) -> DataFrame:
+    """One row per target column with ``aggregates`` over its cells, also for an empty table."""
+    columns = [F.struct(F.lit(c).alias("column_name"), *aggregates(_text(t.df, c), c)).alias(f"_{i}") for i, c in enumerate(t.columns)]
+    found = t.df.agg(*columns)
+    return found.select(F.lit(t.name).alias("table_name"), F.inline(F.array(*found.columns)))
+
+
 def width_overflow_check(
     targets: Sequence[Target], widths: dict[tuple[str, str], int], cipher: Cipher | None = None
 ) -> DataFrame:
     """Per target column: cells that would not fit the declared width once protected."""
     cipher = cipher or MockCipher()
-    frames = []
-    for t in targets:
-        cells = unpack_cells(t.df.select(*t.columns), [], t.columns)
-        v = F.col("value")
-        elig = is_eligible(v)
-        after = F.when(elig, cipher.encrypt(v)).otherwise(v)
-        width = F.element_at(
-            F.create_map(*[x for c in t.columns for x in (F.lit(c), F.lit(widths[(t.name, c)]))]),
-            F.col("column_name"),
-        )
-        sized = cells.select("column_name", elig.alias("elig"), char_length(after).alias("len"), width.alias("width"))
-        frames.append(
-            sized.groupBy("column_name", "width")
-            .agg(
-                F.count_if("elig").alias("eligible_cells"),
-                F.count_if(F.col("len") > F.col("width")).alias("cells_over"),
-                F.max("len").alias("max_length"),
-            )
-            .select(
-                F.lit(t.name).alias("table_name"),
-                "column_name",
-                F.col("width").cast("int").alias("width"),
-                "eligible_cells",
-                "cells_over",
-                F.col("max_length").cast("int").alias("max_length"),
+
+    def sizes(name: str) -> Callable[[Column, str], Sequence[Column]]:
+        def aggregates(v: Column, c: str) -> Sequence[Column]:
+            eligible, width = is_eligible(v), F.lit(widths[(name, c)])
+            length = char_length(F.when(eligible, cipher.encrypt(v)).otherwise(v))
+            return (
+                width.cast("int").alias("width"),
+                F.count_if(eligible).alias("eligible_cells"),
+                F.count_if(length > width).alias("cells_over"),
+                F.max(length).cast("int").alias("max_length"),
             )
-        )
-    return _union(frames)
+
+        return aggregates
+
+    return _union([per_column(t, sizes(t.name)) for t in targets])
 
 
 def eligible_cell_counts(targets: Sequence[Target]) -> DataFrame:
@@ -282,45 +282,24 @@ def eligible_cell_counts(targets: Sequence[Target]) -> DataFrame:
     return _union(frames)
 
 
-def approx_distinct_plaintext(targets: Sequence[Target], rsd: float = 0.015) -> DataFrame:
-    """HyperLogLog++ estimate of distinct eligible values per target column.
+def approx_distinct_plaintext(targets: Sequence[Target], rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct eligible values per target column."""
 
-    ``rsd`` 0.015 gives 8,192 registers: a 5% error bound is over four
-    standard deviations, at half the cost of 0.01.
-    """
-    frames = []
-    for t in targets:
-        cells = unpack_cells(t.df.select(*t.columns), [], t.columns)
-        v = F.col("value")
-        frames.append(
-            cells.groupBy("column_name")
-            .agg(F.approx_count_distinct(F.when(is_eligible(v), v), rsd).cast("double").alias("approx_distinct"))
-            .select(F.lit(t.name).alias("table_name"), "column_name", "approx_distinct")
-        )
-    return _union(frames)
+    def distinct(v: Column, _: str) -> Sequence[Column]:
+        return (F.approx_count_distinct(F.when(is_eligible(v), v), rsd).cast("double").alias("approx_distinct"),)
+
+    return _union([per_column(t, distinct) for t in targets])
 
 
 def approx_length_quantiles(targets: Sequence[Target], accuracy: int = 10_000) -> DataFrame:
-    """Approximate p50/p90/p99 and exact maximum of UTF-8 byte lengths of non-NULL cells."""
-    frames = []
-    for t in targets:
-        cells = unpack_cells(t.df.select(*t.columns), [], t.columns).where(F.col("value").isNotNull())
-        n = byte_length("value")
-        q = F.percentile_approx(n, [0.5, 0.9, 0.99], accuracy)
-        frames.append(
-            cells.groupBy("column_name")
-            .agg(q.alias("q"), F.max(n).alias("max_length"))
-            .select(
-                F.lit(t.name).alias("table_name"),
-                "column_name",
-                F.col("q")[0].cast("int").alias("p50"),
-                F.col("q")[1].cast("int").alias("p90"),
-                F.col("q")[2].cast("int").alias("p99"),
-                F.col("max_length").cast("int").alias("max_length"),
-            )
-        )
-    return _union(frames)
+    """Approximate p50/p90/p99 and exact maximum of UTF-8 byte lengths of non-NULL cells; NULL without any."""
+
+    def lengths(v: Column, _: str) -> Sequence[Column]:
+        n = byte_length(v)
+        shares = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
+        return (*(F.percentile_approx(n, p, accuracy).cast("int").alias(name) for name, p in shares), F.max(n).cast("int").alias("max_length"))
 
+    return _union([per_column(t, lengths) for t in targets])
 
 
 def residue_by_period(df: DataFrame, date_column: str, columns: Sequence[str], unit: str = "month") -> DataFrame:

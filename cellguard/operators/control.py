@@ -23,7 +23,7 @@ ACTIVE = "ACTIVE"
 COMPLETE = "COMPLETE"
 INACTIVE = "INACTIVE"
 # Characters Java's trim() removes: everything up to U+0020.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_BLANKS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def is_active(status: Column) -> Column:

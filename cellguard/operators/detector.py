@@ -100,8 +100,7 @@ def with_features(df: DataFrame, value: str = "value") -> DataFrame:
 def train_detector(corpus: DataFrame, fraction: float = 1.0, seed: int = 7) -> PipelineModel:
     """Fit scaler + logistic regression on the training split.
 
-    Each iteration is a pass over the training data; 20 reach the same
-    held-out accuracy as 50 here.  Eleven features need far fewer examples
+    The regression's tolerance ends the fit.  Eleven features need far fewer examples
     than a large table holds, so
     ``fraction`` < 1 trains on a seeded sample of the training split; the
     held-out evaluation still covers the whole test split.
@@ -114,7 +113,7 @@ def train_detector(corpus: DataFrame, fraction: float = 1.0, seed: int = 7) -> P
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=1e-4),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4),
         ]
     )
     return pipeline.fit(train)

@@ -31,24 +31,13 @@ def compact_feed(feed: DataFrame, key: str = "order_id") -> DataFrame:
 def merge_feed(table: DataFrame, feed: DataFrame, key: str = "order_id") -> DataFrame:
     """Upsert the feed's newest versions into the table; newest 'D' removes the order.
 
-    A full outer join of the table with the compacted feed (one row per key
-    on both sides, so no key can be hot).  Applying the same feed twice
-    gives the same table.
+    Orders that the feed names leave the table and their newest versions join it,
+    so a small feed is broadcast and the table isn't shuffled.  Applying the same
+    feed twice gives the same table.
     """
     newest = compact_feed(feed, key)
-    data_cols = [c for c in table.columns]
-    incoming = newest.select(
-        key, F.col("op").alias("_op"), *[F.col(c).alias(f"_f_{c}") for c in data_cols if c != key]
-    )
-    joined = table.join(incoming, key, "full_outer")
-    from_feed = F.col("_op").isNotNull()
-    merged = joined.where(F.coalesce(F.col("_op"), F.lit("")) != F.lit("D")).select(
-        *[
-            F.col(key) if c == key else F.when(from_feed, F.col(f"_f_{c}")).otherwise(F.col(c)).alias(c)
-            for c in data_cols
-        ]
-    )
-    return merged
+    kept = table.join(newest.select(key), key, "left_anti").select(table.columns)
+    return kept.unionByName(newest.where(F.coalesce("op", F.lit("")) != "D").select(table.columns))
 
 
 def latest_change_per_key(

@@ -67,9 +67,10 @@ def label_key_problems(df: DataFrame, keys: Sequence[str], repeated: DataFrame |
     """
     if repeated is None:
         repeated = repeated_keys(df, keys)
-    joined = df.join(repeated, list(keys), "left")
-    reason = F.when(any_null(keys), F.lit("null_key")).when(F.col("_dup"), F.lit("duplicate_key"))
-    return joined.select(*df.columns, reason.alias("reason"))
+    # Rows with a NULL key can't match; in the join they would all meet in one task.
+    nulls = df.where(any_null(keys)).select("*", F.lit("null_key").alias("reason"))
+    joined = df.where(~any_null(keys)).join(repeated, list(keys), "left")
+    return joined.select(*df.columns, F.when(F.col("_dup"), F.lit("duplicate_key")).alias("reason")).unionByName(nulls)
 
 
 def quarantine_bad_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,4 @@
-"""Distributed ranking by key, and protection in resumable key ranges.
-
-``rank_by_key`` numbers rows 1..N in ascending key order without a global
-single-partition window: keys are range-partitioned and sorted within each
-partition, the per-partition row counts (one row per partition) give each
-partition's offset, and a row's rank is its partition's offset plus its
-position inside the partition.  Only the key column is ranked, and the
-partitioned keys are checkpointed so both passes see the same partitions.
+"""Protection in resumable key ranges.
 
 ``protect_in_key_ranges`` protects a table range by range, where range k
 holds ranks (k-1)*R+1 .. k*R.  The table is staged once, range-partitioned
@@ -23,14 +16,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellguard.functions.ciphers import Cipher, MockCipher
-from cellguard.functions.cells import is_eligible
-from cellguard.operators.protect import encrypt_columns
-from cellguard.session import shared_dir
-from cellguard.sources.tables import try_read_parquet
+from cellguard.operators.protect import eligible_mask, encrypt_columns
+from cellguard.sources.tables import matching_paths, try_read_parquet
 
 PROGRESS_SCHEMA = (
     "range_no int, low_key bigint, high_key bigint, rows_read bigint, rows_written bigint, "
@@ -54,28 +45,6 @@ def range_partition_count(df: DataFrame, splits_per_partition: int = SPLITS_PER_
     return max(spark.sparkContext.defaultParallelism, -(-splits // splits_per_partition))
 
 
-def rank_by_key(keys: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """``key`` and ``_rank`` (1-based, ascending key) for a frame of distinct keys."""
-    spark = keys.sparkSession
-    shared_dir(spark)  # checkpoint() below needs the shared checkpoint folder
-    n = partitions or range_partition_count(keys)
-    ordered = keys.select(key).repartitionByRange(n, F.col(key)).sortWithinPartitions(key).checkpoint()
-    numbered = ordered.select(
-        key,
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    ranked = numbered.join(F.broadcast(offsets), "_pid")
-    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return ranked.select(key, (F.col("_offset") + position + 1).alias("_rank"))
-
-
 def stage_by_key(df: DataFrame, key: str, path: str, partitions: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted by ``key``, with each row's place in its partition.
 
@@ -125,7 +94,7 @@ def protect_in_key_ranges(
     rows_per_range: int,
     *,
     cipher: Cipher | None = None,
-    ranges_per_commit: int = 8,
+    ranges_per_commit: int | None = None,
     stop_after_commits: int | None = None,
 ) -> DataFrame:
     """Protect ``df`` in key ranges under ``root``, resuming after the last committed range.
@@ -140,20 +109,24 @@ def protect_in_key_ranges(
     """
     spark = df.sparkSession
     cipher = cipher or MockCipher()
-    staged_path = f"{root}/_staged"
-    staged = try_read_parquet(spark, staged_path)
-    if staged is None:
+    # Only a copy whose write has committed counts; a stopped one is left aside.
+    whole = matching_paths(spark, f"{root}/_staged/*/_SUCCESS")
+    staged_path = whole[0].removesuffix("/_SUCCESS") if whole else f"{root}/_staged/{uuid.uuid4().hex}"
+    if not whole:
         stage_by_key(df, key, staged_path)
-        staged = spark.read.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     offsets = partition_offsets(staged)
     total_rows = sum(n for _, n in offsets.values())
     total_ranges = -(-total_rows // rows_per_range)
+    if ranges_per_commit is None:
+        # Enough staged partitions at a time to keep every core busy.
+        share = min(1.0, 4 * spark.sparkContext.defaultParallelism / max(1, len(offsets)))
+        ranges_per_commit = max(1, int(total_ranges * share))
     last_range = read_progress(spark, root).agg(F.max("range_no")).first()[0] or 0
 
     any_elig = F.lit(False)
     n_elig = F.lit(0)
-    for c in columns:
-        e = is_eligible(F.col(c))
+    for e in eligible_mask(df, columns, cipher=cipher, recognise_own=True).values():
         any_elig = any_elig | e
         n_elig = n_elig + e.cast("int")
 
@@ -175,7 +148,7 @@ def protect_in_key_ranges(
             .where(F.col("range_no").between(first, last))
         )
         path = f"{root}/ranges/{first:09d}-{last:09d}-{uuid.uuid4().hex[:8]}"
-        protected = encrypt_columns(rows, columns, cipher).select(*df.columns)
+        protected = encrypt_columns(rows, columns, cipher, recognise_own=True).select(*df.columns)
         protected.write.mode("errorifexists").parquet(path)
         stats = rows.groupBy("range_no").agg(
             F.min(key).cast("bigint").alias("low_key"),

@@ -6,19 +6,19 @@ Each run writes into a fresh folder under the shared checkpoint folder (see
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellguard.functions import sql_text as q
-from cellguard.functions.cells import is_eligible
 from cellguard.functions.ciphers import Cipher, MockCipher
 from cellguard.operators import control, keys as keyops, protect
 from cellguard.operators.ranges import protect_in_key_ranges
 from cellguard.plans.common import ITEM_TARGETS, ORDER_TARGETS, USER_TARGETS, load
-from cellguard.plans.migration import MigrationOptions, run_migration, run_one_table
+from cellguard.plans.migration import MigrationOptions, record_key_check, run_migration, run_one_table
 from cellguard.plans.store import TableStore
 from cellguard.session import new_workspace, shared_dir
-from cellguard.sources.tables import spread
 
 RUN_COLUMNS = ["table_name", "run_order", "rows_read", "rows_written", "rows_filtered", "cells_encrypted", "status"]
 
@@ -58,7 +58,7 @@ FROM crm_customer
 def protect_with_backup(store: TableStore, table: str, columns, cipher: Cipher | None = None) -> DataFrame:
     """Add missing _bak columns, keep each protected cell's original there, write both in one pass."""
     df = store.require(table)
-    store.write(table, protect.backup_columns(spread(df), columns, cipher or MockCipher()))
+    store.write(table, protect.backup_columns(df, columns, cipher or MockCipher(), recognise_own=True))
     return store.require(table)
 
 
@@ -80,7 +80,7 @@ MIGRATE_WITH_BACKUP_SQL = (
 def restore_table(store: TableStore, table: str, columns) -> DataFrame:
     """Write the table with every backed-up original put back; backups are kept."""
     df = store.require(table)
-    store.write(table, protect.restore_from_backup(spread(df), columns))
+    store.write(table, protect.restore_from_backup(df, columns))
     return store.require(table)
 
 
@@ -140,13 +140,13 @@ def migrate_with_quarantine(
     store.write(f"{table}_quarantine", quarantined)
 
     any_elig = F.lit(False)
-    for c in columns:
-        any_elig = any_elig | is_eligible(F.col(c))
+    for mask in protect.eligible_mask(store.require(table), columns, cipher=cipher, recognise_own=True).values():
+        any_elig = any_elig | mask
     good = Observation(f"kept_{table}")
     kept = labelled.where(F.col("reason").isNull()).drop("reason").observe(
         good, F.count(F.lit(1)).alias("read"), F.count_if(any_elig).alias("written")
     )
-    store.write(table, protect.encrypt_columns(kept, columns, cipher))
+    store.write(table, protect.encrypt_columns(kept, columns, cipher, recognise_own=True))
     report = {
         "rows_read": good.get["read"],
         "rows_written": good.get["written"],
@@ -197,7 +197,9 @@ def rekey_table(store: TableStore, table: str, columns, old: Cipher, new: Cipher
     ever written.
     """
     df = store.require(table)
-    store.write(table, protect.rekey_columns(spread(df), columns, old, new))
+    store.write(table, protect.rekey_columns(df, columns, old, new))
+    # From now on runs under the new key are accepted and those under the old one refused.
+    record_key_check(store, table, new, int(time.time() * 1000))
     return store.require(table)
 
 

@@ -32,12 +32,11 @@ from pyspark.sql import functions as F
 from cellguard.functions.ciphers import Cipher, MockCipher
 from cellguard.operators.audit import metric_columns
 from cellguard.operators.control import set_status, work_list
-from cellguard.functions.cells import is_eligible, is_protected
+from cellguard.functions.cells import has_value
 from cellguard.operators.keys import any_null, check_keys
-from cellguard.operators.protect import backup_columns, encrypt_columns
+from cellguard.operators.protect import backup_columns, eligible_mask, encrypt_columns
 from cellguard.operators.ledger import STEP_PREFIX
 from cellguard.plans.store import JOB_RUNS_SCHEMA, KEY_CHECKS_SCHEMA, STEP_RUNS_SCHEMA, TableStore
-from cellguard.sources.tables import spread
 
 STEP_RESULT_SCHEMA = (
     "table_name string, run_order int, rows_read bigint, rows_written bigint, rows_filtered bigint, "
@@ -106,7 +105,7 @@ class MigrationOptions:
     widths: Mapping[tuple[str, str], int] | None = None
     # Also leave alone cells the cipher can open (trial decryption), so reruns
     # with AES never wrap ciphertext that the shape test misses.
-    recognise_own: bool = False
+    recognise_own: bool = True
     # Refuse a table whose recorded key check this cipher cannot open: under a
     # wrong key all ciphertext looks like plaintext and would be encrypted again.
     check_cipher_key: bool = True
@@ -126,20 +125,21 @@ def resolve_columns(df: DataFrame, names: Sequence[str]) -> tuple[list[str], lis
     return list(dict.fromkeys(resolved)), unknown
 
 
-def key_and_metric_summary(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> dict:
+def key_and_metric_summary(df: DataFrame, keys: Sequence[str], columns: Sequence[str], own: Cipher | None = None) -> dict:
     """Key problems and run counters from one aggregation.
 
     Rows are first grouped by key (with partial aggregation), carrying each
     key's counters along, then summed; one shuffle answers both questions.
+    Cells that the cipher ``own`` opens count as protected.
     """
-    elig = [is_eligible(F.col(c)) for c in columns]
+    elig = list(eligible_mask(df, columns, cipher=own, recognise_own=own is not None).values())
     any_elig = F.lit(False)
     n_elig = F.lit(0)
     n_prot = F.lit(0)
     for c, e in zip(columns, elig):
         any_elig = any_elig | e
         n_elig = n_elig + e.cast("int")
-        n_prot = n_prot + is_protected(F.col(c)).cast("int")
+        n_prot = n_prot + (has_value(F.col(c)) & ~e).cast("int")
     per_key = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(any_elig).alias("w"),
@@ -218,10 +218,11 @@ def _migrate_table(
         step.problem = "key_mismatch"
         return
 
+    own = opts.cipher if opts.recognise_own else None
     summary = None
     if opts.verify_keys and opts.dry_run:
         # A dry run takes its counters from the same aggregation as the key check.
-        summary = key_and_metric_summary(df, key_cols, targets)
+        summary = key_and_metric_summary(df, key_cols, targets, own)
         checked = summary
     elif opts.verify_keys:
         checked = check_keys(df, key_cols, name).first()
@@ -241,12 +242,12 @@ def _migrate_table(
             step.problem = "width_overflow"
             return
 
-    metrics = metric_columns(df, targets)
+    metrics = metric_columns(df, targets, own=own)
     if opts.dry_run:
         counted = summary if summary is not None else df.agg(*metrics).first().asDict()
     else:
         observation = Observation(f"migrate_{name}")
-        observed = spread(df).observe(observation, *metrics)
+        observed = df.observe(observation, *metrics)
         if opts.backup:
             protected = backup_columns(observed, targets, opts.cipher, recognise_own=opts.recognise_own)
         else:
@@ -344,10 +345,11 @@ def _record(
 def run_one_table(store: TableStore, table: str, opts: MigrationOptions | None = None) -> DataFrame:
     """Manual run of one table, named exactly; returns the table as it stands afterwards.
 
-    When the table's control row is missing or not active, nothing changes.
+    When the table's control row is missing or not active, nothing changes.  Raises
+    ``MigrationFailed`` if the table fails.
     """
     opts = opts or MigrationOptions()
-    opts = MigrationOptions(**{**opts.__dict__, "tables": [table], "fail_on_empty": False})
+    opts = MigrationOptions(**{**opts.__dict__, "tables": [table], "fail_on_empty": False, "raise_on_failure": True})
     run_migration(store, opts)
     return store.require(table)
 

@@ -108,7 +108,7 @@ def merge_feed_into(store: TableStore, table: str, feed_table: str, columns, cip
     Applying the same feed again gives the same table, so a retried merge is safe.
     """
     merged = feed.merge_feed(store.require(table), store.require(feed_table))
-    store.write(table, protect.encrypt_columns(merged, columns, cipher or MockCipher()))
+    store.write(table, protect.encrypt_columns(merged, columns, cipher or MockCipher(), recognise_own=True))
     return store.require(table)
 
 

@@ -30,6 +30,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, in any store that Spark reaches."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
 def try_read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a Parquet dataset, or return None when the path does not exist."""
     if not path_exists(spark, path):
@@ -46,22 +53,6 @@ def try_read_table(spark: SparkSession, root: str, name: str) -> DataFrame | Non
     return try_read_parquet(spark, table_path(root, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    A small table stored as one Parquet row group is read by a single task,
-    which leaves the per-row cipher and regex work on one core.  Such a scan
-    is repartitioned round-robin to the default parallelism (an explicit
-    count, which adaptive execution keeps).  Large inputs already split into
-    many partitions and pass through untouched, with no extra shuffle.
-    """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
-
-
 def as_text(c: Column, dtype: str) -> Column:
     """A target value as text: strings unchanged, decimals as plain digits, NULL stays NULL."""
     return c if dtype == "string" else c.cast("string")

@@ -20,8 +20,9 @@ FEED_TARGETS = ("recipient_name", "recipient_phone")
 
 
 def feed_source(sf_dir: str, name: str = FEED) -> str:
-    """A glob over the feed's Parquet data (a single file or a folder of files)."""
-    return table_path(sf_dir, name) + "*"
+    """A glob that matches only the feed's Parquet data (a single file or a folder of files)."""
+    path = table_path(sf_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def _stream(spark: SparkSession, sf_dir: str) -> DataFrame:

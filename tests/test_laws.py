@@ -7,11 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cellguard.functions.ciphers import aes_ecb
-from cellguard.operators import control, feed, keys, protect, ranges, updates
+from cellguard.functions.ciphers import aes_ecb, aes_gcm
+from cellguard.operators import audit, control, feed, keys, protect, updates
+from cellguard.operators.audit import Target
+from cellguard.operators.feed import merge_feed
 from cellguard.operators.ranges import protect_in_key_ranges, read_ranges_output, stage_by_key
-from cellguard.plans.common import COLUMN_WIDTHS, CUSTOMER_TARGETS, ORDER_TARGETS, USER_TARGETS, load
-from cellguard.plans.migration import MigrationOptions, NoActiveTables, run_migration, run_one_table
+from cellguard.plans.common import COLUMN_WIDTHS, CUSTOMER_TARGETS, ORDER_TARGETS, TEST_KEY, TEST_NEW_KEY, USER_TARGETS, load
+from cellguard.plans.jobs import rekey_table, store_for
+from cellguard.plans.migration import MigrationFailed, MigrationOptions, NoActiveTables, run_migration, run_one_table
 from cellguard.plans.store import TableStore
 from cellguard.sources.versions import current_version_path, publish, read_current
 from compare import spark_rows
@@ -115,12 +118,59 @@ def test_quarantine_splits_the_input(spark, data_root, folder):
     assert keys.check_keys(kept, ["order_id", "product_id"], "kept").first()["ok"]
 
 
-def test_rank_by_key_is_dense_and_ordered(spark, sf_dir):
-    df = load(spark, sf_dir, "crm_order").select("order_id")
-    ranked = ranges.rank_by_key(df, "order_id", partitions=7)
-    rows = sorted(ranked.collect(), key=lambda r: r["_rank"])
-    assert [r["_rank"] for r in rows] == list(range(1, df.count() + 1))
-    assert [r["order_id"] for r in rows] == sorted(r["order_id"] for r in rows)
+def test_key_ranges_ignore_a_copy_whose_staging_stopped(spark, sf_dir, tmp_path):
+    df = load(spark, sf_dir, "crm_order")
+    # Half of the table, left behind without the mark of a committed write.
+    df.where("order_id % 2 = 0").withColumns({"_pid": F.lit(0), "_pos": F.col("order_id")}).write.partitionBy("_pid").parquet(f"{tmp_path}/_staged/stopped")
+    (tmp_path / "_staged" / "stopped" / "_SUCCESS").unlink()
+    protect_in_key_ranges(df, "order_id", ORDER_TARGETS, str(tmp_path), 1000)
+    assert same(read_ranges_output(spark, str(tmp_path)), protect.encrypt_columns(df, ORDER_TARGETS))
+
+
+@pytest.mark.parametrize("cipher", [aes_ecb(TEST_KEY), aes_gcm(TEST_KEY)], ids=["ecb", "gcm"])
+def test_second_aes_run_changes_nothing(spark, sf_dir, cipher):
+    store = store_for(spark, sf_dir, "aes-twice")
+    config = store.require("migration_config")
+    run_migration(store, MigrationOptions(cipher=cipher, backup=True, tables=["crm_customer"]))
+    first = store.require("crm_customer")
+    before = spark.createDataFrame(first.collect(), first.schema)
+    store.write("migration_config", config)  # queue the finished table again
+    again = run_migration(store, MigrationOptions(cipher=cipher, backup=True, tables=["crm_customer"])).first()
+    after = store.require("crm_customer")
+    assert again["rows_written"] == again["cells_encrypted"] == 0
+    assert same(after, before)
+    assert after.where(cipher.opens("phone_bak") | cipher.opens("email_bak")).count() == 0
+
+
+def test_after_a_rotation_only_the_new_key_is_accepted(spark, sf_dir):
+    old, new = aes_ecb(TEST_KEY), aes_ecb(TEST_NEW_KEY)
+    store = store_for(spark, sf_dir, "rotation")
+    config = store.require("migration_config")
+    run_migration(store, MigrationOptions(cipher=old, tables=["crm_customer"]))
+    rekey_table(store, "crm_customer", ["phone", "email"], old, new)
+    store.write("migration_config", config)
+    assert run_migration(store, MigrationOptions(cipher=old, tables=["crm_customer"])).first()["problem"] == "key_mismatch"
+    assert run_migration(store, MigrationOptions(cipher=new, tables=["crm_customer"])).first()["rows_written"] == 0
+
+
+def test_manual_run_of_a_failing_table_raises(spark, sf_dir):
+    with pytest.raises(MigrationFailed):
+        run_one_table(store_for(spark, sf_dir, "fails"), "order_item")
+
+
+def test_reports_have_a_row_for_empty_tables_and_columns(spark):
+    rows = spark.createDataFrame([(1, None)], "id int, phone string")
+    for df in (rows, rows.limit(0)):
+        targets = [Target.of("t", df, "id", ["phone"])]
+        assert audit.approx_length_quantiles(targets).collect() == [("t", "phone", None, None, None, None)]
+        assert audit.approx_distinct_plaintext(targets).collect() == [("t", "phone", 0.0)]
+        assert audit.width_overflow_check(targets, {("t", "phone"): 5}).collect() == [("t", "phone", 5, 0, 0, None)]
+
+
+def test_small_feed_leaves_the_order_table_unshuffled(spark, sf_dir):
+    plan = merge_feed(load(spark, sf_dir, "crm_order"), load(spark, sf_dir, "order_feed").limit(5))
+    plan.collect()
+    assert "BroadcastHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
 
 
 def test_key_ranges_resume_without_redoing(spark, sf_dir, tmp_path):

@@ -88,7 +88,7 @@ def test_detector_beats_shape_test_on_held_out_cells(spark, sf_dir):
 
 
 def test_protection_plan_has_no_shuffle_and_no_python(spark, sf_dir):
-    df = protect.encrypt_columns(load(spark, sf_dir, "crm_order"), ORDER_TARGETS)
+    df = cell_queries.encrypt_columns(spark, sf_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
