@@ -5,8 +5,8 @@ Three steps, none of which compares all pairs or gathers a corpus:
 1. Documents with equal shingle sets become one class, by their sets' digest.
 2. Candidates: shingles are dealt into so many parts that two similar sets, which
    differ in few shingles, must agree in a whole part.  Only parts travel, as
-   hashes.  Passages that many documents share don't make candidates, as a part
-   also holds other shingles.
+   hashes.  The commonest shingles are left out, so that passages which many
+   documents share don't make candidates.
 3. T-occurrence search within each group of linked candidates, with DivideSkip:
    the long inverted lists of a document's shingles are set aside, the short ones
    are merged and counted, and only what occurs often enough there is probed in the
@@ -32,6 +32,10 @@ from cellguard.session import shared_dir
 
 # Size classes grow by this factor; a small one makes more signatures of fewer parts.
 CLASS_GROWTH = 1.5
+# Shingles that so many documents of a batch share count as common; the commonest of them
+# are left out of the signatures. This saves false candidates and doesn't change results.
+COMMON_FROM = 3
+COMMON_KEPT = 200_000
 # Shingles that one task of the search holds at most, apart from a single text's own.
 BLOCK_SHINGLES = 1_000_000
 
@@ -64,16 +68,24 @@ def size_class(number: int, percent: int) -> tuple[int, int, int, int]:
     return low, end, differ, parts
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two sets share one at least if they are ``percent`` similar."""
+def signatures(shingles: np.ndarray, percent: int, common: np.ndarray = EMPTY) -> np.ndarray:
+    """Hashes of which two sets share one at least if they are ``percent`` similar.
+
+    ``common`` shingles (sorted) are left out: without them two sets differ in no
+    more shingles than before, so whatever they are, no similar pair is lost.
+    """
     n, out, number = len(shingles), [], 0
+    if len(common):
+        at = np.searchsorted(common, shingles)
+        at[at == len(common)] = 0
+        shingles = shingles[common[at] != shingles]
     while n and size_class(number, percent)[0] <= n:
         low, end, differ, parts = size_class(number, percent)
         if 100 * (end - 1) >= percent * n:
             part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             # Sorted shingles lie part by part.
-            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            sums = np.add.reduceat(mix(shingles), starts)
+            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.empty(0, np.int64)
+            sums = np.add.reduceat(mix(shingles), starts) if len(part) else EMPTY
             salt = np.uint64(number << 40)
             out.append(mix(sums ^ mix(part[starts] | salt)))
             if len(starts) <= differ:
@@ -89,12 +101,27 @@ def _members(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             sets = [shingles_of(t, size) for t in batch["text"]]
             sums = [(int(s.sum(dtype=np.uint64)), int(mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64))) for s in sets]
-            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "same": ["%016x%016x" % x for x in sums]})
+            shingles, counts = np.unique(np.concatenate([*sets, EMPTY]), return_counts=True)
+            often = counts >= COMMON_FROM
+            common = [list(zip(shingles[often].view(np.int64).tolist(), counts[often].tolist()))] + [[]] * (len(sets) - 1)
+            yield pd.DataFrame({
+                "id": batch["id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "same": ["%016x%016x" % x for x in sums],
+                "common": [[{"shingle": a, "n": b} for a, b in x] for x in common[: len(sets)]],
+            })
+
+    return docs.mapInPandas(rows, "id long, n_shingles long, same string, common array<struct<shingle:long,n:int>>")
+
+
+def _common_shingles(members: DataFrame) -> np.ndarray:
+    """The shingles that most documents share, sorted; COMMON_KEPT at most."""
+    counts = members.select(F.inline("common")).groupBy("shingle").agg(F.sum("n").alias("n"))
+    most = counts.orderBy(F.desc("n"), "shingle").limit(COMMON_KEPT).agg(F.collect_list("shingle")).first()[0]
+    return np.sort(np.array(most, np.int64).view(np.uint64))
 
-    return docs.mapInPandas(rows, "id long, n_shingles long, same string")
 
+def _signature_rows(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
-def _signature_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[bytes] = set()
         for batch in batches:
@@ -106,7 +133,7 @@ def _signature_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     same = shingles.tobytes() if len(shingles) < 3 else mix(shingles).sum(dtype=np.uint64).tobytes() + shingles[:2].tobytes()
                     if same not in seen:  # copies within a task are sent once
                         seen.add(same)
-                        found.append(signatures(shingles, percent).view(np.int64))
+                        found.append(signatures(shingles, percent, shared.value).view(np.int64))
                         ids.append(np.full(len(found[-1]), own, np.int64))
                 if found:
                     yield pd.DataFrame({"id": np.concatenate(ids), "signature": np.concatenate(found)})
@@ -230,7 +257,7 @@ def jaccard_components(docs: DataFrame, *, shingle_words: int, percent: int) ->
     copies = linkable.join(classes.where("first < last"), "same").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
 
     # The smallest id stands for all documents of a signature, the first of a class for its copies.
-    rows = _signature_rows(docs, shingle_words, percent)
+    rows = _signature_rows(docs, shingle_words, percent, _common_shingles(members))
     pairs = rows.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("signature")).alias("b")).where("a != b").distinct()
     for end in ("a", "b"):
         first = copies.select(F.col("a").alias(end), F.col("b").alias("first"))

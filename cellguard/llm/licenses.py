@@ -86,7 +86,7 @@ RULES = [
     ("All-Rights-Reserved", ["reserved"]),
 ]
 # Every known sentence holds one of these.
-MARKERS = ["licen", "permi", "reserved", "redistribution", "warrant", "unencumbered"]
+MARKERS = ["licen", "permi", "reserved", "redistribution", "warrant", "unencumbered", "released", "distributed"]
 PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "\t\r\n“”‘’ "
 MARK = "\x01"
 
