@@ -24,8 +24,8 @@ from cellguard.llm.text import MIX, mix, runs, utf8
 
 UNIT = re.compile(rb" *[^ ]+| +")
 # Text bytes that are sampled at once, and lattice edges that a worker remembers.
-RUN_BYTES = 2 << 20
-EDGES_KEPT = 4_000_000
+RUN_BYTES = 1 << 20
+EDGES_KEPT = 1_500_000
 CODES_TYPE = "doc_id long, piece_ids array<int>, lossless boolean"
 
 

@@ -31,7 +31,7 @@ def docs(spark):
             own = rng.choices(words, k=n)
             texts += [own, own[:-1], own[: n // 2] + ["new"] + own[n // 2 :], rng.choices(words, k=n)]
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
-    rows += [(900, None), (901, ""), (902, " \n\t"), (903, "one"), (904, "ONE"), (905, "é\x0bß two"), (906, "x" * 200_000), (None, "no id here"), (907, "same row"), (907, "same row")]
+    rows += [(900, None), (901, ""), (902, " \n\t"), (903, "one"), (904, "ONE"), (905, "é\x0bß two"), (906, "x" * 20_000 + " y" * 90_000), (None, "no id here"), (907, "same row"), (907, "same row")]
     return spark.createDataFrame([(i, t, "en" if i and i % 3 else None, f"s{(i or 0) % 2}", "x", 1, "y") for i, t in rows], DOCS).cache()
 
 
