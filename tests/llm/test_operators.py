@@ -141,9 +141,9 @@ def test_pieces_are_lossless_and_reproducible(docs):
     assert other != got
 
 
-def test_toxicity_and_language_on_held_out_labels(spark, sf_dir):
+def test_toxicity_and_language_on_held_out_labels(spark, data_root):
     shared_dir(spark)
-    table = lambda name: spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet"))
+    table = lambda name: spark.read.parquet(os.path.join(data_root, "sf0.1", f"{name}.parquet"))  # enough toxic rows to learn from
     labels, docs = table("labels"), table("documents")
     scored = toxicity.score_documents(docs, labels.where("doc_id % 3 > 0")).join(labels.where("doc_id % 3 = 0"), "doc_id")
     assert scored.where("rejected != (toxic = 1)").count() <= 0.05 * scored.count()
