@@ -189,24 +189,6 @@ def backup_consistency(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataF
     return unpacked.groupBy("column_name", state_class.alias("state_class")).agg(F.count(F.lit(1)).alias("cells"))
 
 
-def migration_metrics(targets: Sequence[Target], *, mock_exempt: bool = True) -> DataFrame:
-    """Per table: rows read, written, filtered, skipped; cells newly protected and already protected."""
-    frames = []
-    for t in targets:
-        frames.append(
-            t.df.agg(*metric_columns(t.df, t.columns, mock_exempt=mock_exempt)).select(
-                F.lit(t.name).alias("table_name"),
-                "rows_read",
-                "rows_written",
-                (F.col("rows_read") - F.col("rows_written")).alias("rows_filtered"),
-                F.lit(0).cast("bigint").alias("rows_skipped"),
-                "cells_encrypted",
-                "cells_already_protected",
-            )
-        )
-    return _union(frames)
-
-
 def metric_columns(
     df: DataFrame, columns: Sequence[str], *, mock_exempt: bool = True, own: Cipher | None = None
 ) -> list[Column]:

@@ -7,11 +7,13 @@ module learns the difference from the data instead:
 * features are character-class statistics computed with built-in functions
   (length, share of capitals, lower case, digits, ``+/``, ``=`` and other
   characters, case and letter/digit switches per character, padding);
-* the labelled corpus is derived from the tables themselves: every plaintext
-  (eligible) target cell is a negative, and its AES-ECB and AES-GCM
-  ciphertexts under a training key are positives;
-* rows are split into training and held-out sets by a hash of the source
-  cell, so a plaintext and its ciphertexts never straddle the split;
+* the labelled corpus comes from columns that are known to be readable: never
+  protected ones and backups.  Their texts, and reference codes made of the
+  texts' words and the rows' numbers, are negatives; AES-ECB and AES-GCM
+  ciphertexts of the texts under a training key are positives.  No label
+  depends on a test of a value's shape;
+* cells are split into training and held-out sets by a hash of the text they
+  come from, so a text and its ciphertexts never straddle the split;
 * a logistic regression (Spark ML, trained distributed) is scored on the
   held-out set next to the shape test.
 """
@@ -19,6 +21,7 @@ module learns the difference from the data instead:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -26,9 +29,10 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellguard.functions.cells import has_value, is_eligible, is_shaped
+from cellguard.functions.cells import has_value, is_shaped
 from cellguard.functions.ciphers import aes_ecb, aes_gcm
 from cellguard.operators.audit import Target, unpack_cells
+from cellguard.session import shared_dir
 
 FEATURES = (
     "f_log_len",
@@ -68,47 +72,49 @@ def feature_columns(c: Column) -> list[Column]:
     ]
 
 
-def labelled_cells(targets: Sequence[Target], test_share: float = 0.2) -> DataFrame:
-    """value, label (1 = ciphertext), split ('train' / 'test'), derived from plaintext target cells."""
+def reference_code(text: Column, number: Column) -> Column:
+    """A readable code of 24 or 32 characters from a text's words and a number, such as ``JohnSmith000000000000123``."""
+    words = F.left(F.regexp_replace(F.initcap(text), "[^A-Za-z0-9]", ""), F.lit(20))
+    size = F.when(F.length(words) <= 14, F.lit(24)).otherwise(F.lit(32))
+    return F.concat(words, F.lpad(number.cast("string"), size - F.length(words), F.lit("0")))
+
+
+def labelled_cells(readable: Sequence[Target], bound: int = 10_000, test_share: float = 0.2) -> DataFrame:
+    """value, label (1 = ciphertext), split ('train' / 'test') and the features of each value.
+
+    ``readable`` names single-key tables and columns that hold plaintext for sure.
+    About ``bound`` rows of each table are taken at most, those whose key has a low
+    hash: eleven features need no more.  The corpus is written once to the checkpoint folder.
+    """
     frames = []
-    for t in targets:
-        cells = unpack_cells(t.df.select(*t.keys, *t.columns), t.keys, t.columns)
-        origin = F.concat_ws("|", F.lit(t.name), *[F.col(k).cast("string") for k in t.keys], F.col("column_name"))
-        frames.append(cells.where(is_eligible(F.col("value"))).select(origin.alias("origin"), "value"))
-    plain = frames[0]
-    for f in frames[1:]:
-        plain = plain.unionByName(f)
-    bucket = F.pmod(F.xxhash64("origin"), F.lit(1000)) < F.lit(int(test_share * 1000))
-    ecb, gcm = aes_ecb(TRAINING_KEY), aes_gcm(TRAINING_KEY)
-    corpus = plain.select(
-        F.when(bucket, F.lit("test")).otherwise(F.lit("train")).alias("split"),
-        F.inline(
-            F.array(
-                F.struct(F.col("value").alias("value"), F.lit(0.0).alias("label")),
-                F.struct(ecb.encrypt(F.col("value")).alias("value"), F.lit(1.0).alias("label")),
-                F.struct(gcm.encrypt(F.col("value")).alias("value"), F.lit(1.0).alias("label")),
-            )
-        ),
+    for t in readable:
+        share = min(1.0, bound / max(1, t.df.count()))
+        rows = t.df.where(F.pmod(F.xxhash64(*t.keys), F.lit(1 << 30)) < int(share * (1 << 30)))
+        cells = unpack_cells(rows.select(*t.keys, *t.columns), t.keys, t.columns)
+        frames.append(cells.where(has_value(F.col("value"))).select("value", F.col(t.keys[0]).cast("long").alias("number")))
+    texts = reduce(DataFrame.unionByName, frames)
+    held_out = F.pmod(F.xxhash64("value"), F.lit(1000)) < F.lit(int(test_share * 1000))
+    value = F.col("value")
+    labelled = [
+        (value, 0.0),
+        (reference_code(value, F.coalesce("number", F.lit(0))), 0.0),
+        (aes_ecb(TRAINING_KEY).encrypt(value), 1.0),
+        (aes_gcm(TRAINING_KEY).encrypt(value), 1.0),
+    ]
+    corpus = texts.select(
+        F.when(held_out, F.lit("test")).otherwise(F.lit("train")).alias("split"),
+        F.inline(F.array(*[F.struct(v.alias("value"), F.lit(label).alias("label")) for v, label in labelled])),
     )
-    return corpus
+    shared_dir(corpus.sparkSession)
+    return with_features(corpus).checkpoint()
 
 
 def with_features(df: DataFrame, value: str = "value") -> DataFrame:
     return df.select("*", *feature_columns(F.col(value)))
 
 
-def train_detector(corpus: DataFrame, fraction: float = 1.0, seed: int = 7) -> PipelineModel:
-    """Fit scaler + logistic regression on the training split.
-
-    The regression's tolerance ends the fit.  Eleven features need far fewer examples
-    than a large table holds, so
-    ``fraction`` < 1 trains on a seeded sample of the training split; the
-    held-out evaluation still covers the whole test split.
-    """
-    train = corpus.where(F.col("split") == "train")
-    if fraction < 1.0:
-        train = train.sample(fraction=fraction, seed=seed)
-    train = with_features(train)
+def train_detector(corpus: DataFrame) -> PipelineModel:
+    """Fit scaler and logistic regression on the training split; the regression's tolerance ends the fit."""
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
@@ -116,7 +122,7 @@ def train_detector(corpus: DataFrame, fraction: float = 1.0, seed: int = 7) -> P
             LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4),
         ]
     )
-    return pipeline.fit(train)
+    return pipeline.fit(corpus.where(F.col("split") == "train"))
 
 
 def decision(model: PipelineModel, value: Column) -> Column:
@@ -143,16 +149,16 @@ def score(model: PipelineModel, df: DataFrame, value: str = "value") -> DataFram
 
 
 def evaluate(model: PipelineModel, corpus: DataFrame) -> DataFrame:
-    """Per split: cells, accuracy, precision and recall of the model, and the shape test's accuracy."""
-    scored = score(model, corpus)
-    truth = F.col("label") == 1.0
-    pred = F.col("is_ciphertext")
-    shape = is_shaped(F.col("value"))
-    return scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("cells"),
-        (F.count_if(pred == truth) / F.count(F.lit(1))).alias("accuracy"),
-        (F.count_if(pred & truth) / F.count_if(pred)).alias("precision"),
-        (F.count_if(pred & truth) / F.count_if(truth)).alias("recall"),
-        (F.count_if(shape == truth) / F.count(F.lit(1))).alias("shape_test_accuracy"),
-    )
+    """Per split: cells, accuracy, and errors in both directions, of the model and of the shape test.
 
+    False alarms are plaintext taken for ciphertext; missed cells are ciphertext taken for plaintext.
+    """
+    truth = F.col("label") == 1.0
+    columns = [F.count(F.lit(1)).alias("cells"), F.count_if(truth).alias("ciphertext_cells")]
+    for prefix, verdict in (("", F.col("is_ciphertext")), ("shape_test_", is_shaped(F.col("value")))):
+        columns += [
+            (F.count_if(verdict == truth) / F.count(F.lit(1))).alias(f"{prefix}accuracy"),
+            F.count_if(verdict & ~truth).alias(f"{prefix}false_alarms"),
+            F.count_if(~verdict & truth).alias(f"{prefix}missed"),
+        ]
+    return score(model, corpus).groupBy("split").agg(*columns)

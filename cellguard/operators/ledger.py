@@ -14,13 +14,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellguard.operators.control import COMPLETE
+
 STEP_PREFIX = "encryptionStep_"
 
 
 def step_table(col: str = "step_name"):
     """The table a step worked on, or NULL when the name lacks the prefix."""
     name = F.col(col)
-    return F.when(name.startswith(STEP_PREFIX), F.substring(name, len(STEP_PREFIX) + 1, 1 << 20))
+    return F.when(name.startswith(STEP_PREFIX), F.expr(f"substring({col}, {len(STEP_PREFIX) + 1})"))
 
 
 def latest_runs(runs: DataFrame, n: int = 10) -> DataFrame:
@@ -158,3 +160,48 @@ def table_status_report(config: DataFrame, steps: DataFrame) -> DataFrame:
         F.col("s.end_time").alias("last_end_time"),
         F.coalesce(F.col("total_written"), F.lit(0)).cast("bigint").alias("total_written"),
     )
+
+
+def settled_steps(runs: DataFrame, steps: DataFrame, config: DataFrame) -> DataFrame:
+    """What the last run's table steps mean for the control table: one row per step with its outcome.
+
+    ``not_completed``: the step didn't finish; ``no_control_row``: no control row names its
+    table; ``already_complete``; ``marked_complete``: the row is to be set to COMPLETE.
+    """
+    last = runs.agg(F.max("run_id").alias("run_id"))
+    done = steps.join(last, "run_id", "left_semi").select(
+        "step_execution_id", step_table().alias("table_name"), F.col("status").alias("step_status")
+    )
+    complete = F.coalesce(F.col("status") == COMPLETE, F.lit(False))
+    named = config.groupBy(F.col("target_table_name").alias("table_name")).agg(F.bool_and(complete).alias("_complete"))
+    outcome = (
+        F.when(~F.col("step_status").eqNullSafe("COMPLETED"), "not_completed")
+        .when(F.col("_complete").isNull(), "no_control_row")
+        .when(F.col("_complete"), "already_complete")
+        .otherwise("marked_complete")
+    )
+    found = done.where("table_name is not null").join(named, "table_name", "left")
+    return found.select("step_execution_id", "table_name", "step_status", outcome.alias("outcome"))
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def changes_during_steps(steps: DataFrame, feed: DataFrame, table: str, zone: str) -> DataFrame:
+    """Each distinct feed row whose change fell into a step over ``table``: step_execution_id and the row.
+
+    Ledger times are instants; the feed's ``updated_at`` is local time in ``zone``.
+    Steps and changes meet by day and are then compared exactly, so no change is
+    compared with every step.
+    """
+    spans = steps.where(F.col("step_name") == STEP_PREFIX + table).select(
+        "step_execution_id", F.unix_micros("start_time").alias("_from"), F.unix_micros("end_time").alias("_to")
+    )
+    days = F.sequence(F.expr(f"_from div {DAY_MICROS}"), F.expr(f"_to div {DAY_MICROS}"))
+    spans = spans.where("_from <= _to").withColumn("_day", F.explode(days))
+    local = F.col("updated_at")
+    parts = [f(local) for f in (F.year, F.month, F.day, F.hour, F.minute)]
+    at = F.unix_micros(F.make_timestamp(*parts, F.extract(F.lit("SECOND"), local), F.lit(zone)))
+    timed = feed.withColumn("_at", at).withColumn("_day", F.expr(f"_at div {DAY_MICROS}"))
+    met = timed.join(spans, "_day").where("_at between _from and _to")
+    return met.select("step_execution_id", *feed.columns).distinct()

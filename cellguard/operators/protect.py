@@ -221,6 +221,17 @@ def rekey_columns(df: DataFrame, columns: Sequence[str], old: Cipher, new: Ciphe
     return df.withColumns(updates)
 
 
+def purge_backups(
+    df: DataFrame, columns: Sequence[str], cipher: Cipher | None = None, *, suffix: str = BACKUP_SUFFIX
+) -> DataFrame:
+    """Clear each backup that its protected cell gives back exactly; all other backups and all targets stay."""
+    cipher = cipher or MockCipher()
+    backups = {c: backup_name(df, c, suffix) for c in columns}
+    _require(df, [*columns, *backups.values()])
+    safe = {b: F.coalesce(cipher.decrypt(F.col(c)) == F.col(b), F.lit(False)) for c, b in backups.items()}
+    return df.withColumns({b: F.when(~gives_back, F.col(b)) for b, gives_back in safe.items()})
+
+
 def stale_backups(df: DataFrame, keys: Sequence[str], columns: Sequence[str], *, suffix: str = BACKUP_SUFFIX) -> DataFrame:
     """Backed-up cells whose current value is plaintext again: the backup no longer guards anything.
 

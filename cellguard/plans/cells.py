@@ -27,6 +27,7 @@ from cellguard.plans.common import (
     target,
 )
 from cellguard.plans.jobs import quarantine_table, store_for
+from cellguard.plans.migration import write_protected
 from cellguard.sources.tables import scan_keyed as keyed_scan
 
 PII = (
@@ -268,8 +269,15 @@ BACKUP_CONSISTENCY_SQL = _union_sql(
 
 
 def migration_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The counters a run over the three personal-data tables reports."""
-    return audit.migration_metrics(pii_targets(spark, sf_dir))
+    """Protect the three personal-data tables and report the counters observed while writing them."""
+    store = store_for(spark, sf_dir, "metrics")
+    rows = []
+    for name, _, columns in PII:
+        n = write_protected(store, name, columns)
+        filtered = n["rows_read"] - n["rows_written"]
+        rows.append((name, n["rows_read"], n["rows_written"], filtered, 0, n["cells_encrypted"], n["cells_already_protected"]))
+    counters = ("rows_read", "rows_written", "rows_filtered", "rows_skipped", "cells_encrypted", "cells_already_protected")
+    return spark.createDataFrame(rows, "table_name string, " + ", ".join(f"{c} bigint" for c in counters))
 
 
 def _any(cols, f) -> str:
@@ -465,9 +473,18 @@ WHERE order_id IS NULL OR product_id IS NULL OR n > 1
 
 # --- learned detector -----------------------------------------------------
 
+def readable_texts(spark: SparkSession, sf_dir: str) -> list[audit.Target]:
+    """Columns that hold plaintext for sure: never protected ones and backups."""
+    return [
+        audit.Target.of("crm_customer", load(spark, sf_dir, "crm_customer"), "customer_id", ("customer_name", "address")),
+        audit.Target.of("crm_order", load(spark, sf_dir, "crm_order"), "order_id", ("delivery_address", "status")),
+        audit.Target.of("tb_user", load(spark, sf_dir, "tb_user"), "user_id", ("name_bak", "mobile_no_bak")),
+    ]
+
+
 def learned_ciphertext_detector(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train a ciphertext detector on the target cells; held-out accuracy beside the shape test's."""
-    corpus = detector.labelled_cells(pii_targets(spark, sf_dir))
+    """Train a ciphertext detector; its held-out errors in both directions beside the shape test's."""
+    corpus = detector.labelled_cells(readable_texts(spark, sf_dir))
     model = detector.train_detector(corpus)
     return detector.evaluate(model, corpus)
 
@@ -475,7 +492,7 @@ def learned_ciphertext_detector(spark: SparkSession, sf_dir: str) -> DataFrame:
 def detector_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per non-blank target cell: the learned detector's verdict beside the shape test's."""
     targets = pii_targets(spark, sf_dir)
-    model = detector.train_detector(detector.labelled_cells(targets))
+    model = detector.train_detector(detector.labelled_cells(readable_texts(spark, sf_dir)))
     frames = []
     for t in targets:
         cells = audit.unpack_cells(t.df.select(*t.keys, *t.columns), t.keys, t.columns)

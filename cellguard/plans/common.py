@@ -8,6 +8,8 @@ always an argument.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellguard.functions.ciphers import AesCipher, aes_ecb, aes_gcm
@@ -53,17 +55,20 @@ DATA_TABLES = (
     "step_runs",
 )
 
-# The public AES test key of the known-answer tests ('0123456789abcdef' in
-# ASCII).  Real runs set their own key in the session conf KEY_CONF.
+# The public AES test key of the known-answer tests; never a default.
 TEST_KEY = b"0123456789abcdef"
 # The second test key, used as the new key of a key rotation.
 TEST_NEW_KEY = b"fedcba9876543210"
+# Where the ready-made queries find their AES key: the session's setting, else the environment.
 KEY_CONF = "spark.cellguard.aes.key"
+KEY_VARIABLE = "CELLGUARD_KEY"
 
 
 def session_key(spark: SparkSession) -> bytes:
-    key = spark.conf.get(KEY_CONF, None)
-    return key.encode("utf-8") if key else TEST_KEY
+    key = spark.conf.get(KEY_CONF, None) or os.environ.get(KEY_VARIABLE)
+    if not key:
+        raise LookupError(f"no AES key: set {KEY_CONF} or {KEY_VARIABLE}")
+    return key.encode("utf-8")
 
 
 def ecb(spark: SparkSession) -> AesCipher:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from cellguard.functions import sql_text as q
 from cellguard.functions.ciphers import Cipher, MockCipher
-from cellguard.operators import control, keys as keyops, protect
+from cellguard.operators import control, keys as keyops, ledger, protect
 from cellguard.operators.ranges import protect_in_key_ranges
 from cellguard.plans.common import ITEM_TARGETS, ORDER_TARGETS, USER_TARGETS, load
-from cellguard.plans.migration import MigrationOptions, record_key_check, run_migration, run_one_table
+from cellguard.plans.migration import MigrationOptions, mark_complete, record_key_check, run_migration, run_one_table
 from cellguard.plans.store import TableStore
 from cellguard.session import new_workspace, shared_dir
 
@@ -223,3 +223,64 @@ SELECT 'order_item' AS table_name, count(*) FILTER (WHERE kept) AS rows_read,
   count(*) FILTER (WHERE NOT kept) AS rows_set_aside
 FROM t
 """
+
+
+def purge_backups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """tb_user with every backup cleared that its protected cell gives back, written as a new version."""
+    store = store_for(spark, sf_dir, "purge")
+    store.write("tb_user", protect.purge_backups(store.require("tb_user"), USER_TARGETS))
+    return store.require("tb_user")
+
+
+PURGE_BACKUPS_SQL = """
+SELECT user_id, name, mobile_no,
+  CASE WHEN name = '[ENCRYPTED]' || name_bak THEN NULL ELSE name_bak END AS name_bak,
+  CASE WHEN mobile_no = '[ENCRYPTED]' || mobile_no_bak THEN NULL ELSE mobile_no_bak END AS mobile_no_bak
+FROM tb_user
+"""
+
+
+def settle_run_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Set the last run's finished tables to COMPLETE from the ledger; one row per step with its outcome."""
+    store = store_for(spark, sf_dir, "settle")
+    steps = ledger.settled_steps(store.ledger("job_runs"), store.ledger("step_runs"), store.require("migration_config"))
+    mark_complete(store, steps.select("table_name", (F.col("outcome") != "not_completed").alias("succeeded")))
+    return steps
+
+
+SETTLE_RUN_STATUS_SQL = """
+WITH c AS (SELECT target_table_name AS t, bool_and(coalesce(status = 'COMPLETE', false)) AS done FROM migration_config GROUP BY 1)
+SELECT step_execution_id, substr(step_name, 16) AS table_name, status AS step_status,
+  CASE WHEN status IS DISTINCT FROM 'COMPLETED' THEN 'not_completed' WHEN done IS NULL THEN 'no_control_row'
+    WHEN done THEN 'already_complete' ELSE 'marked_complete' END AS outcome
+FROM step_runs LEFT JOIN c ON t = substr(step_name, 16)
+WHERE run_id = (SELECT max(run_id) FROM job_runs) AND starts_with(step_name, 'encryptionStep_')
+"""
+
+# The zone of the order tables' local times.
+ORDER_ZONE = "+09:00"
+
+
+def edits_during_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per migration step over crm_order: the order changes made while it ran, and of how many orders.
+
+    The step and order of each change are written as ``orders_to_recheck``.
+    """
+    store = store_for(spark, sf_dir, "edits")
+    steps = load(spark, sf_dir, "step_runs")
+    changes = ledger.changes_during_steps(steps, load(spark, sf_dir, "order_feed"), "crm_order", ORDER_ZONE)
+    store.write("orders_to_recheck", changes.select("step_execution_id", "order_id"))
+    counts = store.require("orders_to_recheck").groupBy("step_execution_id").agg(
+        F.count("*").alias("changes"), F.count_distinct("order_id").alias("orders")
+    )
+    ended = steps.where((F.col("step_name") == f"{ledger.STEP_PREFIX}crm_order") & F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
+    return ended.select("step_execution_id", "run_id").join(counts, "step_execution_id", "left").fillna(0, ["changes", "orders"])
+
+
+EDITS_DURING_MIGRATION_SQL = """
+WITH f AS (SELECT DISTINCT *, epoch_us(updated_at) - 9 * 3600000000 AS at FROM order_feed)
+SELECT step_execution_id, run_id, count(f.order_id) AS changes, count(DISTINCT f.order_id) AS orders
+FROM step_runs s LEFT JOIN f ON f.at BETWEEN epoch_us(s.start_time) AND epoch_us(s.end_time)
+WHERE step_name = 'encryptionStep_crm_order' AND start_time IS NOT NULL AND end_time IS NOT NULL
+GROUP BY ALL
+"""

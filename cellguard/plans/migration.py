@@ -21,6 +21,7 @@ the driver; each table is processed by ordinary distributed Spark jobs.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -31,12 +32,14 @@ from pyspark.sql import functions as F
 
 from cellguard.functions.ciphers import Cipher, MockCipher
 from cellguard.operators.audit import metric_columns
-from cellguard.operators.control import set_status, work_list
+from cellguard.operators.control import set_status, unmatched_outcomes, work_list
 from cellguard.functions.cells import has_value
 from cellguard.operators.keys import any_null, check_keys
 from cellguard.operators.protect import backup_columns, eligible_mask, encrypt_columns
 from cellguard.operators.ledger import STEP_PREFIX
-from cellguard.plans.store import JOB_RUNS_SCHEMA, KEY_CHECKS_SCHEMA, STEP_RUNS_SCHEMA, TableStore
+from cellguard.plans.store import JOB_RUNS_SCHEMA, KEY_CHECKS_SCHEMA, STEP_RUNS_SCHEMA, TableStore, TooWide
+
+log = logging.getLogger(__name__)
 
 STEP_RESULT_SCHEMA = (
     "table_name string, run_order int, rows_read bigint, rows_written bigint, rows_filtered bigint, "
@@ -180,6 +183,33 @@ def record_key_check(store: TableStore, table: str, cipher, run_id: int) -> None
     )
 
 
+def mark_complete(store: TableStore, outcomes: DataFrame) -> list[str]:
+    """Write the control table with every table that succeeded set to COMPLETE.
+
+    ``outcomes`` has ``table_name`` and ``succeeded``, one row per table of a run.
+    Returns the tables that succeeded but that no control row names; they are
+    logged as a warning and add no row.
+    """
+    config = store.require("migration_config")
+    lost = unmatched_outcomes(config, outcomes.where("succeeded")).select("table_name").distinct()
+    unmatched = sorted(r["table_name"] for r in lost.collect())
+    store.write("migration_config", set_status(config, outcomes))
+    if unmatched:
+        log.warning("No control row names these finished tables: %s", ", ".join(unmatched))
+    return unmatched
+
+
+def write_protected(store: TableStore, name: str, columns: Sequence[str], opts: MigrationOptions | None = None) -> dict:
+    """Protect a table's columns, publish it and return the run counters observed on that same pass."""
+    opts = opts or MigrationOptions()
+    df = store.require(name)
+    observation = Observation(f"protect_{name}")
+    observed = df.observe(observation, *metric_columns(df, columns, own=opts.cipher if opts.recognise_own else None))
+    protect = backup_columns if opts.backup else encrypt_columns
+    store.write(name, protect(observed, columns, opts.cipher, recognise_own=opts.recognise_own), opts.widths)
+    return observation.get
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -234,26 +264,22 @@ def _migrate_table(
             step.problem = "duplicate_key"
             return
 
-    limits = {c: w for (t, c), w in (opts.widths or {}).items() if t == name and c in targets}
-    if limits:
+    limits = store.limits(name, df.select(*targets), opts.widths)
+    if limits and opts.dry_run:
         after = encrypt_columns(df.select(*limits), list(limits), opts.cipher, recognise_own=opts.recognise_own)
         over = after.agg(*[F.count_if(F.length(c) > F.lit(w)).alias(c) for c, w in limits.items()]).first()
         if any(over[c] for c in limits):
             step.problem = "width_overflow"
             return
 
-    metrics = metric_columns(df, targets, own=own)
     if opts.dry_run:
-        counted = summary if summary is not None else df.agg(*metrics).first().asDict()
+        counted = summary if summary is not None else df.agg(*metric_columns(df, targets, own=own)).first().asDict()
     else:
-        observation = Observation(f"migrate_{name}")
-        observed = df.observe(observation, *metrics)
-        if opts.backup:
-            protected = backup_columns(observed, targets, opts.cipher, recognise_own=opts.recognise_own)
-        else:
-            protected = encrypt_columns(observed, targets, opts.cipher, recognise_own=opts.recognise_own)
-        store.write(name, protected)
-        counted = observation.get
+        try:
+            counted = write_protected(store, name, targets, opts)
+        except TooWide:
+            step.problem = "width_overflow"
+            return
         if opts.check_cipher_key:
             record_key_check(store, name, opts.cipher, run_id)
     step.rows_read = int(counted["rows_read"])
@@ -293,9 +319,7 @@ def run_migration(store: TableStore, opts: MigrationOptions | None = None) -> Da
         step.end = _now()
         if step.status == "COMPLETE" and not opts.dry_run:
             outcome = spark.createDataFrame([(step.table_name, True)], "table_name string, succeeded boolean")
-            current = store.require("migration_config")
-            store.write("migration_config", set_status(current, outcome))
-            step.status_updated = True
+            step.status_updated = not mark_complete(store, outcome)
         results.append(step)
         if step.status != "COMPLETE":
             break

@@ -9,7 +9,8 @@ under ``warehouse`` and is read together with the source's history.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,25 @@ KEY_CHECKS_SCHEMA = "table_name string, cipher string, token string, run_id bigi
 LEDGER_SCHEMAS = {"job_runs": JOB_RUNS_SCHEMA, "step_runs": STEP_RUNS_SCHEMA, "key_checks": KEY_CHECKS_SCHEMA}
 
 
+# Marks the error of a write that met a cell over its declared width.
+TOO_WIDE = "cell over declared width"
+
+
+class TooWide(ValueError):
+    """A cell doesn't fit the declared width of its column, so nothing was published."""
+
+
 @dataclass
 class TableStore:
+    """Reads tables from ``source`` or their newest version under ``warehouse``; writes new versions.
+
+    ``widths`` declares {(table, column): characters}; no write publishes a cell beyond them.
+    """
+
     spark: SparkSession
     source: str
     warehouse: str
+    widths: Mapping[tuple[str, str], int] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame | None:
         df = read_current(self.spark, self.warehouse, name)
@@ -48,8 +63,27 @@ class TableStore:
             raise LookupError(f"table {name!r} does not exist")
         return df
 
-    def write(self, name: str, df: DataFrame) -> str:
-        return publish(df, self.warehouse, name)
+    def limits(self, name: str, df: DataFrame, widths: Mapping[tuple[str, str], int] | None = None) -> dict[str, int]:
+        """The declared widths of the table's columns, with those of ``widths`` on top."""
+        return {c: n for (t, c), n in {**self.widths, **(widths or {})}.items() if t == name and c in df.columns}
+
+    def write(self, name: str, df: DataFrame, widths: Mapping[tuple[str, str], int] | None = None) -> str:
+        """Publish the table's next version.
+
+        Widths are checked on the same pass: a cell that doesn't fit fails the write
+        with ``TooWide``, and the table stays as it was.
+        """
+        limits = self.limits(name, df, widths)
+        fitting = {
+            c: F.when(F.length(c) > n, F.raise_error(F.lit(f"{TOO_WIDE}: {name}.{c}")).cast("string")).otherwise(F.col(c))
+            for c, n in limits.items()
+        }
+        try:
+            return publish(df.withColumns(fitting) if fitting else df, self.warehouse, name)
+        except Exception as error:
+            if limits and TOO_WIDE in str(error):
+                raise TooWide(f"{name} has cells over their declared width") from error
+            raise
 
     def _ledger_path(self, name: str) -> str:
         return f"{self.warehouse.rstrip('/')}/_ledger/{name}"

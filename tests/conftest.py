@@ -3,6 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+# The public AES test key, for queries that encrypt.
+os.environ["CELLGUARD_KEY"] = "0123456789abcdef"
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:

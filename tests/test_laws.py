@@ -12,10 +12,21 @@ from cellguard.operators import audit, control, feed, keys, protect, updates
 from cellguard.operators.audit import Target
 from cellguard.operators.feed import merge_feed
 from cellguard.operators.ranges import protect_in_key_ranges, read_ranges_output, stage_by_key
-from cellguard.plans.common import COLUMN_WIDTHS, CUSTOMER_TARGETS, ORDER_TARGETS, TEST_KEY, TEST_NEW_KEY, USER_TARGETS, load
-from cellguard.plans.jobs import rekey_table, store_for
-from cellguard.plans.migration import MigrationFailed, MigrationOptions, NoActiveTables, run_migration, run_one_table
-from cellguard.plans.store import TableStore
+from cellguard.plans.common import (
+    COLUMN_WIDTHS,
+    CUSTOMER_TARGETS,
+    KEY_CONF,
+    KEY_VARIABLE,
+    ORDER_TARGETS,
+    TEST_KEY,
+    TEST_NEW_KEY,
+    USER_TARGETS,
+    load,
+    session_key,
+)
+from cellguard.plans.jobs import protect_with_backup, rekey_table, store_for
+from cellguard.plans.migration import MigrationFailed, MigrationOptions, NoActiveTables, mark_complete, run_migration, run_one_table
+from cellguard.plans.store import TableStore, TooWide
 from cellguard.sources.versions import current_version_path, publish, read_current
 from compare import spark_rows
 
@@ -289,3 +300,39 @@ def test_manual_run_of_inactive_table_changes_nothing(spark, sf_dir, tmp_path):
     out = run_one_table(store, "order_feed")
     assert same(out, load(spark, sf_dir, "order_feed"))
     assert not os.path.exists(tmp_path / "inactive")
+
+
+def test_every_write_keeps_declared_widths(spark, sf_dir, tmp_path):
+    store = TableStore(spark, sf_dir, str(tmp_path / "narrow"), widths=COLUMN_WIDTHS)
+    with pytest.raises(TooWide):
+        protect_with_backup(store, "tb_user", USER_TARGETS)
+    assert same(store.require("tb_user"), load(spark, sf_dir, "tb_user"))
+    roomy = TableStore(spark, sf_dir, str(tmp_path / "roomy"), widths={("tb_user", "mobile_no"): 500})
+    assert same(protect_with_backup(roomy, "tb_user", USER_TARGETS), protect.backup_columns(load(spark, sf_dir, "tb_user"), USER_TARGETS))
+
+
+def test_finished_tables_without_control_row_are_reported(spark, sf_dir, tmp_path, caplog):
+    store = _store(spark, sf_dir, tmp_path, "outcomes")
+    before = {r["target_table_name"]: r["status"] for r in store.require("migration_config").collect()}
+    # Made-up outcomes of a run.
+    outcomes = spark.createDataFrame([("crm_order", True), ("tb_user", False), ("nowhere", True)], "table_name string, succeeded boolean")
+    assert mark_complete(store, outcomes) == ["nowhere"]
+    assert "nowhere" in caplog.text
+    after = {r["target_table_name"]: r["status"] for r in store.require("migration_config").collect()}
+    assert after == before | {"crm_order": "COMPLETE"}
+
+
+def test_purging_backups_twice_equals_once(spark, sf_dir):
+    df = load(spark, sf_dir, "tb_user")
+    once = protect.purge_backups(df, USER_TARGETS)
+    assert same(protect.purge_backups(once, USER_TARGETS), once)
+    assert once.where("name_bak is null").count() > df.where("name_bak is null").count()
+
+
+def test_encrypting_queries_need_a_key(spark, monkeypatch):
+    monkeypatch.delenv(KEY_VARIABLE)
+    session = spark.newSession()
+    with pytest.raises(LookupError):
+        session_key(session)
+    session.conf.set(KEY_CONF, "fedcba9876543210")
+    assert session_key(session) == TEST_NEW_KEY

@@ -80,11 +80,23 @@ def test_approximations_within_bounds(spark, sf_dir):
 
 
 def test_detector_beats_shape_test_on_held_out_cells(spark, sf_dir):
-    corpus = detector.labelled_cells(pii_targets(spark, sf_dir))
-    model = detector.train_detector(corpus)
-    test = {r["split"]: r for r in detector.evaluate(model, corpus).collect()}["test"]
+    test = {r["split"]: r for r in cell_queries.learned_ciphertext_detector(spark, sf_dir).collect()}["test"]
     assert test["accuracy"] > 0.99
-    assert test["accuracy"] >= test["shape_test_accuracy"]
+    assert test["false_alarms"] < test["shape_test_false_alarms"]
+    assert test["missed"] < test["shape_test_missed"]
+
+
+def test_detector_knows_readable_codes_from_ciphertext(spark, sf_dir):
+    verdicts = cell_queries.detector_scores(spark, sf_dir)
+    cells = [
+        audit.unpack_cells(t.df, t.keys, t.columns).select(F.lit(t.name).alias("table_name"), F.col(t.keys[0]).alias("row_key"), "column_name", "value")
+        for t in pii_targets(spark, sf_dir)
+    ]
+    judged = cells[0].union(cells[1]).union(cells[2]).join(verdicts, ["table_name", "row_key", "column_name"])
+    codes = judged.where("shaped and value like 'Ref20%'").agg(F.count("*"), F.count_if("is_ciphertext")).first()
+    assert codes[0] > 0 and codes[1] < codes[0] / 10
+    sealed = judged.where("shaped and value not like 'Ref20%'").agg(F.count("*"), F.count_if("is_ciphertext")).first()
+    assert sealed[1] > 0.95 * sealed[0]
 
 
 def test_protection_plan_has_no_shuffle_and_no_python(spark, sf_dir):
