@@ -7,7 +7,7 @@ a narrow plan: scan, project, write, with no shuffle.  Cell rules live in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +83,15 @@ def encrypt_columns(
     )
 
 
+def refuse_wide(df: DataFrame, widths: Mapping[str, int], message: str) -> DataFrame:
+    """``df``, whose evaluation fails with ``message`` and the column at a cell over its width in characters."""
+    checked = {
+        c: F.when(F.length(c) > n, F.raise_error(F.lit(f"{message}{c}")).cast("string")).otherwise(F.col(c)).alias(c, metadata=df.schema[c].metadata)
+        for c, n in widths.items()
+    }
+    return df.withColumns(checked) if checked else df
+
+
 def change_set(
     df: DataFrame,
     keys: Sequence[str],

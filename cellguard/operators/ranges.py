@@ -14,13 +14,14 @@ folder (the unrecorded one is never read).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellguard.functions.ciphers import Cipher, MockCipher
-from cellguard.operators.protect import eligible_mask, encrypt_columns
+from cellguard.operators.key_checks import require_key, with_key_check
+from cellguard.operators.protect import eligible_mask, encrypt_columns, refuse_wide
 from cellguard.sources.tables import matching_paths, try_read_parquet
 
 PROGRESS_SCHEMA = (
@@ -96,6 +97,7 @@ def protect_in_key_ranges(
     cipher: Cipher | None = None,
     ranges_per_commit: int | None = None,
     stop_after_commits: int | None = None,
+    widths: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Protect ``df`` in key ranges under ``root``, resuming after the last committed range.
 
@@ -106,14 +108,18 @@ def protect_in_key_ranges(
     the progress table: one row per committed range with range_no, low_key,
     high_key, rows_read, rows_written and cells_encrypted.
     ``stop_after_commits`` ends the call early, as an interruption would.
+    A cell over its column's width in ``widths`` fails the commit it is in.
     """
     spark = df.sparkSession
     cipher = cipher or MockCipher()
+    require_key(df, columns, cipher)
     # Only a copy whose write has committed counts; a stopped one is left aside.
     whole = matching_paths(spark, f"{root}/_staged/*/_SUCCESS")
     staged_path = whole[0].removesuffix("/_SUCCESS") if whole else f"{root}/_staged/{uuid.uuid4().hex}"
     if not whole:
-        stage_by_key(df, key, staged_path)
+        # Cells are judged once, here; the ranges' counters then read only keys and these numbers.
+        masks = eligible_mask(df, columns, cipher=cipher, recognise_own=True).values()
+        stage_by_key(df.withColumn("_cells", sum((m.cast("int") for m in masks), F.lit(0))), key, staged_path)
     staged = spark.read.parquet(staged_path)
     offsets = partition_offsets(staged)
     total_rows = sum(n for _, n in offsets.values())
@@ -124,12 +130,6 @@ def protect_in_key_ranges(
         ranges_per_commit = max(1, int(total_ranges * share))
     last_range = read_progress(spark, root).agg(F.max("range_no")).first()[0] or 0
 
-    any_elig = F.lit(False)
-    n_elig = F.lit(0)
-    for e in eligible_mask(df, columns, cipher=cipher, recognise_own=True).values():
-        any_elig = any_elig | e
-        n_elig = n_elig + e.cast("int")
-
     commits = 0
     first = last_range + 1
     while first <= total_ranges:
@@ -149,13 +149,14 @@ def protect_in_key_ranges(
         )
         path = f"{root}/ranges/{first:09d}-{last:09d}-{uuid.uuid4().hex[:8]}"
         protected = encrypt_columns(rows, columns, cipher, recognise_own=True).select(*df.columns)
+        protected = refuse_wide(with_key_check(protected, columns, cipher), widths or {}, "cell over declared width: ")
         protected.write.mode("errorifexists").parquet(path)
         stats = rows.groupBy("range_no").agg(
             F.min(key).cast("bigint").alias("low_key"),
             F.max(key).cast("bigint").alias("high_key"),
             F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(any_elig).alias("rows_written"),
-            F.coalesce(F.sum(n_elig), F.lit(0)).cast("bigint").alias("cells_encrypted"),
+            F.count_if(F.col("_cells") > 0).alias("rows_written"),
+            F.sum("_cells").alias("cells_encrypted"),
         )
         stats.select(
             F.col("range_no").cast("int"), "low_key", "high_key", "rows_read", "rows_written", "cells_encrypted",

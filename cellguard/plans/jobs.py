@@ -6,17 +6,16 @@ Each run writes into a fresh folder under the shared checkpoint folder (see
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellguard.functions import sql_text as q
 from cellguard.functions.ciphers import Cipher, MockCipher
 from cellguard.operators import control, keys as keyops, ledger, protect
+from cellguard.operators.key_checks import require_key, with_key_check
 from cellguard.operators.ranges import protect_in_key_ranges
 from cellguard.plans.common import ITEM_TARGETS, ORDER_TARGETS, USER_TARGETS, load
-from cellguard.plans.migration import MigrationOptions, mark_complete, record_key_check, run_migration, run_one_table
+from cellguard.plans.migration import MigrationOptions, mark_complete, run_migration, run_one_table
 from cellguard.plans.store import TableStore
 from cellguard.session import new_workspace, shared_dir
 
@@ -57,8 +56,9 @@ FROM crm_customer
 
 def protect_with_backup(store: TableStore, table: str, columns, cipher: Cipher | None = None) -> DataFrame:
     """Add missing _bak columns, keep each protected cell's original there, write both in one pass."""
-    df = store.require(table)
-    store.write(table, protect.backup_columns(df, columns, cipher or MockCipher(), recognise_own=True))
+    cipher = cipher or MockCipher()
+    df = require_key(store.require(table), columns, cipher)
+    store.write(table, with_key_check(protect.backup_columns(df, columns, cipher, recognise_own=True), columns, cipher))
     return store.require(table)
 
 
@@ -80,7 +80,11 @@ MIGRATE_WITH_BACKUP_SQL = (
 def restore_table(store: TableStore, table: str, columns) -> DataFrame:
     """Write the table with every backed-up original put back; backups are kept."""
     df = store.require(table)
-    store.write(table, protect.restore_from_backup(df, columns))
+    restored = protect.restore_from_backup(df, columns)
+    for c in columns:
+        # Cells without a backup may still be protected, so the key check stays.
+        restored = restored.withMetadata(c, df.schema[c].metadata)
+    store.write(table, restored)
     return store.require(table)
 
 
@@ -133,6 +137,7 @@ def migrate_with_quarantine(
     row = pk.where(F.col("table_name") == F.lit(table)).first()
     if row is None or not row["key_columns"]:
         raise LookupError(f"{table} has no primary key")
+    require_key(store.require(table), columns, cipher)
     labelled = label_keys(store, table, list(row["key_columns"]))
 
     bad = Observation(f"quarantine_{table}")
@@ -146,7 +151,7 @@ def migrate_with_quarantine(
     kept = labelled.where(F.col("reason").isNull()).drop("reason").observe(
         good, F.count(F.lit(1)).alias("read"), F.count_if(any_elig).alias("written")
     )
-    store.write(table, protect.encrypt_columns(kept, columns, cipher, recognise_own=True))
+    store.write(table, with_key_check(protect.encrypt_columns(kept, columns, cipher, recognise_own=True), columns, cipher))
     report = {
         "rows_read": good.get["read"],
         "rows_written": good.get["written"],
@@ -194,12 +199,11 @@ def rekey_table(store: TableStore, table: str, columns, old: Cipher, new: Cipher
     """Re-encrypt a table's protected cells from ``old`` to ``new`` and publish it.
 
     The plaintext exists only inside the projection; no plaintext column is
-    ever written.
+    ever written.  From then on runs under the new key are accepted and those
+    under the old one refused.
     """
-    df = store.require(table)
-    store.write(table, protect.rekey_columns(df, columns, old, new))
-    # From now on runs under the new key are accepted and those under the old one refused.
-    record_key_check(store, table, new, int(time.time() * 1000))
+    df = require_key(store.require(table), columns, old)
+    store.write(table, with_key_check(protect.rekey_columns(df, columns, old, new), columns, new))
     return store.require(table)
 
 

@@ -34,10 +34,11 @@ from cellguard.functions.ciphers import Cipher, MockCipher
 from cellguard.operators.audit import metric_columns
 from cellguard.operators.control import set_status, unmatched_outcomes, work_list
 from cellguard.functions.cells import has_value
+from cellguard.operators.key_checks import key_fits, with_key_check
 from cellguard.operators.keys import any_null, check_keys
 from cellguard.operators.protect import backup_columns, eligible_mask, encrypt_columns
 from cellguard.operators.ledger import STEP_PREFIX
-from cellguard.plans.store import JOB_RUNS_SCHEMA, KEY_CHECKS_SCHEMA, STEP_RUNS_SCHEMA, TableStore, TooWide
+from cellguard.plans.store import JOB_RUNS_SCHEMA, STEP_RUNS_SCHEMA, TableStore, TooWide
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +49,6 @@ STEP_RESULT_SCHEMA = (
 )
 
 
-# The fixed text whose encryption is kept in the ledger as a key check.
-KEY_CHECK_TEXT = "cellguard key check"
-
-
 class NoActiveTables(RuntimeError):
     """The control table lists no active table, so there is nothing to run."""
 
@@ -109,7 +106,7 @@ class MigrationOptions:
     # Also leave alone cells the cipher can open (trial decryption), so reruns
     # with AES never wrap ciphertext that the shape test misses.
     recognise_own: bool = True
-    # Refuse a table whose recorded key check this cipher cannot open: under a
+    # Refuse a table whose stored key check this cipher cannot open: under a
     # wrong key all ciphertext looks like plaintext and would be encrypted again.
     check_cipher_key: bool = True
     # Check that keys have no NULL part and no repeat.  Parquet enforces no
@@ -160,29 +157,6 @@ def key_and_metric_summary(df: DataFrame, keys: Sequence[str], columns: Sequence
     return row.asDict()
 
 
-def key_check_passes(store: TableStore, table: str, cipher) -> bool:
-    """True when the table has no recorded key check, or ``cipher`` opens the latest one."""
-    spark = store.spark
-    latest = (
-        store.ledger("key_checks")
-        .where(F.col("table_name") == F.lit(table))
-        .orderBy(F.col("run_id").desc())
-        .select("token")
-        .first()
-    )
-    if latest is None:
-        return True
-    opened = spark.range(1).select(cipher.decrypt(F.lit(latest["token"])).alias("p")).first()["p"]
-    return opened == KEY_CHECK_TEXT
-
-
-def record_key_check(store: TableStore, table: str, cipher, run_id: int) -> None:
-    token = store.spark.range(1).select(cipher.encrypt(F.lit(KEY_CHECK_TEXT)).alias("t")).first()["t"]
-    store.append_ledger(
-        "key_checks", store.spark.createDataFrame([(table, cipher.name, token, run_id)], KEY_CHECKS_SCHEMA)
-    )
-
-
 def mark_complete(store: TableStore, outcomes: DataFrame) -> list[str]:
     """Write the control table with every table that succeeded set to COMPLETE.
 
@@ -206,7 +180,8 @@ def write_protected(store: TableStore, name: str, columns: Sequence[str], opts:
     observation = Observation(f"protect_{name}")
     observed = df.observe(observation, *metric_columns(df, columns, own=opts.cipher if opts.recognise_own else None))
     protect = backup_columns if opts.backup else encrypt_columns
-    store.write(name, protect(observed, columns, opts.cipher, recognise_own=opts.recognise_own), opts.widths)
+    protected = protect(observed, columns, opts.cipher, recognise_own=opts.recognise_own)
+    store.write(name, with_key_check(protected, columns, opts.cipher), opts.widths)
     return observation.get
 
 
@@ -221,7 +196,6 @@ def _migrate_table(
     keys: Sequence[str],
     step: StepResult,
     opts: MigrationOptions,
-    run_id: int,
 ) -> None:
     df = store.read(name)
     if df is None:
@@ -244,7 +218,7 @@ def _migrate_table(
     if {k.lower() for k in key_cols} & {t.lower() for t in targets}:
         step.problem = "key_as_target"
         return
-    if opts.check_cipher_key and not key_check_passes(store, name, opts.cipher):
+    if opts.check_cipher_key and not key_fits(df, targets, opts.cipher):
         step.problem = "key_mismatch"
         return
 
@@ -280,8 +254,6 @@ def _migrate_table(
         except TooWide:
             step.problem = "width_overflow"
             return
-        if opts.check_cipher_key:
-            record_key_check(store, name, opts.cipher, run_id)
     step.rows_read = int(counted["rows_read"])
     step.rows_written = int(counted["rows_written"])
     step.rows_filtered = step.rows_read - step.rows_written
@@ -309,7 +281,7 @@ def run_migration(store: TableStore, opts: MigrationOptions | None = None) -> Da
     for position, item in enumerate(plan, start=1):
         step = StepResult(item["table_name"], position)
         try:
-            _migrate_table(store, item["table_name"], item["columns"], item["key_columns"], step, opts, run_id)
+            _migrate_table(store, item["table_name"], item["columns"], item["key_columns"], step, opts)
         except Exception as exc:  # a cipher or write error fails the table, as a failed chunk would
             step.problem = f"error: {type(exc).__name__}"
             step.status = "FAILED"

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellguard.operators.protect import refuse_wide
 from cellguard.sources.tables import try_read_parquet, try_read_table
 from cellguard.sources.versions import publish, read_current
 
@@ -27,10 +28,7 @@ STEP_RUNS_SCHEMA = (
     "read_count bigint, write_count bigint, filter_count bigint, skip_count bigint, "
     "start_time timestamp, end_time timestamp"
 )
-# One row per protected write: the cipher's encryption of a fixed text, so a
-# later run can prove it holds the same key before touching the table.
-KEY_CHECKS_SCHEMA = "table_name string, cipher string, token string, run_id bigint"
-LEDGER_SCHEMAS = {"job_runs": JOB_RUNS_SCHEMA, "step_runs": STEP_RUNS_SCHEMA, "key_checks": KEY_CHECKS_SCHEMA}
+LEDGER_SCHEMAS = {"job_runs": JOB_RUNS_SCHEMA, "step_runs": STEP_RUNS_SCHEMA}
 
 
 # Marks the error of a write that met a cell over its declared width.
@@ -74,12 +72,8 @@ class TableStore:
         with ``TooWide``, and the table stays as it was.
         """
         limits = self.limits(name, df, widths)
-        fitting = {
-            c: F.when(F.length(c) > n, F.raise_error(F.lit(f"{TOO_WIDE}: {name}.{c}")).cast("string")).otherwise(F.col(c))
-            for c, n in limits.items()
-        }
         try:
-            return publish(df.withColumns(fitting) if fitting else df, self.warehouse, name)
+            return publish(refuse_wide(df, limits, f"{TOO_WIDE}: {name}."), self.warehouse, name)
         except Exception as error:
             if limits and TOO_WIDE in str(error):
                 raise TooWide(f"{name} has cells over their declared width") from error

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellguard.functions import sql_text as q
-from cellguard.functions.ciphers import MockCipher
+from cellguard.functions.ciphers import Cipher, MockCipher
 from cellguard.operators import feed, protect, updates
+from cellguard.operators.key_checks import require_key, with_key_check
 from cellguard.plans.common import CUSTOMER_TARGETS, ORDER_TARGETS, load
 from cellguard.plans.store import TableStore
 from cellguard.session import new_workspace
-from cellguard.sources.versions import publish
 
 FEED_CHANGE_COLUMNS = ("recipient_name", "recipient_phone")
 ORDER_COLS = [
@@ -59,25 +59,24 @@ FROM crm_order o LEFT JOIN ({_CHANGES_SQL}) ch ON o.order_id = ch.order_id
 """
 
 
-def write_back_table(
-    table: DataFrame, changes: DataFrame, keys, columns, root: str, name: str
-) -> DataFrame:
-    """Apply a sparse change set and publish the result as a new version under ``root``.
+def write_back_table(store: TableStore, name: str, changes: DataFrame, keys, columns, cipher: Cipher) -> DataFrame:
+    """Apply a change set that ``cipher`` protected and publish the result as the table's new version.
 
     The new version goes to a new folder and is published only after its
     write commits, so a failed write leaves the previous version current.
     Returns the published version, read back.
     """
-    path = publish(updates.apply_changes(table, changes, keys, columns), root, name)
-    return table.sparkSession.read.parquet(path)
+    table = require_key(store.require(name), columns, cipher)
+    store.write(name, with_key_check(updates.apply_changes(table, changes, keys, columns), columns, cipher))
+    return store.require(name)
 
 
 def write_back(spark: SparkSession, sf_dir: str) -> DataFrame:
     """crm_customer with its change set (mock protection of phone and email) written as a new version."""
-    customers = load(spark, sf_dir, "crm_customer")
-    changes = protect.change_set(customers, ["customer_id"], CUSTOMER_TARGETS, MockCipher())
-    root = new_workspace(spark, "write-back")
-    return write_back_table(customers, changes, ["customer_id"], CUSTOMER_TARGETS, root, "crm_customer")
+    store = TableStore(spark, sf_dir, new_workspace(spark, "write-back"))
+    cipher = MockCipher()
+    changes = protect.change_set(store.require("crm_customer"), ["customer_id"], CUSTOMER_TARGETS, cipher)
+    return write_back_table(store, "crm_customer", changes, ["customer_id"], CUSTOMER_TARGETS, cipher)
 
 
 WRITE_BACK_SQL = (
@@ -107,8 +106,9 @@ def merge_feed_into(store: TableStore, table: str, feed_table: str, columns, cip
 
     Applying the same feed again gives the same table, so a retried merge is safe.
     """
-    merged = feed.merge_feed(store.require(table), store.require(feed_table))
-    store.write(table, protect.encrypt_columns(merged, columns, cipher or MockCipher(), recognise_own=True))
+    cipher = cipher or MockCipher()
+    merged = feed.merge_feed(require_key(store.require(table), columns, cipher), store.require(feed_table))
+    store.write(table, with_key_check(protect.encrypt_columns(merged, columns, cipher, recognise_own=True), columns, cipher))
     return store.require(table)
 
 

@@ -11,7 +11,8 @@ from cellguard.functions.ciphers import aes_ecb, aes_gcm
 from cellguard.operators import audit, control, feed, keys, protect, updates
 from cellguard.operators.audit import Target
 from cellguard.operators.feed import merge_feed
-from cellguard.operators.ranges import protect_in_key_ranges, read_ranges_output, stage_by_key
+from cellguard.operators.key_checks import WrongKey, key_fits
+from cellguard.operators.ranges import protect_in_key_ranges, read_progress, read_ranges_output, stage_by_key
 from cellguard.plans.common import (
     COLUMN_WIDTHS,
     CUSTOMER_TARGETS,
@@ -24,9 +25,10 @@ from cellguard.plans.common import (
     load,
     session_key,
 )
-from cellguard.plans.jobs import protect_with_backup, rekey_table, store_for
+from cellguard.plans.jobs import protect_with_backup, rekey_table, restore_table, store_for
 from cellguard.plans.migration import MigrationFailed, MigrationOptions, NoActiveTables, mark_complete, run_migration, run_one_table
 from cellguard.plans.store import TableStore, TooWide
+from cellguard.plans.updates import merge_feed_into, write_back_table
 from cellguard.sources.versions import current_version_path, publish, read_current
 from compare import spark_rows
 
@@ -164,6 +166,33 @@ def test_after_a_rotation_only_the_new_key_is_accepted(spark, sf_dir):
     assert run_migration(store, MigrationOptions(cipher=new, tables=["crm_customer"])).first()["rows_written"] == 0
 
 
+def test_every_protecting_write_refuses_another_key(spark, sf_dir, tmp_path):
+    right, wrong = aes_ecb(TEST_KEY), aes_ecb(TEST_NEW_KEY)
+    store = store_for(spark, sf_dir, "keys")
+    protect_with_backup(store, "crm_order", ORDER_TARGETS, right)
+    restore_table(store, "crm_order", ORDER_TARGETS)
+    df = store.require("crm_order")
+    changes = df.select("order_id", *ORDER_TARGETS).limit(0)
+    for write in (
+        lambda: protect_with_backup(store, "crm_order", ORDER_TARGETS, wrong),
+        lambda: merge_feed_into(store, "crm_order", "order_feed", ORDER_TARGETS, wrong),
+        lambda: write_back_table(store, "crm_order", changes, ["order_id"], ORDER_TARGETS, wrong),
+        lambda: rekey_table(store, "crm_order", ORDER_TARGETS, wrong, right),
+        lambda: protect_in_key_ranges(df, "order_id", ORDER_TARGETS, str(tmp_path), 1000, cipher=wrong),
+    ):
+        with pytest.raises(WrongKey):
+            write()
+    protect_in_key_ranges(df, "order_id", ORDER_TARGETS, str(tmp_path), 1000, cipher=right)
+    assert not key_fits(read_ranges_output(spark, str(tmp_path)), ORDER_TARGETS, wrong)
+
+
+def test_key_ranges_refuse_cells_over_their_width(spark, sf_dir, tmp_path):
+    df = load(spark, sf_dir, "crm_order")
+    with pytest.raises(Exception, match="cell over declared width"):
+        protect_in_key_ranges(df, "order_id", ORDER_TARGETS, str(tmp_path), 1000, widths={"recipient_phone": 12})
+    assert read_progress(spark, str(tmp_path)).isEmpty()
+
+
 def test_manual_run_of_a_failing_table_raises(spark, sf_dir):
     with pytest.raises(MigrationFailed):
         run_one_table(store_for(spark, sf_dir, "fails"), "order_item")
