@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sentences of license texts, by identifier.
+# Sentences of license texts, by identifier.  A notice with a colon or semicolon inside is known by its parts.
 SENTENCES = {
     "mit-grant": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -46,13 +46,34 @@ SENTENCES = {
         "derived from this software without specific prior written permission."
     ),
     "apache-use": "you may not use this file except in compliance with the License.",
-    "gpl-free": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
-    ),
+    "apache-under": 'Licensed under the Apache License, Version 2.0 (the "License")',
+    # Where only line breaks and full stops part sentences, the notice is a single one.
+    "apache-line": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    "apache-address": "http://www.apache.org/licenses/LICENSE-2.0",
+    "mpl-copy": "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "cc0-copy": "You should have received a copy of the CC0 Public Domain Dedication along with this software.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "reserved": "All rights reserved.",
 }
+# Other wordings of these sentences.
+WORDINGS = {
+    "apache-under": ['The ASF licenses this file to You under the Apache License, Version 2.0 (the "License")'],
+    "apache-address": ["https://www.apache.org/licenses/LICENSE-2.0"],
+    "mpl-copy": ["If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
+}
+# The GNU licenses share a notice that fills in name and version; a comma or a semicolon stands before the version.
+GNU = {
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+GNU_GRANT = "you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation"
+GNU_VERSIONS = {
+    "or-later": "either version {} of the License, or (at your option) any later version",
+    "only": "version {} of the License",
+}
 # What licenses are called in a one-line notice.
 NAMES = {
     "MIT": ["MIT License"],
@@ -78,15 +99,21 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice", "as-is"]),
     ("MIT", ["mit-grant", "mit-notice"]),
-    *((name, [f"notice-{name}", "apache-use"]) for name in ("Apache-2.0",)),
+    ("Apache-2.0", ["notice-Apache-2.0", "apache-use"]),
+    ("Apache-2.0", ["apache-under"]),
+    ("Apache-2.0", ["apache-line"]),
+    ("Apache-2.0", ["apache-use", "apache-address"]),
     ("ISC", ["isc-grant"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
+    *((f"{name}-{which}", [f"grant-{title}", f"version-{v}-{which}"]) for name, (title, v) in GNU.items() for which in GNU_VERSIONS),
+    *((f"{name}-{which}", [f"grant-{name}-{which}"]) for name in GNU for which in GNU_VERSIONS),
+    ("MPL-2.0", ["mpl-copy"]),
+    ("CC0-1.0", ["cc0-copy"]),
     ("Unlicense", ["unlicense"]),
     *((name, [f"notice-{name}"]) for name in NAMES),
     ("All-Rights-Reserved", ["reserved"]),
 ]
 # Every known sentence holds one of these.
-MARKERS = ["licen", "permi", "reserved", "redistribution", "warrant", "unencumbered", "released", "distributed"]
+MARKERS = ["licen", "permi", "reserved", "redistribution", "warrant", "unencumbered", "released", "distributed", "public domain"]
 PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "\t\r\n“”‘’ "
 MARK = "\x01"
 
@@ -99,9 +126,18 @@ def normalise(sentence: str) -> str:
 def known_sentences() -> dict[str, str]:
     """Identifiers by normalised sentence."""
     known = {normalise(text): name for name, text in SENTENCES.items()}
+    known |= {normalise(text): name for name, texts in WORDINGS.items() for text in texts}
+    for license_name, (title, number) in GNU.items():
+        grant = GNU_GRANT.format(title)
+        known[normalise(grant)] = f"grant-{title}"
+        for which, version in GNU_VERSIONS.items():
+            known[normalise(version.format(number))] = f"version-{number}-{which}"
+            known[normalise(f"{grant}, {version.format(number)}")] = f"grant-{license_name}-{which}"
+        for short in (f"{grant}, version {number}", GNU_GRANT.format(f"{title} version {number}")):
+            known[normalise(short)] = f"grant-{license_name}-only"
     for license_name, names in NAMES.items():
         for name in names:
-            for article in ("", "the "):
+            for article in ("", "the ", "a ") if license_name.startswith("CC") else ("", "the "):
                 known |= {normalise(f"{n}{v} {article}{name}"): f"notice-{license_name}" for n in NOTICES for v in VERBS}
     return known
 
@@ -119,24 +155,27 @@ def sentence_ids(text: str, boundary: str) -> Column:
 def licenses_of(ids: Column) -> Column:
     """The licenses that a sequence of identifiers stands for, in the order of the rules."""
     left = F.concat(F.lit("||"), F.array_join(ids, "||"), F.lit("||"))
-    found = []
-    for name, run in RULES:
-        pattern = F.lit("|" + "||".join(run) + "|")
-        found.append(F.when(F.contains(left, pattern), F.lit(name)))
-        left = F.replace(left, pattern, F.lit("|-|"))
-    return F.array_distinct(F.array_compact(F.array(*found)))
+    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("|" + "||".join(run) + "|").alias("run")) for name, run in RULES])
+    start = F.struct(left.alias("left"), F.array().cast("array<string>").alias("found"))
+
+    def apply(state: Column, rule: Column) -> Column:
+        used = F.struct(F.replace(state["left"], rule["run"], F.lit("|-|")).alias("left"), F.array_append(state["found"], rule["name"]).alias("found"))
+        return F.when(F.contains(state["left"], rule["run"]), used).otherwise(state)
+
+    found = F.aggregate(rules, start, apply, lambda state: F.array_distinct(state["found"]))
+    return F.when(F.size(ids) > 0, found).otherwise(F.array().cast("array<string>"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Every document's doc_id, licenses and sentence_ids (both lists, empty if there are none).
 
     Sentences end at . ! ? : or ; before white space and at blank lines, as licenses
-    are often wrapped; one-line notices also count where only a line break sets
+    are often wrapped; a line of punctuation only, as in comments, counts as blank; one-line notices also count where only a line break sets
     them apart.  NULL and empty texts have no license.  Repeated rows each get their
     result; other columns are ignored.
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    wrapped = sentence_ids("text", r"[.!?:;]\s+|\n\s*\n")
+    wrapped = sentence_ids("text", r"[.!?:;]\s+|\n[\s\p{Punct}]*\n")
     lines = sentence_ids("text", r"[.!?:;]?\s*\n|[.!?]\s+")
     # Each text is scanned once, before the rules refer to its identifiers many times.
     ids = text.select("doc_id", F.explode(F.array(F.struct(wrapped.alias("wrapped"), lines.alias("lines")))).alias("ids"))

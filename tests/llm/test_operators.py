@@ -124,6 +124,67 @@ def test_licenses(spark):
     assert all(any(m in s for m in licenses.MARKERS) for s in licenses.known_sentences())
 
 
+# The notices that the licenses themselves ask for, wrapped as they are published.
+HEADERS = {
+    "Apache-2.0": """Copyright [yyyy] [name of copyright owner]
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,""",
+    "GPL-2.0-or-later": """Copyright (C) <year>  <name of author>
+
+This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,""",
+    "GPL-3.0-or-later": """Copyright (C) <year>  <name of author>
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,""",
+    "LGPL-3.0-or-later": """This library is free software: you can redistribute it and/or modify
+it under the terms of the GNU Lesser General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "CC0-1.0": """You should have received a copy of the CC0 Public Domain Dedication along
+with this software. If not, see <http://creativecommons.org/publicdomain/zero/1.0/>.""",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0\nInternational License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.",
+    "MIT": "\n\n".join(licenses.SENTENCES[k] for k in ("mit-grant", "mit-notice", "as-is")).replace(" the ", "\nthe "),
+    "ISC": licenses.SENTENCES["isc-grant"].replace(" for ", "\nfor "),
+    "BSD-3-Clause": "\n\n".join(licenses.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")).replace(" the ", "\nthe "),
+}
+
+
+def test_standard_license_headers(spark):
+    def forms(text):
+        comment = "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in text.split("\n")) + " */\nint x;"
+        one_line = "\n".join(" ".join(part.split()) for part in text.split("\n\n"))
+        return [text, comment, one_line]
+
+    rows = [(f"{name} {i}", form) for name, text in HEADERS.items() for i, form in enumerate(forms(text))]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r["doc_id"]: r["licenses"] for r in found} == {key: [key.split()[0]] for key, _ in rows}
+
+
 def test_visible_text():
     page = "<title>t</title><h1>A &amp; B</h1><p>one\n two<p>three<ul><li>x<li hidden>y<li>z</ul><table><tr><td>long cell<td>1<tr><td>b<td>22</table><script>'</p>'"
     assert layout.visible_text(page) == "A & B\n\none two\n\nthree\n\n- x\n- z\n\nlong cell  1\nb          22"
