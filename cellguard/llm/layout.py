@@ -28,6 +28,8 @@ DEEPEST = 150
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea".split())
 UNSEEN = frozenset("head script style title template noscript datalist iframe object audio video canvas rp".split())
+# What a head can hold; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Blocks with a blank line before and after, and those that only stand on their own lines.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol menu dl table pre blockquote figure fieldset hr".split())
 BLOCKS = SPACED | frozenset(
@@ -71,15 +73,20 @@ def parse(html: str) -> Element:
             if opened[i].tag in beyond:
                 return
 
+    def add_text(text: str) -> None:
+        if opened[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            opened.pop()
+        opened[-1].children.append(text)
+
     while at < len(html):
         mark = html.find("<", at)
         if mark != at:
-            opened[-1].children.append(unescape(html[at : mark if mark >= 0 else len(html)]))
+            add_text(unescape(html[at : mark if mark >= 0 else len(html)]))
             if mark < 0:
                 break
         found = TOKEN.match(html, mark)
         if not found:
-            opened[-1].children.append("<")
+            add_text("<")
             at = mark + 1
             continue
         at = found.end()
@@ -93,8 +100,12 @@ def parse(html: str) -> Element:
         if tag in ENDS:
             end(*ENDS[tag])
         element = Element(tag, {k.lower(): unescape(a or b or c) for k, a, b, c in ATTRIBUTE.findall(rest)} if rest else {})
+        if tag == "body":
+            end({"head"}, {"noscript", "template"})
         if tag in ("html", "body"):
             continue
+        if opened[-1].tag == "head" and tag not in IN_HEAD:
+            opened.pop()
         opened[-1].children.append(element)
         if tag in RAW:
             close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)

@@ -191,6 +191,12 @@ def test_visible_text():
     assert layout.visible_text(None) is None and layout.visible_text("") == "" and layout.visible_text("<div>" * 5000 + "x") == "x"
 
 
+@pytest.mark.parametrize("start", ["<body>", "<p>", "", "<br>", "&lt;<wbr>"])
+def test_text_after_a_head_without_end_tag_is_visible(start):
+    head = "<!doctype html><html>\n<head>\n<meta charset=utf-8><title>t</title><style>p{}</style><noscript><img></noscript>\n"
+    assert layout.visible_text(f"{head}{start}shown<p>more").lstrip("<") == "shown\n\nmore"
+
+
 def test_pieces_are_lossless_and_reproducible(docs):
     vocabulary = piece_vocabulary()
     got = pieces.encode_documents(docs, vocabulary).orderBy("doc_id").collect()
