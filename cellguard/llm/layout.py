@@ -143,6 +143,15 @@ class Page:
             self.gap = gap
 
 
+def options_of(element: Element) -> Iterator[Element]:
+    """The options of a select, also those in groups."""
+    for child in element.children:
+        if isinstance(child, Element) and child.tag == "option":
+            yield child
+        elif isinstance(child, Element) and child.tag == "optgroup":
+            yield from options_of(child)
+
+
 def render(element: Element, page: Page, shown: bool = True, pre: bool = False) -> None:
     """Write the visible text of an element to the page."""
     tag, attributes = element.tag, element.attributes
@@ -164,7 +173,7 @@ def render(element: Element, page: Page, shown: bool = True, pre: bool = False)
     if tag == "details" and "open" not in attributes:
         children = [c for c in children if isinstance(c, Element) and c.tag == "summary"][:1]
     if tag == "select":
-        options = [c for c in children if isinstance(c, Element) and c.tag == "option"]
+        options = list(options_of(element))
         children = [c for c in options if "selected" in c.attributes][:1] or options[:1]
     gap = int(tag in SPACED)
     if tag in BLOCKS:

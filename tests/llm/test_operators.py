@@ -197,6 +197,11 @@ def test_text_after_a_head_without_end_tag_is_visible(start):
     assert layout.visible_text(f"{head}{start}shown<p>more").lstrip("<") == "shown\n\nmore"
 
 
+def test_the_chosen_option_of_a_group_is_visible():
+    groups = "<select><optgroup label=a><option>one<option>two<optgroup label=b><option{}>three</select>"
+    assert layout.visible_text(groups.format("")) == "one" and layout.visible_text(groups.format(" selected")) == "three"
+
+
 def test_pieces_are_lossless_and_reproducible(docs):
     vocabulary = piece_vocabulary()
     got = pieces.encode_documents(docs, vocabulary).orderBy("doc_id").collect()
