@@ -19,14 +19,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellguard.llm.text import labelled_sample, utf8
+from cellguard.llm.text import utf8
 from cellguard.session import shared_dir
 
-# At most so many labelled texts train the trigram model.
-TRAINING_ROWS = 20_000
-# A language needs this share of the labelled texts to be a candidate, which also bounds their number.
-LEAST_SHARE = 0.01
+# About so many labelled texts of each language at most train the trigram model.
+TRAINING_ROWS = 5_000
 BUCKETS = 1 << 16
+# Trigrams' worth of the average language that each one starts with, so that one with few texts
+# neither loses by the trigrams they lack nor attracts texts that are in no language.
+BACKGROUND = BUCKETS / 2
+# So many languages are counted or fetched at once, to bound memory.
+LANGUAGES_AT_ONCE = 50
 # A text counts as at most so many independent trigrams: neighbours say much the same, and a
 # text of mixed languages shouldn't outvote all other evidence by its length.
 MOST_TRIGRAMS = 20
@@ -51,37 +54,63 @@ class TrigramModel:
     log_shares: np.ndarray  # by bucket and language
 
     def evidence(self, text: str | None) -> list[float] | None:
-        """The log-likelihood in each language; None for a text without letters."""
+        """The log-likelihood in each language; None for a text without letters or a model without languages."""
         found = trigrams(text)
-        if not len(found):
+        if not len(found) or not self.languages:
             return None
         # Long texts are summed in pieces, to bound memory.
-        total = sum(self.log_shares[found[i : i + 1_000_000]].sum(axis=0, dtype=np.float64) for i in range(0, len(found), 1_000_000))
+        piece = 4_000_000 // len(self.languages) + 1
+        total = sum(self.log_shares[found[i : i + piece]].sum(axis=0, dtype=np.float64) for i in range(0, len(found), piece))
         return (total / len(found) * min(len(found), MOST_TRIGRAMS)).tolist()
 
 
+def primary(lang: str) -> Column:
+    """The language of a tag in lower case, without script and region; NULL for an undetermined one."""
+    tag = F.regexp_extract(F.lower(lang), "^[^-_]*", 0)
+    return F.when(~tag.isin("", "und"), tag)
+
+
 def train(texts: DataFrame, *, rows: int = TRAINING_ROWS) -> TrigramModel:
-    """Fit a model to ``texts`` (doc_id, text, lang), of which about ``rows`` at most are used."""
+    """Fit a model to ``texts`` (doc_id, text, lang), of which about ``rows`` at most are used for each language.
+
+    Every language that labels a text with letters is a candidate, however rare.
+    The model takes 256 KB for each.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
+
+        def counted() -> Iterator[pd.DataFrame]:
+            for lang, found in sums.items():
+                at = np.flatnonzero(found)
+                yield pd.DataFrame({"lang": lang, "bucket": at, "n": found[at]})
+            sums.clear()
+
         for batch in batches:
             for text, lang in batch.itertuples(index=False):
-                sums.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))[:-1] += np.bincount(trigrams(text), minlength=BUCKETS)
-                sums[lang][-1] += 1
-        for lang, found in sums.items():
-            at = np.flatnonzero(found)
-            yield pd.DataFrame({"lang": lang, "bucket": at, "n": found[at]})
-
-    known = labelled_sample(texts.where("lang is not null and doc_id is not null"), "doc_id", rows).select("text", F.lower("lang").alias("lang"))
+                if lang not in sums and len(sums) == LANGUAGES_AT_ONCE:
+                    yield from counted()
+                sums.setdefault(lang, np.zeros(BUCKETS, np.int64))[:] += np.bincount(trigrams(text), minlength=BUCKETS)
+        yield from counted()
+
+    labelled = texts.select("doc_id", "text", primary("lang").alias("lang")).where("lang is not null and doc_id is not null")
+    # The same texts each time: those whose doc_id has a low hash.
+    share = F.broadcast(labelled.groupBy("lang").agg((F.lit(rows) / F.count("*")).alias("share")))
+    low = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
+    known = labelled.join(share, "lang").where(low).select("text", "lang")
     sums = known.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).checkpoint()
-    per_language = {r["lang"]: r["n"] for r in sums.where(F.col("bucket") == BUCKETS).orderBy(F.desc("n")).limit(int(1 / LEAST_SHARE)).collect()}
-    languages = sorted(k for k, n in per_language.items() if n >= LEAST_SHARE * sum(per_language.values()))
-    # A row for each candidate language and bucket at most.
-    found = sums.where(F.col("lang").isin(languages) & (F.col("bucket") < BUCKETS)).toPandas()
-    counts = np.full((BUCKETS, len(languages)), 0.5)
-    counts[found["bucket"], found["lang"].map({k: i for i, k in enumerate(languages)}).astype(int)] += found["n"]
-    return TrigramModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    languages = sorted(r["lang"] for r in sums.select("lang").distinct().collect())
+    counts = np.zeros((BUCKETS, len(languages)), np.float32)
+    for start in range(0, len(languages), LANGUAGES_AT_ONCE):
+        some = languages[start : start + LANGUAGES_AT_ONCE]
+        # A row for each language and bucket at most.
+        found = sums.where(F.col("lang").isin(some)).toPandas()
+        counts[found["bucket"], found["lang"].map({k: start + i for i, k in enumerate(some)}).astype(int)] = found["n"]
+    sizes = counts.sum(axis=0, dtype=np.float64)
+    average = sum(((counts[:, i] + 0.5) / (n + BUCKETS / 2) for i, n in enumerate(sizes)), np.zeros(BUCKETS)) / max(1, len(languages))
+    for i, n in enumerate(sizes):
+        counts[:, i] = np.log((counts[:, i] + BACKGROUND * average) / (n + BACKGROUND))
+    return TrigramModel(languages, counts)
 
 
 def _evidence(model: Broadcast[TrigramModel]) -> Callable[[pd.Series], pd.Series]:
@@ -96,10 +125,39 @@ def text_evidence(model: TrigramModel, df: DataFrame, text: Column | str) -> Col
     return F.pandas_udf(_evidence(df.sparkSession.sparkContext.broadcast(model)), "array<double>")(text)
 
 
-def _softmax(logs: str) -> Column:
-    """Chances in proportion to exp(logs)."""
-    parts = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(parts, lambda x: x / F.aggregate(parts, F.lit(0.0), lambda a, b: a + b))
+def _softmax(logs: np.ndarray) -> np.ndarray:
+    """Chances in proportion to exp(logs), row by row."""
+    parts = np.exp(logs - logs.max(axis=1, keepdims=True))
+    return parts / parts.sum(axis=1, keepdims=True)
+
+
+def _own_chances(evidence: pd.Series) -> pd.Series:
+    return pd.Series([None if e is None else _softmax(np.asarray(e)[None])[0] for e in evidence], dtype=object)
+
+
+def _verdicts(languages: list[str], total: np.ndarray) -> Callable[..., pd.DataFrame]:
+    """Fuses rows' evidence and own chances with the sums of those that share their declaration, suffix and host."""
+
+    def judge(evidence: pd.Series, own: pd.Series, declared: pd.Series, suffix: pd.Series, host: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"lang": None, "confidence": 0.0, "text_lang": None}, index=range(len(evidence)), dtype=object)
+        known = np.flatnonzero(evidence.notna())
+        step = 100_000 // max(1, len(languages)) + 1
+        for at in (known[i : i + step] for i in range(0, len(known), step)):
+            logs, mine, *groups = (np.stack(x.iloc[at].to_list()) for x in (evidence, own, declared, suffix, host))
+            # What the other rows of each group say.
+            every, declaring, *places = (np.maximum(x - mine, 0) for x in (total, *groups))
+            prior = (every + 1) / (every.sum(axis=1, keepdims=True) + len(languages))
+            for place in places:
+                prior = (place + SMOOTHING * prior) / (place.sum(axis=1, keepdims=True) + SMOOTHING)
+            # How often rows of a language declare what this one does.
+            trust = (declaring + 0.5) / (every + 1)
+            chances = _softmax(logs + np.log(prior) + np.log(trust))
+            out.iloc[at, 0] = [languages[i] for i in chances.argmax(axis=1)]
+            out.iloc[at, 1] = chances.max(axis=1)
+            out.iloc[at, 2] = [languages[i] for i in mine.argmax(axis=1)]
+        return out.astype({"confidence": float})
+
+    return judge
 
 
 def fuse(rows: DataFrame, languages: list[str]) -> DataFrame:
@@ -112,47 +170,23 @@ def fuse(rows: DataFrame, languages: list[str]) -> DataFrame:
     text doesn't count towards its priors.
     """
     shared_dir(rows.sparkSession)
-    each = range(len(languages))
-    names = F.array(*map(F.lit, languages))
-    rows = rows.withColumn("own", _softmax("evidence")).withColumn("declared", F.lower("declared")).checkpoint()
+    own = F.pandas_udf(_own_chances, "array<double>")("evidence")
+    rows = rows.withColumn("own", own).withColumn("declared", F.lower("declared")).checkpoint()
     known = rows.where("evidence is not null")
 
     def sums(*by: str) -> DataFrame:
-        return known.groupBy(*by).agg(F.array(*[F.sum(F.col("own")[i]) for i in each]).alias("_".join(["sum", *by])))
+        return known.groupBy(*by).agg(F.array(*[F.sum(F.col("own")[i]) for i in range(len(languages))]).cast("array<double>").alias("_".join(["sum", *by])))
 
-    hosts = sums("suffix", "host")
-    total = sums().withColumn("sum", F.coalesce("sum", F.array(*[F.lit(0.0)] * len(languages))))
-    joined = rows.crossJoin(F.broadcast(total))  # one row
-    for by, other in ((["declared"], sums("declared")), (["suffix"], sums("suffix")), (["suffix", "host"], hosts)):
+    total = np.array([x or 0.0 for x in sums().first()[0]])
+    joined = rows
+    for by in (["declared"], ["suffix"], ["suffix", "host"]):
+        other = sums(*by)
         other = other.select(*[F.col(c).alias(f"{c}_") for c in by], other.columns[-1])
         match = [joined[c].eqNullSafe(other[f"{c}_"]) for c in by]
         joined = joined.join(other, match, "left").drop(*[f"{c}_" for c in by])
-
-    def others(sum_of: str, i: int) -> Column:
-        """What the other rows of a group say for a language."""
-        return F.greatest(F.col(sum_of)[i] - F.col("own")[i], F.lit(0.0))
-
-    def size(sum_of: str) -> Column:
-        return sum((others(sum_of, i) for i in each), F.lit(0.0))
-
-    def prior(i: int) -> Column:
-        chance = (others("sum", i) + 1) / (size("sum") + len(languages))
-        for level in ("sum_suffix", "sum_suffix_host"):
-            chance = (others(level, i) + SMOOTHING * chance) / (size(level) + SMOOTHING)
-        return chance
-
-    # How often rows of a language declare what this one does.
-    trust = [(others("sum_declared", i) + 0.5) / (others("sum", i) + 1) for i in each]
-    logs = F.array(*[F.col("evidence")[i] + F.log(prior(i)) + F.log(trust[i]) for i in each])
-    fused = joined.withColumn("logs", logs).withColumn("chances", _softmax("logs"))
-    best = F.array_max("chances")
-    return fused.select(
-        "id",
-        F.get(names, F.array_position("chances", best).cast("int") - 1).alias("lang"),
-        F.coalesce(best, F.lit(0.0)).alias("confidence"),
-        F.get(names, F.array_position("own", F.array_max("own")).cast("int") - 1).alias("text_lang"),
-        "declared",
-    )
+    judge = F.pandas_udf(_verdicts(languages, total), "lang string, confidence double, text_lang string")
+    found = joined.select("id", "declared", judge("evidence", "own", "sum_declared", "sum_suffix", "sum_suffix_host").alias("found"))
+    return found.select("id", "found.*", "declared")
 
 
 def identify_pages(pages: DataFrame, model: TrigramModel) -> DataFrame:
@@ -176,14 +210,14 @@ def drop_unidentified(docs: DataFrame, *, least: float = 0.5) -> DataFrame:
 
     A document (doc_id, text, lang, source) is dropped if its text has no letters,
     if no language reaches the confidence ``least``, or if its label names another
-    candidate language than the one found.  Sources act as hosts.  All rows of a
+    language than the one found.  Sources act as hosts.  All rows of a
     doc_id share its fate; rows without doc_id stay.
     """
     model = train(docs)
     if not model.languages:
         return docs
     rows = docs.select(
-        F.col("doc_id").alias("id"), text_evidence(model, docs, "text").alias("evidence"), F.col("lang").alias("declared"),
+        F.col("doc_id").alias("id"), text_evidence(model, docs, "text").alias("evidence"), primary("lang").alias("declared"),
         F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"),
     )
     found = fuse(rows, model.languages)

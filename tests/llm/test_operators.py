@@ -225,6 +225,27 @@ def test_toxicity_and_language_on_held_out_labels(spark, data_root):
     assert right.count() >= 0.97 * found.count()
 
 
+def test_rare_languages_are_recognised(spark):
+    """200 made-up languages, each with its own syllables and 0.1 % of the texts or less, beside a common one."""
+    shared_dir(spark)
+    rng = random.Random(3)
+    syllables = {f"x{i}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)] for i in range(201)}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(syllables[lang], k=2)) for _ in range(40))
+
+    labels = ["x0"] * 4000 + [f"x{i}" for i in range(1, 201) for _ in range(4)]
+    docs = spark.createDataFrame([(i, text(x), x, "s") for i, x in enumerate(labels)], "doc_id long, text string, lang string, source string")
+    pages = [(i, f"http://h{i}.org/", f"<html lang={x}>{text(x)}") for i, x in enumerate(syllables)]
+    found = language.identify_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), language.train(docs)).collect()
+    assert {r["page_id"]: r["lang"] for r in found} == dict(enumerate(syllables))
+    unlabelled = language.train(docs.withColumn("lang", F.lit("und")))
+    assert [r["lang"] for r in language.identify_pages(spark.createDataFrame(pages[:1], "page_id long, url string, html string"), unlabelled).collect()] == [None]
+    wrong = spark.createDataFrame([(9000, text("x0"), "x7", "s"), (9001, text("x7"), "x7", "s")], docs.schema)
+    kept = {r["doc_id"] for r in language.drop_unidentified(docs.union(wrong)).collect()}
+    assert kept == {*range(len(labels)), 9001}
+
+
 def test_stages_take_odd_and_empty_tables(spark, sf_dir, docs):
     plain = docs.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
     for rows in (plain, plain.limit(0)):
