@@ -29,12 +29,14 @@ STATS_SCHEMA = (
 )
 # The transformed statistics, and for each the standard deviation that every
 # group is granted at least: in many groups most texts have no symbol or repeat
-# at all, and a first one is no reason to reject a text.
+# at all, and a first one is no reason to reject a text.  They are small enough
+# for each statistic to reject a text by itself: in a group without repeats, one
+# with over 30 percent of its words in repeated windows.
 FEATURES = {
     "word_chars / n_words": 0.5,
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_dup_lines / n_words)": 0.06,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "sqrt(n_repeat_words / n_words)": 0.1,
 }
 
 

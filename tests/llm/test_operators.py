@@ -92,6 +92,25 @@ def test_quality_statistics_equal_plain_counting(docs):
         assert not (found["base_failed"] and found["kept"])
 
 
+def test_each_quality_statistic_rejects_by_itself(spark):
+    rng = random.Random(8)
+
+    def words(n, length=5):
+        return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=length)) for _ in range(n)]
+
+    twice = words(45)
+    outliers = {
+        "long words": " ".join(words(200, 12)),
+        "symbols": " ".join(w + "#" * (i % 2) for i, w in enumerate(words(200))),
+        "repeated lines": " ".join(words(120)) + "".join(f"\nagain\n{w}" for w in words(40)),
+        "repeated words": " ".join(twice + words(55) + twice + words(55)),
+    }
+    texts = [" ".join(words(200)) for _ in range(300)] + list(outliers.values())
+    rows = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    found = quality.judge_documents(rows).where("not kept").collect()
+    assert not any(r["base_failed"] for r in found) and sorted(r["doc_id"] for r in found) == [300, 301, 302, 303]
+
+
 def test_archives_round_trip(spark, tmp_path):
     shared_dir(spark)
     texts = ["", None, "a\r\n\r\n", "a\r\n\r\nb\r\n", "é" * 5000, "é" * 5000, "WARC/1.1\r\n\r\n", "\n", "x\r"]
