@@ -66,6 +66,13 @@ def test_blocks_of_a_large_group_find_the_same_links(docs, monkeypatch):
     assert sorted(jaccard.jaccard_components(docs, shingle_words=3, percent=80).collect(), key=str) == sorted(whole, key=str)
 
 
+def test_one_of_each_stays_also_without_distinct_ids(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(5, text), (5, text), (None, text), (3, text + " end"), (None, other), (None, other), (8, None), (8, None), (9, "alone")]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, text + " end"), (None, other), (8, None), (8, None), (9, "alone")], key=str)
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = sharding.shard_documents(docs, 7).collect()
     slots = {s: sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(7)}
