@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellguard.llm.text import EMPTY, plain_text, shingle_set
+from cellguard.llm.text import EMPTY, mix, plain_text, shingle_set, windows, word_codes
 
 # Item shingles that are sent to the tasks at once (8 bytes each); a larger benchmark takes several passes.
 BLOCK_SHINGLES = 2_000_000
@@ -57,25 +57,37 @@ class ItemIndex:
         return out
 
 
-def _item_blocks(items: DataFrame, shingle_words: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """The items' shingle sets, in blocks of about BLOCK_SHINGLES."""
+def _item_blocks(items: DataFrame, shingle_words: int) -> Iterator[tuple[list[int], list[np.ndarray], list[int]]]:
+    """The items' shingle sets, in blocks of about BLOCK_SHINGLES, with the word counts of those shorter than a shingle."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(plain_text(t), shingle_words) for t in batch["text"]]
-            yield pd.DataFrame({"item_id": batch["item_id"].astype("Int64"), "n": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
+            # Only a text of a single shingle can have fewer words than that.
+            words = [len(word_codes(plain_text(t))) if len(s) == 1 else shingle_words for t, s in zip(batch["text"], sets)]
+            yield pd.DataFrame({"item_id": batch["item_id"].astype("Int64"), "n": [len(s) for s in sets], "words": words, "shingles": [s.tobytes() for s in sets]})
 
-    sets = items.select("item_id", "text").mapInPandas(rows, "item_id long, n int, shingles binary").where("n > 0")
+    sets = items.select("item_id", "text").mapInPandas(rows, "item_id long, n int, words int, shingles binary").where("n > 0")
     total = sets.agg(F.sum("n")).first()[0] or 0
     blocks = -(-total // BLOCK_SHINGLES)
     for block in range(blocks):
         got = sets.where(F.pmod(F.xxhash64("shingles"), F.lit(blocks)) == block).orderBy("item_id").collect()
-        yield [r["item_id"] for r in got], [np.frombuffer(r["shingles"], np.uint64) for r in got]
+        yield [r["item_id"] for r in got], [np.frombuffer(r["shingles"], np.uint64) for r in got], sorted({r["words"] for r in got if r["words"] < shingle_words})
 
 
-def _search(index: Broadcast[ItemIndex], shingle_words: int) -> Callable[[pd.Series], pd.Series]:
+def _searched(text: bytes, shingle_words: int, shorter: list[int]) -> np.ndarray:
+    """A document's shingles, and its windows of as many words as the items have that are shorter than a shingle."""
+    found = shingle_set(text, shingle_words)
+    if not shorter:
+        return found
+    codes = word_codes(text)
+    # A document of no more words than the item is a single window already.
+    return np.concatenate([found, *(np.unique(mix(windows(codes, n))) for n in shorter if n < len(codes))])
+
+
+def _search(index: Broadcast[ItemIndex], shingle_words: int, shorter: list[int]) -> Callable[[pd.Series], pd.Series]:
     def search(texts: pd.Series) -> pd.Series:
-        sets = (shingle_set(plain_text(t), shingle_words) for t in texts)
+        sets = (_searched(plain_text(t), shingle_words, shorter) for t in texts)
         return pd.Series([[dict(zip(("item_id", "shared", "n_shingles"), x)) for x in index.value.leaks(s)] for s in sets], dtype=object)
 
     return search
@@ -85,13 +97,13 @@ def leaked_items(items: DataFrame, text: str, *, shingle_words: int = 5, percent
     """A column with the items (LEAK_TYPE) of which a text holds ``percent`` of the shingles.
 
     ``items`` has item_id and text.  Case and ASCII punctuation don't count.  An item
-    with fewer words than a shingle is found only in a text of just those words.
+    with fewer words than a shingle is found where these stand in a row.
     Items and texts that are NULL or have no words match nothing.
     """
     found = F.array().cast(LEAK_TYPE)
-    for ids, sets in _item_blocks(items, shingle_words):
+    for ids, sets, shorter in _item_blocks(items, shingle_words):
         index = items.sparkSession.sparkContext.broadcast(ItemIndex(ids, sets, percent))
-        found = F.concat(found, F.pandas_udf(_search(index, shingle_words), LEAK_TYPE)(text))
+        found = F.concat(found, F.pandas_udf(_search(index, shingle_words, shorter), LEAK_TYPE)(text))
     return found
 
 

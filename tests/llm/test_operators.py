@@ -142,6 +142,13 @@ def test_leaks_are_found_by_containment(docs, spark):
     assert kept.columns == docs.columns and kept.where("doc_id = 0").count() == 0 and kept.where("doc_id = 900").count() == 1
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    texts = [(1, "so it is: Red Green, blue and no more"), (2, "red green"), (3, "red green blue"), (4, "green blue red and more words"), (5, None)]
+    items = spark.createDataFrame([(1, "red green blue"), (2, "green blue"), (3, "more")], "item_id long, text string")
+    found = leaks.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, 1), (1, 2, 1, 1), (1, 3, 1, 1), (3, 1, 1, 1), (3, 2, 1, 1), (4, 2, 1, 1), (4, 3, 1, 1)]
+
+
 def test_licenses(spark):
     text = "\n".join(licenses.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary")).replace(" and ", "\nand ")
     rows = [(1, text), (2, "words\nReleased under the MIT License.\nmore"), (3, None), (4, "no license here")]
