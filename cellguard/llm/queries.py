@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellguard.llm import jaccard, language, layout, leaks, licenses, pieces, quality, sharding, toxicity, warc
+from cellguard.llm import importance, jaccard, language, layout, leaks, licenses, pieces, quality, sharding, toxicity, warc
 from cellguard.session import new_workspace
 
 # The model that segments texts, in the folder that TOKENIZER_DIR names.
@@ -75,3 +75,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document."""
     return pieces.encode_documents(table(spark, folder, "documents"), piece_vocabulary())
+
+
+def importance_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the quarter drawn by it."""
+    return importance.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
