@@ -40,6 +40,42 @@ def merge_feed(table: DataFrame, feed: DataFrame, key: str = "order_id") -> Data
     return kept.unionByName(newest.where(F.coalesce("op", F.lit("")) != "D").select(table.columns))
 
 
+def newest_versions(known: DataFrame | None, arrived: DataFrame, held: DataFrame, run_no: int, key: str = "order_id") -> DataFrame:
+    """What is known of each order after run ``run_no``: its newest version's rank, and whether ``held`` had it before.
+
+    ``known`` is the result of the run before, if any, and ``arrived`` the run's rows.
+    ``newest`` orders versions by ``updated_at``, ``ingested_at``, the earlier run and
+    deletion.  Whole rows aren't kept, so the result stays small.
+    """
+    deleted = F.coalesce(F.col("op") == "D", F.lit(False)).alias("deleted")
+    version = F.struct("updated_at", "ingested_at", F.lit(-run_no).alias("minus_run"), deleted)
+    new = arrived.groupBy(key).agg(F.max(version).alias("newest"))
+    both = new if known is None else new.unionByName(known.select(key, "newest"))
+    # The arrival's orders are few beside the table's, so this looks them up in its key column.
+    before = held.select(key).join(new.select(key), key, "left_semi").withColumn("was_held", F.lit(True))
+    newest = both.groupBy(key).agg(F.max("newest").alias("newest"))
+    return newest.join(before, key, "left").fillna(False, ["was_held"])
+
+
+def load_newest(held: DataFrame, arrived: DataFrame, newest: DataFrame, run_no: int, key: str = "order_id") -> tuple[DataFrame, DataFrame]:
+    """``held`` with the run's newest versions in place, and one row that counts the orders inserted, updated and deleted.
+
+    Only versions that ``newest`` has from this run count; older late rows change
+    nothing.  Loading the same arrival again gives the same table.
+    """
+    won = newest.where(F.col("newest.minus_run") == -run_no).select(key, "newest.deleted", "was_held")
+    ranked = arrived.withColumn("_deleted", F.coalesce(F.col("op") == "D", F.lit(False)))
+    rows = newest_per_key(ranked, [key], ["updated_at", "ingested_at", "_deleted"])
+    loaded = rows.join(won.where("not deleted").select(key), key, "left_semi").select(held.columns)
+    merged = held.join(won.select(key), key, "left_anti").select(held.columns).unionByName(loaded)
+    changes = won.agg(
+        F.count_if(F.expr("not was_held and not deleted")).alias("orders_inserted"),
+        F.count_if(F.expr("was_held and not deleted")).alias("orders_updated"),
+        F.count_if(F.expr("was_held and deleted")).alias("orders_deleted"),
+    )
+    return merged, changes
+
+
 def latest_change_per_key(
     feed: DataFrame, columns: Sequence[str], key: str = "order_id", order_by: str = "ingested_at"
 ) -> DataFrame:
