@@ -109,6 +109,7 @@ def protect_in_key_ranges(
     high_key, rows_read, rows_written and cells_encrypted.
     ``stop_after_commits`` ends the call early, as an interruption would.
     A cell over its column's width in ``widths`` fails the commit it is in.
+    Resuming under another cipher or key raises ``WrongKey``.
     """
     spark = df.sparkSession
     cipher = cipher or MockCipher()
@@ -119,8 +120,10 @@ def protect_in_key_ranges(
     if not whole:
         # Cells are judged once, here; the ranges' counters then read only keys and these numbers.
         masks = eligible_mask(df, columns, cipher=cipher, recognise_own=True).values()
-        stage_by_key(df.withColumn("_cells", sum((m.cast("int") for m in masks), F.lit(0))), key, staged_path)
-    staged = spark.read.parquet(staged_path)
+        counted = df.withColumn("_cells", sum((m.cast("int") for m in masks), F.lit(0)))
+        stage_by_key(with_key_check(counted, columns, cipher), key, staged_path)
+    # The staged copy names the key that its ranges are written with, also after a restart.
+    staged = require_key(spark.read.parquet(staged_path), columns, cipher)
     offsets = partition_offsets(staged)
     total_rows = sum(n for _, n in offsets.values())
     total_ranges = -(-total_rows // rows_per_range)

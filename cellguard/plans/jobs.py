@@ -246,7 +246,11 @@ FROM tb_user
 
 def settle_run_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set the last run's finished tables to COMPLETE from the ledger; one row per step with its outcome."""
-    store = store_for(spark, sf_dir, "settle")
+    return settle_run(store_for(spark, sf_dir, "settle"))
+
+
+def settle_run(store: TableStore) -> DataFrame:
+    """Make up for the status updates that the store's last run lost; one row per step with its outcome."""
     steps = ledger.settled_steps(store.ledger("job_runs"), store.ledger("step_runs"), store.require("migration_config"))
     mark_complete(store, steps.select("table_name", (F.col("outcome") != "not_completed").alias("succeeded")))
     return steps

@@ -7,9 +7,9 @@ For each table of the work list, in run order:
 2. encrypt the eligible cells in one projection and publish the result as a
    new version; the run's counters are observed on the same pass
    (``DataFrame.observe``), so the data is read once;
-3. only after the data is published, mark the table COMPLETE in the control
-   table (a new version of it);
-4. record one step row per table started, and one run row, in the ledger.
+3. record the step in the ledger, where the run has a row since its start;
+4. only then mark the table COMPLETE in the control table (a new version of
+   it), so that a lost status update can be made up for from the ledger.
 
 The first table that fails stops the run; it keeps its old data and status.
 A rerun reads the published versions, skips COMPLETE tables and leaves
@@ -23,10 +23,12 @@ from __future__ import annotations
 
 import logging
 import time
+import traceback
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -275,20 +277,26 @@ def run_migration(store: TableStore, opts: MigrationOptions | None = None) -> Da
     if not plan and opts.fail_on_empty:
         raise NoActiveTables("no active table in the control table")
 
-    run_id = int(time.time() * 1000)
-    started = _now()
+    run = _Run(store, opts)
     results: list[StepResult] = []
     for position, item in enumerate(plan, start=1):
         step = StepResult(item["table_name"], position)
+        # Noted only when a table starts: a run that started none changed nothing and leaves no trace.
+        run.start()
         try:
             _migrate_table(store, item["table_name"], item["columns"], item["key_columns"], step, opts)
         except Exception as exc:  # a cipher or write error fails the table, as a failed chunk would
             step.problem = f"error: {type(exc).__name__}"
             step.status = "FAILED"
+            # The message may hold cell values, so only the place and kind of the error are logged.
+            kind = exc.getCondition() if isinstance(exc, PySparkException) else None
+            log.error("%s failed with %s %s at\n%s", step.table_name, type(exc).__name__, kind or "", "".join(traceback.format_tb(exc.__traceback__)))
         if step.status != "COMPLETE":
             step.rows_read = step.rows_written = step.rows_filtered = 0
             step.cells_encrypted = step.cells_already_protected = 0
         step.end = _now()
+        # In the ledger before the control table: a lost status update can be made up for from there.
+        run.note_step(step)
         if step.status == "COMPLETE" and not opts.dry_run:
             outcome = spark.createDataFrame([(step.table_name, True)], "table_name string, succeeded boolean")
             step.status_updated = not mark_complete(store, outcome)
@@ -296,46 +304,42 @@ def run_migration(store: TableStore, opts: MigrationOptions | None = None) -> Da
         if step.status != "COMPLETE":
             break
 
-    failed = any(r.status != "COMPLETE" for r in results)
-    if results and not opts.dry_run:
-        # A run that started no table changed nothing, so it leaves no trace.
-        _record(store, run_id, started, results, opts, failed)
+    bad = next((r for r in results if r.status != "COMPLETE"), None)
+    run.end(bad)
     out = spark.createDataFrame([r.row() for r in results], STEP_RESULT_SCHEMA)
-    if failed and opts.raise_on_failure:
-        bad = next(r for r in results if r.status != "COMPLETE")
+    if bad is not None and opts.raise_on_failure:
         raise MigrationFailed(f"{bad.table_name}: {bad.problem}")
     return out
 
 
-def _record(
-    store: TableStore, run_id: int, started: datetime, results: list[StepResult], opts: MigrationOptions, failed: bool
-) -> None:
-    spark = store.spark
-    params = [("timestamp", str(run_id)), ("run.id", str(run_id))]
-    if opts.rerun:
-        params.append(("rerun", "true"))
-    bad = next((r for r in results if r.status != "COMPLETE"), None)
-    message = "" if bad is None else f"{bad.table_name}: {bad.problem}"
-    run_row = [(run_id, opts.job_name, params, "FAILED" if failed else "COMPLETED", started, _now(), message)]
-    store.append_ledger("job_runs", spark.createDataFrame(run_row, JOB_RUNS_SCHEMA))
-    step_rows = [
-        (
-            run_id * 1000 + r.run_order,
-            run_id,
-            r.run_order,
-            STEP_PREFIX + r.table_name,
-            "COMPLETED" if r.status == "COMPLETE" else "FAILED",
-            r.rows_read,
-            r.rows_written,
-            r.rows_filtered,
-            r.rows_skipped,
-            r.start,
-            r.end,
-        )
-        for r in results
-    ]
-    if step_rows:
-        store.append_ledger("step_runs", spark.createDataFrame(step_rows, STEP_RUNS_SCHEMA))
+class _Run:
+    """A run's rows in the ledger, each written as soon as it is known; a dry run writes none."""
+
+    def __init__(self, store: TableStore, opts: MigrationOptions):
+        self.store, self.opts = store, opts
+        self.id, self.started = int(time.time() * 1000), _now()
+        self.noted = False
+
+    def _note(self, status: str, end: datetime | None, message: str | None) -> None:
+        params = [("timestamp", str(self.id)), ("run.id", str(self.id))] + ([("rerun", "true")] if self.opts.rerun else [])
+        row = (self.id, self.opts.job_name, params, status, self.started, end, message)
+        self.store.append_ledger("job_runs", self.store.spark.createDataFrame([row], JOB_RUNS_SCHEMA))
+
+    def start(self) -> None:
+        if not self.noted and not self.opts.dry_run:
+            self._note("STARTED", None, None)
+            self.noted = True
+
+    def note_step(self, step: StepResult) -> None:
+        if self.noted:
+            status = "COMPLETED" if step.status == "COMPLETE" else "FAILED"
+            counts = (step.rows_read, step.rows_written, step.rows_filtered, step.rows_skipped)
+            row = (self.id * 1000 + step.run_order, self.id, step.run_order, STEP_PREFIX + step.table_name, status, *counts, step.start, step.end)
+            self.store.append_ledger("step_runs", self.store.spark.createDataFrame([row], STEP_RUNS_SCHEMA))
+
+    def end(self, bad: StepResult | None) -> None:
+        if self.noted:
+            self._note("COMPLETED" if bad is None else "FAILED", _now(), "" if bad is None else f"{bad.table_name}: {bad.problem}")
 
 
 def run_one_table(store: TableStore, table: str, opts: MigrationOptions | None = None) -> DataFrame:

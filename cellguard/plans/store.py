@@ -86,7 +86,10 @@ class TableStore:
         df.coalesce(1).write.mode("append").parquet(self._ledger_path(name))
 
     def ledger(self, name: str) -> DataFrame:
-        """Ledger rows from the source's history plus every row this store appended."""
+        """Ledger rows from the source's history plus every row this store appended.
+
+        A run is noted when it starts and again when it ends; the latter counts.
+        """
         schema = LEDGER_SCHEMAS[name]
         empty = self.spark.createDataFrame([], schema)
         frames = [empty]
@@ -94,6 +97,9 @@ class TableStore:
         if history is not None:
             frames.append(history.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields]))
         appended = try_read_parquet(self.spark, self._ledger_path(name), schema)
+        if appended is not None and name == "job_runs":
+            last = F.max_by(F.struct(*appended.columns), F.col("end_time").isNotNull())
+            appended = appended.groupBy("run_id").agg(last.alias("r")).select("r.*")
         if appended is not None:
             frames.append(appended)
         out = frames[0]

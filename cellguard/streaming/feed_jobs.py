@@ -21,14 +21,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellguard.functions.cells import cell_state
 from cellguard.functions.ciphers import Cipher, MockCipher
+from cellguard.functions.digests import row_digest
 from cellguard.operators.audit import unpack_cells
+from cellguard.operators.key_checks import require_key, with_key_check
 from cellguard.operators.protect import change_set, encrypt_columns
+from cellguard.sources.tables import try_read_parquet
 from cellguard.sources.versions import publish
 
 
@@ -71,6 +74,14 @@ def append_to_table(stream: DataFrame, out: str, checkpoint: str, trigger: dict
     return query
 
 
+def _checked(protected: DataFrame, columns: Sequence[str], out: str, cipher: Cipher) -> DataFrame:
+    """``protected`` with the cipher's key check; raises ``WrongKey`` if ``out`` was written under another key."""
+    written = try_read_parquet(protected.sparkSession, out)
+    if written is not None:
+        require_key(written, columns, cipher)
+    return with_key_check(protected, columns, cipher)
+
+
 def protect_feed(
     stream: DataFrame,
     columns: Sequence[str],
@@ -79,8 +90,14 @@ def protect_feed(
     cipher: Cipher | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append every feed row, with eligible cells of ``columns`` protected, to ``out``."""
-    return append_to_table(encrypt_columns(stream, columns, cipher or MockCipher()), out, checkpoint, trigger)
+    """Append every feed row, with eligible cells of ``columns`` protected, to ``out``.
+
+    Cells that ``cipher`` already protected elsewhere are left alone.  A restart under
+    another cipher or key raises ``WrongKey``.
+    """
+    cipher = cipher or MockCipher()
+    protected = encrypt_columns(stream, columns, cipher, recognise_own=True)
+    return append_to_table(_checked(protected, columns, out, cipher), out, checkpoint, trigger)
 
 
 def feed_change_set(
@@ -92,8 +109,10 @@ def feed_change_set(
     cipher: Cipher | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append, per feed row with an eligible cell, its keys and newly protected cells."""
-    return append_to_table(change_set(stream, keys, columns, cipher or MockCipher()), out, checkpoint, trigger)
+    """Append, per feed row with an eligible cell, its keys and newly protected cells; keys are checked as in ``protect_feed``."""
+    cipher = cipher or MockCipher()
+    changes = change_set(stream, keys, columns, cipher, recognise_own=True)
+    return append_to_table(_checked(changes, columns, out, cipher), out, checkpoint, trigger)
 
 
 def audit_feed(
@@ -128,18 +147,6 @@ def audit_feed(
     return query
 
 
-def row_digest(columns: Sequence[str]) -> Column:
-    """SHA-256 of a row's canonical JSON (NULLs kept, microsecond timestamps)."""
-    fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    return F.sha2(
-        F.to_json(
-            F.struct(*[F.col(c) for c in columns]),
-            {"ignoreNullFields": "false", "timestampFormat": fmt + "XXX", "timestampNTZFormat": fmt},
-        ),
-        256,
-    )
-
-
 def dedupe_feed(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct feed row once, dropping later copies whenever they arrive."""
     cols = stream.columns
