@@ -264,11 +264,12 @@ def eligible_cell_counts(targets: Sequence[Target]) -> DataFrame:
     return _union(frames)
 
 
-def approx_distinct_plaintext(targets: Sequence[Target], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct eligible values per target column."""
+def approx_distinct_plaintext(targets: Sequence[Target], sketch_bits: int = 14) -> DataFrame:
+    """Estimate of distinct eligible values per target column, from a sketch of ``2**sketch_bits`` registers."""
 
     def distinct(v: Column, _: str) -> Sequence[Column]:
-        return (F.approx_count_distinct(F.when(is_eligible(v), v), rsd).cast("double").alias("approx_distinct"),)
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(is_eligible(v), v), sketch_bits))
+        return (F.coalesce(estimate, F.lit(0)).cast("double").alias("approx_distinct"),)
 
     return _union([per_column(t, distinct) for t in targets])
 
