@@ -33,6 +33,9 @@ BASE64_RUN = r"\A[A-Za-z0-9+/=]{24,}\z"
 # Leading repetitions of the mock prefix, without gaps.
 MOCK_LAYERS = r"\A((?:\[ENCRYPTED\])*)"
 
+# What Java's trim() removes at both ends.
+BLANK_CHARS = "".join(map(chr, range(0x21)))
+
 STATE_NULL = "null"
 STATE_BLANK = "blank"
 STATE_PROTECTED = "protected"
@@ -44,6 +47,11 @@ def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column | str) -> Column:
+    """The text without characters up to U+0020 at its ends."""
+    return F.btrim(as_column(c), F.lit(BLANK_CHARS))
+
+
 def has_value(c: Column | str) -> Column:
     """True when the cell is not NULL and holds a character above U+0020."""
     c = as_column(c)

@@ -15,11 +15,13 @@ MODULES = [
     "cellguard.plans.updates",
     "cellguard.plans.history",
     "cellguard.plans.jobs",
+    "cellguard.plans.arrivals",
+    "cellguard.plans.safeguards",
     "cellguard.streaming.queries",
 ]
 TABLES = [
     "migration_config", "table_constraints", "key_column_usage", "crm_customer", "crm_order",
-    "order_item", "tb_user", "order_feed", "job_runs", "step_runs",
+    "order_item", "tb_user", "order_feed", "order_feed_1", "order_feed_2", "order_feed_3", "job_runs", "step_runs",
 ]
 
 
