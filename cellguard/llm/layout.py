@@ -9,6 +9,7 @@ cells are aligned in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -22,7 +23,7 @@ ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 HIDING = re.compile(r"display\s*:\s*none", re.I)
 VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.I)
-# Elements are nested so deep at most; what lies deeper moves up, as in browsers.
+# The tree is so deep at most; what is visible further down moves up, as in browsers.
 DEEPEST = 150
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -63,19 +64,23 @@ def parse(html: str) -> Element:
     """The element tree of a page or fragment."""
     root = Element("html")
     opened = [root]
+    # Where each tag stands among the opened elements, so that none is searched for.
+    places: defaultdict[str, list[int]] = defaultdict(list)
+    last_close = html.rfind(">")
     at = 0
 
+    def pop() -> None:
+        places[opened.pop().tag].pop()
+
     def end(tags: frozenset[str] | set[str], beyond: frozenset[str] | set[str]) -> None:
-        for i in range(len(opened) - 1, 0, -1):
-            if opened[i].tag in tags:
-                del opened[i:]
-                return
-            if opened[i].tag in beyond:
-                return
+        last = max((places[t][-1] for t in tags if places[t]), default=0)
+        if last and last >= max((places[t][-1] for t in beyond if places[t]), default=0):
+            while len(opened) > last:
+                pop()
 
     def add_text(text: str) -> None:
         if opened[-1].tag == "head" and text.strip(" \t\n\r\f"):
-            opened.pop()
+            pop()
         opened[-1].children.append(text)
 
     while at < len(html):
@@ -84,7 +89,8 @@ def parse(html: str) -> Element:
             add_text(unescape(html[at : mark if mark >= 0 else len(html)]))
             if mark < 0:
                 break
-        found = TOKEN.match(html, mark)
+        # Without a bracket to come only a comment can follow.
+        found = TOKEN.match(html, mark) if mark < last_close or html.startswith("<!--", mark) else None
         if not found:
             add_text("<")
             at = mark + 1
@@ -105,17 +111,30 @@ def parse(html: str) -> Element:
         if tag in ("html", "body"):
             continue
         if opened[-1].tag == "head" and tag not in IN_HEAD:
-            opened.pop()
-        opened[-1].children.append(element)
+            pop()
+        if len(opened) < DEEPEST or tag in VOID | RAW:
+            opened[-1].children.append(element)
+        elif not is_unseen(element) and not VISIBILITY.search(element.attributes.get("style", "")):
+            # Its text joins the last element that the tree has room for; a hidden one stays outside.
+            if tag in BLOCKS:
+                opened[-1].children.append(Element("br"))
+            element.children = opened[-1].children
         if tag in RAW:
-            close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
-            element.children.append(html[at : close.start() if close else len(html)])
-            at = close.end() if close else len(html)
-        elif tag not in VOID and len(opened) < DEEPEST:
+            close = re.compile(rf"</{tag}\b", re.I).search(html, at)
+            stop = html.find(">", close.end()) if close else -1
+            element.children.append(html[at : close.start() if stop >= 0 else len(html)])
+            at = stop + 1 if stop >= 0 else len(html)
+        elif tag not in VOID:
+            places[tag].append(len(opened))
             opened.append(element)
     return root
 
 
+def is_unseen(element: Element) -> bool:
+    """Whether an element shows nothing of what it holds."""
+    return element.tag in UNSEEN or is_hidden(element) or element.tag == "dialog" and "open" not in element.attributes
+
+
 def width(text: str) -> int:
     """Columns that a text takes in a fixed-width font."""
     return len(text) if text.isascii() else sum(0 if combining(c) else 1 + (east_asian_width(c) in "WF") for c in text)
@@ -156,7 +175,7 @@ def render(element: Element, page: Page, shown: bool = True, pre: bool = False)
     """Write the visible text of an element to the page."""
     tag, attributes = element.tag, element.attributes
     style = attributes.get("style", "")
-    if tag in UNSEEN or "hidden" in attributes or HIDING.search(style) or tag == "dialog" and "open" not in attributes:
+    if is_unseen(element):
         return
     if change := VISIBILITY.search(style):
         shown = change[1].lower() == "visible"

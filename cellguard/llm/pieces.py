@@ -17,6 +17,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -213,10 +214,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, seed: int = 0)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(shared.value)
         for batch in batches:
-            texts = [utf8(t) if t is not None else None for t in batch.column("text").to_pylist()]
+            texts = batch.column("text")
             seeds = batch.column("seed").to_numpy().view(np.uint64)
-            for part in runs([len(t or b"") for t in texts], RUN_BYTES):
-                own = texts[part]
+            for part in runs(pc.binary_length(texts).fill_null(0).to_pylist(), RUN_BYTES):
+                own = [utf8(t) if t is not None else None for t in texts.slice(part.start, part.stop - part.start).to_pylist()]
                 ids, starts = sampler.encode([t or b"" for t in own], seeds[part])
                 pieces = list(map(shared.value.pieces.__getitem__, ids.tolist()))
                 same = [None if t is None else b"".join(pieces[a:b])[1:] == t for t, a, b in zip(own, starts, starts[1:])]

@@ -29,11 +29,15 @@ SPAN_SCHEMA = "cell int, first_rank long, end_rank long, shard int, first_slot l
 
 
 def ring(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
-    """(cell, shard) of every virtual node, clockwise; at most one node in a cell."""
+    """(cell, shard) of every virtual node, clockwise; at most one node in a cell and at least one for each shard."""
+    if shards > CELLS:
+        raise ValueError(f"the ring has room for {CELLS} shards")
     nodes: dict[int, int] = {}
     for v in range(virtual_nodes):
         for shard in range(shards):
             at = int.from_bytes(blake2b(f"{shard}/{v}".encode(), digest_size=8).digest(), "big") % CELLS
+            while not v and at in nodes:
+                at = (at + 1) % CELLS
             nodes.setdefault(at, shard)
     return sorted(nodes.items())
 

@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import time
 import zlib
 from base64 import b64encode
 from collections import Counter
@@ -15,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cellguard.llm import dialogue, fingerprints, importance
+import corpus_pipeline
+from cellguard.llm import dialogue, fingerprints, importance, layout, sharding
 from cellguard.session import shared_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -165,3 +167,35 @@ def test_fingerprints_tell_edited_texts_from_others(spark):
         assert 0.4 < fingerprints.bit_likeness(got[i], b64encode(edited).decode()) < 0.95 and fingerprints.bit_likeness(got[i], got[(i - 1) % 40]) < 0.2
     assert fingerprints.bit_likeness(None, "") == 1 and fingerprints.bit_likeness(got[0], "") == 0
     assert fingerprints.corpus_rarity(docs.limit(0)).shape == place.shape
+
+
+def test_rows_of_files_are_told_apart_without_writing_them(spark, tmp_path):
+    rows = spark.range(0, 300, 1, 3).selectExpr("id % 7 as doc_id", "'same text' as text", "id as row")
+    rows.write.parquet(str(tmp_path / "docs"))
+    docs = corpus_pipeline.numbered(spark, spark.read.parquet(str(tmp_path / "docs")), "row_")
+    seen = [{r["row"]: r["row_"] for r in docs.repartition(n).collect()} for n in (1, 5)]
+    assert seen[0] == seen[1] and len(set(seen[0].values())) == 300
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    assert kept.count() == 1 and kept.columns == ["doc_id", "text", "row"]
+    empty = spark.read.parquet(str(tmp_path / "docs")).limit(0)
+    assert corpus_pipeline.keep_one_of_each(spark, empty, "").count() == 0
+
+
+def test_hidden_text_stays_hidden_at_any_depth():
+    inner = '<p hidden>secret</p>seen<div>more</div><span style="display:none">x<b>y</b></span>'
+    for depth in (1, 148, 149, 3_000):
+        page = "<div>" * depth + inner + "</div>" * depth + "<p>after"
+        assert layout.visible_text(page) == "seen\nmore\n\nafter"
+
+
+def test_bad_markup_takes_time_in_proportion():
+    started = time.monotonic()
+    for piece in ("<a ", "<title>x</title ", "<b></i>"):
+        layout.visible_text(piece * 30_000)
+    assert time.monotonic() - started < 10
+
+
+def test_every_shard_has_a_node():
+    assert {s for _, s in sharding.ring(20_000, 4)} == set(range(20_000))
+    with pytest.raises(ValueError):
+        sharding.ring(sharding.CELLS + 1, 1)
