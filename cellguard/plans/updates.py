@@ -11,6 +11,7 @@ from cellguard.operators.key_checks import require_key, with_key_check
 from cellguard.plans.common import CUSTOMER_TARGETS, ORDER_TARGETS, load
 from cellguard.plans.store import TableStore
 from cellguard.session import new_workspace
+from cellguard.sources.buckets import update_bucketed, write_bucketed
 
 FEED_CHANGE_COLUMNS = ("recipient_name", "recipient_phone")
 ORDER_COLS = [
@@ -101,6 +102,20 @@ WHERE rn = 1
 COMPACT_ORDER_FEED_SQL = _COMPACT_SQL
 
 
+# Buckets for about as many cores; on a large table, so many that each has about a gigabyte.
+ORDER_BUCKETS = 64
+
+
+def update_bucketed_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """crm_order kept in buckets by order_id and updated from each order's latest feed row without being shuffled again."""
+    root = new_workspace(spark, "buckets")
+    write_bucketed(load(spark, sf_dir, "crm_order").repartition(ORDER_BUCKETS, "order_id"), f"{root}/1", "order_id", ORDER_BUCKETS)
+    return update_bucketed(spark, f"{root}/1", f"{root}/2", _feed_changes(spark, sf_dir), "order_id", FEED_CHANGE_COLUMNS)
+
+
+UPDATE_BUCKETED_ORDERS_SQL = APPLY_CHANGES_SQL
+
+
 def merge_feed_into(store: TableStore, table: str, feed_table: str, columns, cipher=None) -> DataFrame:
     """Upsert the feed into the table, protect ``columns``, and publish the result as a new version.
 

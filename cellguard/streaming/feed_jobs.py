@@ -13,12 +13,13 @@ as ``{"processingTime": "1 minute"}`` to keep it running as a service.
   key, arrival time and newly protected cells.
 * ``audit_feed`` - a running count of cell states; state is one counter per
   (column, state), so it never grows with the data.
-* ``dedupe_feed`` - drop redelivered copies however far apart they arrive.
-  The state keeps a SHA-256 digest of each distinct row instead of the row.
+* ``dedupe_feed`` - drop redelivered copies however far apart they arrive,
+  by digests stored beside the rows already written; it keeps no state.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from cellguard.functions.digests import row_digest
 from cellguard.operators.audit import unpack_cells
 from cellguard.operators.key_checks import require_key, with_key_check
 from cellguard.operators.protect import change_set, encrypt_columns
-from cellguard.sources.tables import try_read_parquet
+from cellguard.sources.tables import matching_paths, try_read_parquet
 from cellguard.sources.versions import publish
 
 
@@ -53,6 +54,8 @@ def _run(query: StreamingQuery) -> None:
 # Process everything that has arrived, then stop.  Pass e.g.
 # {"processingTime": "1 minute"} to keep a job running as a service.
 UNTIL_CAUGHT_UP = {"availableNow": True}
+# The column that holds the digests of rows already written.
+DIGEST = "_digest"
 
 
 def append_to_table(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -147,8 +150,43 @@ def audit_feed(
     return query
 
 
-def dedupe_feed(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each distinct feed row once, dropping later copies whenever they arrive."""
-    cols = stream.columns
-    unique = stream.withColumn("_digest", row_digest(cols)).dropDuplicates(["_digest"]).select(*cols)
-    return append_to_table(unique, out, checkpoint, trigger)
+def dedupe_feed(
+    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, *, arrived: str | None = None
+) -> StreamingQuery:
+    """Append each distinct feed row once, dropping later copies whenever they arrive; read with ``read_distinct_feed``.
+
+    Rows are known by digests that are stored beside them, so the stream itself keeps no
+    state.  ``arrived`` names a column, such as the arrival time, by whose range the
+    stored rows are narrowed down: copies agree in it too.  A micro-batch that is
+    repeated after a stop is written once.
+    """
+    spark, columns = stream.sparkSession, stream.columns
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        if matching_paths(spark, f"{out}/{batch_id:012d}-*/_SUCCESS"):
+            return
+        rows = batch.select(*columns, row_digest(columns).alias(DIGEST)).dropDuplicates([DIGEST])
+        before = _distinct_folders(spark, out)
+        if before:
+            known = spark.read.parquet(*before)
+            if arrived is not None:
+                first, last, unknown = batch.agg(F.min(arrived), F.max(arrived), F.bool_or(F.col(arrived).isNull())).first()
+                known = known.where(F.col(arrived).between(F.lit(first), F.lit(last)) | (F.col(arrived).isNull() & F.lit(bool(unknown))))
+            rows = rows.join(known.select(DIGEST), DIGEST, "left_anti").select(*columns, DIGEST)
+        rows.write.parquet(f"{out}/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    trigger = trigger or UNTIL_CAUGHT_UP
+    query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep_new).trigger(**trigger).start()
+    if trigger == UNTIL_CAUGHT_UP:
+        _run(query)
+    return query
+
+
+def _distinct_folders(spark: SparkSession, out: str) -> list[str]:
+    return [p.removesuffix("/_SUCCESS") for p in matching_paths(spark, f"{out}/*/_SUCCESS")]
+
+
+def read_distinct_feed(spark: SparkSession, out: str, schema) -> DataFrame:
+    """The rows that ``dedupe_feed`` has written so far; ``schema`` is the feed's."""
+    folders = _distinct_folders(spark, out)
+    return spark.read.parquet(*folders).drop(DIGEST) if folders else spark.createDataFrame([], schema)

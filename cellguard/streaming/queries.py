@@ -80,8 +80,9 @@ STREAMING_AUDIT_SQL = "\nUNION ALL\n".join(
 def feed_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct feed row exactly once."""
     root = new_workspace(spark, "feed-dedupe")
-    feed_jobs.dedupe_feed(_stream(spark, sf_dir), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out")
+    stream = _stream(spark, sf_dir)
+    feed_jobs.dedupe_feed(stream, f"{root}/out", f"{root}/checkpoint", arrived="ingested_at")
+    return feed_jobs.read_distinct_feed(spark, f"{root}/out", stream.schema)
 
 
 FEED_DEDUPE_SQL = "SELECT DISTINCT * FROM order_feed"

@@ -14,15 +14,17 @@ from cellguard.functions.ciphers import aes_ecb, aes_gcm
 from cellguard.functions.digits import DigitCipher
 from cellguard.operators.copies import unregistered_copies
 from cellguard.operators.formats import outcome, protect_digits
-from cellguard.operators.key_checks import WrongKey
+from cellguard.operators.key_checks import WrongKey, key_fits, with_key_check
 from cellguard.operators.name_index import NameIndex, orders_naming
 from cellguard.operators.proofs import compare_by_month
 from cellguard.operators.ranges import protect_in_key_ranges, read_ranges_output
+from cellguard.operators.updates import apply_changes
 from cellguard.plans import arrivals, jobs, safeguards
 from cellguard.plans.common import ORDER_TARGETS, TEST_KEY, TEST_NEW_KEY, load
 from cellguard.plans.migration import MigrationOptions, run_migration
 from cellguard.plans.store import TableStore
 from cellguard.session import new_workspace
+from cellguard.sources import buckets
 from cellguard.streaming import feed_jobs
 from compare import duck_rows, duck_views, spark_rows
 
@@ -251,3 +253,35 @@ def test_bound_ciphertext_opens_only_at_home(spark):
     assert copied.where(cipher.decrypt("w", place("t", "w", ["id"])).isNotNull()).isEmpty()
     got = sorted(map(tuple, moved_cells(copied, "t", ["id"], ["v", "w"], cipher).collect()))
     assert got == [(1, "w", ["1"], "v"), (2, "w", ["1"], "v")]
+
+
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_bucketed_updates_shuffle_the_changes_only(spark, sf_dir, partitions):
+    orders, root = load(spark, sf_dir, "crm_order"), new_workspace(spark, "buckets")
+    orders = with_key_check(orders, ["recipient_name"], aes_ecb(TEST_KEY))
+    buckets.write_bucketed(orders.repartition(16, "order_id"), f"{root}/1", "order_id", 16)
+    changes = orders.where("order_id % 3 = 0").select("order_id", F.lit("new").alias("status"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = buckets.updated_rows(buckets.read_bucketed(spark, f"{root}/1", "order_id"), changes, "order_id", ["status"])
+        text = plan._jdf.queryExecution().executedPlan().toString()
+        assert text.count("Exchange") == 1 and "Exchange" not in text.split("FileScan")[0]
+        written = buckets.update_bucketed(spark, f"{root}/1", f"{root}/2", changes, "order_id", ["status"])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert spark_rows(written) == spark_rows(apply_changes(orders, changes, ["order_id"], ["status"]))
+    assert key_fits(written, ["recipient_name"], aes_ecb(TEST_KEY)) and not key_fits(written, ["recipient_name"], aes_ecb(TEST_NEW_KEY))
+
+
+def test_late_copies_are_dropped_without_state(spark, sf_dir):
+    root, feed = new_workspace(spark, "distinct"), load(spark, sf_dir, "order_feed")
+    for n, name in enumerate(FEEDS):
+        load(spark, sf_dir, name).write.parquet(f"{root}/in/{n}")
+        source = feed_jobs.read_feed_stream(spark, f"{root}/in/*", feed.schema, max_files_per_trigger=1)
+        query = feed_jobs.dedupe_feed(source, f"{root}/out", f"{root}/progress", arrived="ingested_at")
+        assert not query.lastProgress["stateOperators"]
+    got = feed_jobs.read_distinct_feed(spark, f"{root}/out", feed.schema)
+    assert spark_rows(got) == spark_rows(feed.distinct())
