@@ -45,6 +45,7 @@ SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
         "derived from this software without specific prior written permission."
     ),
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
     "apache-use": "you may not use this file except in compliance with the License.",
     "apache-under": 'Licensed under the Apache License, Version 2.0 (the "License")',
     # Where only line breaks and full stops part sentences, the notice is a single one.
@@ -61,6 +62,8 @@ WORDINGS = {
     "apache-address": ["https://www.apache.org/licenses/LICENSE-2.0"],
     "mpl-copy": ["If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
 }
+# This sentence names the organisation, and whoever it is, the rest tells it.
+NAMES_ORGANISATION = ("bsd-names", "used to endorse or promote products derived from this software")
 # The GNU licenses share a notice that fills in name and version; a comma or a semicolon stands before the version.
 GNU = {
     "GPL-2.0": ("GNU General Public License", "2"),
@@ -95,6 +98,7 @@ NOTICES = ["", "This work is ", "This software is ", "This project is ", "This f
 VERBS = ["licensed under", "released under", "distributed under"]
 # Licenses by the identifiers that stand in a row; longer rules first.
 RULES = [
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice", "as-is"]),
@@ -113,7 +117,7 @@ RULES = [
     ("All-Rights-Reserved", ["reserved"]),
 ]
 # Every known sentence holds one of these.
-MARKERS = ["licen", "permi", "reserved", "redistribution", "warrant", "unencumbered", "released", "distributed", "public domain"]
+MARKERS = ["licen", "permi", "reserved", "redistribution", "warrant", "unencumbered", "released", "distributed", "public domain", "acknowledgement"]
 PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "\t\r\n“”‘’ "
 MARK = "\x01"
 
@@ -142,12 +146,31 @@ def known_sentences() -> dict[str, str]:
     return known
 
 
+# A line with license identifiers, combined by AND and OR; WITH adds an exception to the one before it.
+SPDX = r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9.+-]+\)*(?: (?:AND|OR|WITH) \(*[A-Za-z0-9.+-]+\)*)*)"
+
+
+def declared_ids(text: str) -> Column:
+    """The licenses that SPDX lines of a text declare; older GNU identifiers take their present form."""
+    lines = F.regexp_extract_all(text, F.lit(SPDX), 1)
+    names = F.flatten(F.transform(lines, lambda x: F.split(F.translate(F.regexp_replace(x, " WITH [^ ]+", ""), "()", ""), " (?:AND|OR) ")))
+    current = F.transform(names, lambda n: F.regexp_replace(F.regexp_replace(n, r"^([AL]?GPL-[0-9.]+)\+$", "$1-or-later"), r"^([AL]?GPL-[0-9.]+)$", "$1-only"))
+    return F.when(F.contains(text, F.lit("SPDX-License-Identifier:")), current).otherwise(F.array().cast("array<string>"))
+
+
 def sentence_ids(text: str, boundary: str) -> Column:
     """The identifiers of the known sentences of a text, in order; ``boundary`` is a pattern for what parts sentences."""
     known = F.create_map(*[F.lit(x) for pair in known_sentences().items() for x in pair])
+
+    def identify(sentence: Column) -> Column:
+        name, wording = NAMES_ORGANISATION
+        # A notice may go on to say where the license is.
+        notice = F.when(F.contains(sentence, F.lit(" see ")), F.element_at(known, F.trim(F.regexp_replace(sentence, " see .*", ""))))
+        return F.coalesce(F.element_at(known, F.trim(sentence)), F.when(F.contains(sentence, F.lit(wording)), name), notice)
+
     marked = F.regexp_replace(text, boundary, MARK)
     plain = F.regexp_replace(F.translate(F.lower(marked), PUNCTUATION, " " * len(PUNCTUATION)), " {2,}", " ")
-    found = F.filter(F.transform(F.split(plain, MARK), lambda s: F.element_at(known, F.trim(s))), lambda x: x.isNotNull())
+    found = F.filter(F.transform(F.split(plain, MARK), identify), lambda x: x.isNotNull())
     marked = reduce(or_, [F.contains(F.lower(text), F.lit(m)) for m in MARKERS])
     return F.when(marked, found).otherwise(F.array().cast("array<string>"))
 
@@ -171,14 +194,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     Sentences end at . ! ? : or ; before white space and at blank lines, as licenses
     are often wrapped; a line of punctuation only, as in comments, counts as blank; one-line notices also count where only a line break sets
-    them apart.  NULL and empty texts have no license.  Repeated rows each get their
+    them apart.  Identifiers in SPDX lines count as they stand.  NULL and empty texts have no license.  Repeated rows each get their
     result; other columns are ignored.
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     wrapped = sentence_ids("text", r"[.!?:;]\s+|\n[\s\p{Punct}]*\n")
     lines = sentence_ids("text", r"[.!?:;]?\s*\n|[.!?]\s+")
     # Each text is scanned once, before the rules refer to its identifiers many times.
-    ids = text.select("doc_id", F.explode(F.array(F.struct(wrapped.alias("wrapped"), lines.alias("lines")))).alias("ids"))
+    ids = text.select("doc_id", F.explode(F.array(F.struct(wrapped.alias("wrapped"), lines.alias("lines"), declared_ids("text").alias("declared")))).alias("ids"))
     best = F.when(F.size("ids.lines") > F.size("ids.wrapped"), F.col("ids.lines")).otherwise(F.col("ids.wrapped"))
-    both = F.array_union(licenses_of(F.col("ids.wrapped")), licenses_of(F.col("ids.lines")))
+    both = F.array_union(F.array_union(licenses_of(F.col("ids.wrapped")), licenses_of(F.col("ids.lines"))), F.col("ids.declared"))
     return ids.select("doc_id", both.alias("licenses"), best.alias("sentence_ids"))

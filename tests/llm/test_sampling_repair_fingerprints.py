@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from cellguard.llm import dialogue, fingerprints, importance, layout, sharding
+from cellguard.llm import dialogue, fingerprints, importance, layout, licenses, sharding
 from cellguard.session import shared_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -199,3 +199,38 @@ def test_every_shard_has_a_node():
     assert {s for _, s in sharding.ring(20_000, 4)} == set(range(20_000))
     with pytest.raises(ValueError):
         sharding.ring(sharding.CELLS + 1, 1)
+
+
+BSD_CLAUSES = [
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following\n"
+    "   disclaimer in the documentation and/or other materials provided with the distribution.",
+]
+ADVERTISING = (
+    "3. All advertising materials mentioning features or use of this software must display the following acknowledgement:\n"
+    "This product includes software developed by the University of Somewhere."
+)
+ENDORSEMENT = (
+    "Neither the name of the University nor the names of its contributors may be used to endorse or promote products\n"
+    "derived from this software without specific prior written permission."
+)
+
+
+@pytest.mark.parametrize(
+    "text, found",
+    [
+        ("\n".join(BSD_CLAUSES), ["BSD-2-Clause"]),
+        ("\n".join([*BSD_CLAUSES, "3. " + ENDORSEMENT]), ["BSD-3-Clause"]),
+        ("\n".join([*BSD_CLAUSES, ADVERTISING, "4. " + ENDORSEMENT]), ["BSD-4-Clause"]),
+        ("Some words. Licensed under the MIT license, see LICENSE.", ["MIT"]),
+        ("This project is licensed under the Apache License 2.0 - see the LICENSE file for details.", ["Apache-2.0"]),
+        ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+        ("// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR Apache-2.0", ["GPL-2.0-or-later", "Apache-2.0"]),
+        ("Please see our license page.", []),
+        (None, []),
+    ],
+)
+def test_licenses_by_their_clauses_notices_and_identifiers(spark, text, found):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert licenses.scan_licenses(docs).first()["licenses"] == found
