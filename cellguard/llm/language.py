@@ -1,7 +1,7 @@
 """Language identification by Bayesian evidence fusion.
 
-For each candidate language, the log-likelihood of a text's letter trigrams is
-added to that of the language its markup declares and to a prior for where it
+For each candidate language, the likelihood of a text's letter trigrams is
+multiplied by that of the language its markup declares and by a prior for where it
 comes from.  Priors are smoothed down a hierarchy: those of an address suffix lean
 on all rows, those of a host on its suffix, the more so the fewer rows there are.
 How far to trust a declaration, and all priors, come from grouped sums over the
@@ -30,11 +30,16 @@ BUCKETS = 1 << 16
 BACKGROUND = BUCKETS / 2
 # So many languages are counted or fetched at once, to bound memory.
 LANGUAGES_AT_ONCE = 50
-# A text counts as at most so many independent trigrams: neighbours say much the same, and a
-# text of mixed languages shouldn't outvote all other evidence by its length.
-MOST_TRIGRAMS = 20
+# No language is ruled out entirely, so that chances can be multiplied.
+LEAST_CHANCE = 1e-300
+# Only well-formed codes name a language; junk in a label column doesn't.
+LANGUAGE_CODE = "^[a-z]{2,3}$"
 # Rows' worth of the wider prior that a host or suffix starts with.
 SMOOTHING = 5.0
+# What isn't text in a page.  Each part matches up to its end or that of the page, so no character is
+# searched twice; the end tags of scripts and styles are tags of their own.
+MARKUP = r"(?is)<(script|style)\b.*?(?=</\1\b|\z)|<!--.*?(?:-->|\z)|<[a-z/!?][^>]*(?:>|\z)|&\w+;"
+DECLARED = r"(?i)<html\b[^<>]*?\slang\s*=\s*[\"']?([a-zA-Z]+)"
 NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 TO_SPACE = bytes.maketrans(NOT_LETTERS, b" " * len(NOT_LETTERS))
 
@@ -53,21 +58,22 @@ class TrigramModel:
     languages: list[str]
     log_shares: np.ndarray  # by bucket and language
 
-    def evidence(self, text: str | None) -> list[float] | None:
-        """The log-likelihood in each language; None for a text without letters or a model without languages."""
+    def evidence(self, text: str | None) -> np.ndarray | None:
+        """The chance of each language if only the text counts; None for a text without letters or a model without languages."""
         found = trigrams(text)
         if not len(found) or not self.languages:
             return None
         # Long texts are summed in pieces, to bound memory.
         piece = 4_000_000 // len(self.languages) + 1
         total = sum(self.log_shares[found[i : i + piece]].sum(axis=0, dtype=np.float64) for i in range(0, len(found), piece))
-        return (total / len(found) * min(len(found), MOST_TRIGRAMS)).tolist()
+        # Every letter stands in three trigrams, but is evidence only once.
+        return np.maximum(_softmax(total[None] / 3)[0], LEAST_CHANCE)
 
 
 def primary(lang: str) -> Column:
-    """The language of a tag in lower case, without script and region; NULL for an undetermined one."""
+    """The language of a tag in lower case, without script and region; NULL for an undetermined or malformed one."""
     tag = F.regexp_extract(F.lower(lang), "^[^-_]*", 0)
-    return F.when(~tag.isin("", "und"), tag)
+    return F.when(tag.rlike(LANGUAGE_CODE) & (tag != "und"), tag)
 
 
 def train(texts: DataFrame, *, rows: int = TRAINING_ROWS) -> TrigramModel:
@@ -121,7 +127,7 @@ def _evidence(model: Broadcast[TrigramModel]) -> Callable[[pd.Series], pd.Series
 
 
 def text_evidence(model: TrigramModel, df: DataFrame, text: Column | str) -> Column:
-    """A column with the log-likelihood of a text in each of the model's languages."""
+    """A column with the chance of each of the model's languages if only the text counts."""
     return F.pandas_udf(_evidence(df.sparkSession.sparkContext.broadcast(model)), "array<double>")(text)
 
 
@@ -131,19 +137,15 @@ def _softmax(logs: np.ndarray) -> np.ndarray:
     return parts / parts.sum(axis=1, keepdims=True)
 
 
-def _own_chances(evidence: pd.Series) -> pd.Series:
-    return pd.Series([None if e is None else _softmax(np.asarray(e)[None])[0] for e in evidence], dtype=object)
-
-
 def _verdicts(languages: list[str], total: np.ndarray) -> Callable[..., pd.DataFrame]:
-    """Fuses rows' evidence and own chances with the sums of those that share their declaration, suffix and host."""
+    """Fuses rows' evidence with the sums of those that share their declaration, suffix and host."""
 
-    def judge(evidence: pd.Series, own: pd.Series, declared: pd.Series, suffix: pd.Series, host: pd.Series) -> pd.DataFrame:
+    def judge(evidence: pd.Series, declared: pd.Series, suffix: pd.Series, host: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame({"lang": None, "confidence": 0.0, "text_lang": None}, index=range(len(evidence)), dtype=object)
         known = np.flatnonzero(evidence.notna())
         step = 100_000 // max(1, len(languages)) + 1
         for at in (known[i : i + step] for i in range(0, len(known), step)):
-            logs, mine, *groups = (np.stack(x.iloc[at].to_list()) for x in (evidence, own, declared, suffix, host))
+            mine, *groups = (np.stack(x.iloc[at].to_list()) for x in (evidence, declared, suffix, host))
             # What the other rows of each group say.
             every, declaring, *places = (np.maximum(x - mine, 0) for x in (total, *groups))
             prior = (every + 1) / (every.sum(axis=1, keepdims=True) + len(languages))
@@ -151,7 +153,7 @@ def _verdicts(languages: list[str], total: np.ndarray) -> Callable[..., pd.DataF
                 prior = (place + SMOOTHING * prior) / (place.sum(axis=1, keepdims=True) + SMOOTHING)
             # How often rows of a language declare what this one does.
             trust = (declaring + 0.5) / (every + 1)
-            chances = _softmax(logs + np.log(prior) + np.log(trust))
+            chances = _softmax(np.log(mine) + np.log(prior) + np.log(trust))
             out.iloc[at, 0] = [languages[i] for i in chances.argmax(axis=1)]
             out.iloc[at, 1] = chances.max(axis=1)
             out.iloc[at, 2] = [languages[i] for i in mine.argmax(axis=1)]
@@ -170,12 +172,11 @@ def fuse(rows: DataFrame, languages: list[str]) -> DataFrame:
     text doesn't count towards its priors.
     """
     shared_dir(rows.sparkSession)
-    own = F.pandas_udf(_own_chances, "array<double>")("evidence")
-    rows = rows.withColumn("own", own).withColumn("declared", F.lower("declared")).checkpoint()
+    rows = rows.withColumn("declared", F.lower("declared")).checkpoint()
     known = rows.where("evidence is not null")
 
     def sums(*by: str) -> DataFrame:
-        return known.groupBy(*by).agg(F.array(*[F.sum(F.col("own")[i]) for i in range(len(languages))]).cast("array<double>").alias("_".join(["sum", *by])))
+        return known.groupBy(*by).agg(F.array(*[F.sum(F.col("evidence")[i]) for i in range(len(languages))]).cast("array<double>").alias("_".join(["sum", *by])))
 
     total = np.array([x or 0.0 for x in sums().first()[0]])
     joined = rows
@@ -185,19 +186,22 @@ def fuse(rows: DataFrame, languages: list[str]) -> DataFrame:
         match = [joined[c].eqNullSafe(other[f"{c}_"]) for c in by]
         joined = joined.join(other, match, "left").drop(*[f"{c}_" for c in by])
     judge = F.pandas_udf(_verdicts(languages, total), "lang string, confidence double, text_lang string")
-    found = joined.select("id", "declared", judge("evidence", "own", "sum_declared", "sum_suffix", "sum_suffix_host").alias("found"))
+    found = joined.select("id", "declared", judge("evidence", "sum_declared", "sum_suffix", "sum_suffix_host").alias("found"))
     return found.select("id", "found.*", "declared")
 
 
 def identify_pages(pages: DataFrame, model: TrigramModel) -> DataFrame:
     """The language of every web page (page_id, url, html): see ``fuse``; the key is page_id.
 
-    The text is what remains without scripts, styles, comments and tags; the
-    declared language is the primary one of the html element's lang attribute.
+    The text is what remains without scripts, styles, comments and tags; one that
+    doesn't end takes the rest of the page, as in a browser.  The declared language
+    is the primary one of the html element's lang attribute.  A page without html or
+    letters has no language.  Pages without url form one group; repeated rows count
+    and return as often as they stand there, and other columns are ignored.
     """
-    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;", " ")
+    text = F.regexp_replace("html", MARKUP, " ")
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
-    declared = F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-zA-Z]+)", 1)
+    declared = F.regexp_extract("html", DECLARED, 1)
     rows = pages.select(
         F.col("page_id").alias("id"), text_evidence(model, pages, text).alias("evidence"), F.nullif(declared, F.lit("")).alias("declared"),
         F.regexp_extract(host, r"([^.]*)$", 1).alias("suffix"), host.alias("host"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import time
 from collections import Counter
 from hashlib import sha1
 
@@ -259,26 +260,55 @@ def test_toxicity_and_language_on_held_out_labels(spark, data_root):
 
 
 def test_rare_languages_are_recognised(spark):
-    """200 made-up languages, each with its own syllables and 0.1 % of the texts or less, beside a common one."""
+    """200 made-up languages (with codes for local use), each with its own syllables and 0.1 % of the texts or less, beside a common one."""
     shared_dir(spark)
     rng = random.Random(3)
-    syllables = {f"x{i}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)] for i in range(201)}
+    codes = [f"q{a}{b}" for a in "abcdefgh" for b in "abcdefghijklmnopqrstuvwxyz"][:201]
+    syllables = {x: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)] for x in codes}
 
     def text(lang):
         return " ".join("".join(rng.choices(syllables[lang], k=2)) for _ in range(40))
 
-    labels = ["x0"] * 4000 + [f"x{i}" for i in range(1, 201) for _ in range(4)]
+    labels = codes[:1] * 4000 + [x for x in codes[1:] for _ in range(4)]
     docs = spark.createDataFrame([(i, text(x), x, "s") for i, x in enumerate(labels)], "doc_id long, text string, lang string, source string")
     pages = [(i, f"http://h{i}.org/", f"<html lang={x}>{text(x)}") for i, x in enumerate(syllables)]
     found = language.identify_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), language.train(docs)).collect()
     assert {r["page_id"]: r["lang"] for r in found} == dict(enumerate(syllables))
     unlabelled = language.train(docs.withColumn("lang", F.lit("und")))
     assert [r["lang"] for r in language.identify_pages(spark.createDataFrame(pages[:1], "page_id long, url string, html string"), unlabelled).collect()] == [None]
-    wrong = spark.createDataFrame([(9000, text("x0"), "x7", "s"), (9001, text("x7"), "x7", "s")], docs.schema)
+    wrong = spark.createDataFrame([(9000, text(codes[0]), codes[7], "s"), (9001, text(codes[7]), codes[7], "s")], docs.schema)
     kept = {r["doc_id"] for r in language.drop_unidentified(docs.union(wrong)).collect()}
     assert kept == {*range(len(labels)), 9001}
 
 
+def _labelled(rng, alphabets, rows):
+    """Made-up texts of 40 words from each language's own letters."""
+    return [(i, " ".join("".join(rng.choices(alphabets[x], k=5)) for _ in range(40)), x, "s") for i, x in enumerate(list(alphabets) * rows)]
+
+
+def test_a_long_text_outweighs_its_address(spark):
+    shared_dir(spark)
+    rng = random.Random(4)
+    alphabets = {"da": "abcdefgh", "nb": "efghijkl"}
+    docs = _labelled(rng, alphabets, 50)
+    model = language.train(spark.createDataFrame(docs + [(900 + i, "x y z", f"junk{i}", "s") for i in range(9)], "doc_id long, text string, lang string, source string"))
+    assert model.languages == ["da", "nb"]
+    pages = [(i, "http://h.no/", f"<html lang=nb><p>{text}") for i, text, lang, _ in docs * 4 if lang == "nb"]
+    pages += [(900, "http://h.no/", "<html lang=nb>" + " ".join(t for _, t, x, _ in docs if x == "da")), (901, "http://h.no/", "<html lang=nb>"), (902, None, None)]
+    found = language.identify_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), model)
+    assert found.count() == len(pages)
+    assert {r["page_id"]: r["lang"] for r in found.where("page_id >= 900").collect()} == {900: "da", 901: None, 902: None}
+    assert language.identify_pages(spark.createDataFrame([], "page_id long, url string, html string"), model).collect() == []
+
+
+@pytest.mark.parametrize("part", ["<script ", "<a ", "<!-- ", "<html ", "<html lang ", "</script ", "<style></styl", "&a"])
+def test_unclosed_markup_is_read_in_linear_time(spark, part):
+    page = spark.createDataFrame([("shown<p>" + part * (2_000_000 // len(part)),)], "html string")
+    start = time.monotonic()
+    text, _ = page.select(F.regexp_replace("html", language.MARKUP, " "), F.regexp_extract("html", language.DECLARED, 1)).first()
+    assert text.startswith("shown") and time.monotonic() - start < 5
+
+
 def test_stages_take_odd_and_empty_tables(spark, sf_dir, docs):
     plain = docs.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
     for rows in (plain, plain.limit(0)):
