@@ -5,7 +5,8 @@ page's own record, the others in ``continuation`` records right after it, as the
 WARC standard describes.  Reading streams the archives and returns one row for
 each chunk, keyed by record and chunk number.  Every chunk carries the number of
 payload bytes and the payload's SHA-1 up to and including it, so the last chunk
-vouches for the whole payload and no task ever holds a whole one.
+vouches for the whole payload.  Only the text of the row being written is ever whole
+in memory; all else, reading included, goes chunk by chunk.
 
 Archives are written and read by Spark's own text source, which passes bytes
 through unchanged: the blank line that ends a WARC header and the one that ends
@@ -50,33 +51,27 @@ def _header(kind: str, own_id: str, length: int, fields: dict[str, object]) -> b
     return "\r\n".join([*lines, f"Content-Length: {length}"]).encode("utf-8", "surrogatepass")
 
 
-def page_records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, chunk_bytes: int) -> Iterator[bytes]:
-    """Headers and blocks in turn, each to be followed by a blank line."""
-    own = record_id(page_id)
-    digest = b32encode(sha1(payload).digest()).decode()
+def chunk_record(page_id: int | None, url: str | None, refers_to: int | None, size: int, digest: str, number: int, data: bytes, chunk_bytes: int) -> tuple[bytes, bytes]:
+    """Header and block of the record for chunk ``number`` (from 0) of a payload; a blank line follows each.
+
+    ``size`` and ``digest`` (SHA-1 in hexadecimal) are those of the whole payload.
+    """
+    own, last = record_id(page_id), max(0, size - 1) // chunk_bytes
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}{GAP}".encode()
+    segment = {"WARC-Segment-Number": number + 1} if last and refers_to is None else {}
+    if segment and number == last:
+        segment["WARC-Segment-Total-Length"] = len(http) + size
+    if number:
+        return _header("continuation", record_id(f"{page_id}/{number + 1}"), len(data), {"WARC-Segment-Origin-ID": own} | segment), data
     fields = {
         "WARC-Target-URI": _one_line(url) if url else None,
         "X-Page-ID": page_id,
-        "WARC-Payload-Digest": f"sha1:{digest}",
+        "WARC-Payload-Digest": f"sha1:{b32encode(bytes.fromhex(digest)).decode()}",
         "Content-Type": "application/http; msgtype=response",
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}{GAP}".encode()
-    if refers_to is not None:
-        yield _header("revisit", own, len(http), fields | {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(refers_to)})
-        yield http
-        return
-    pieces = range(0, max(1, len(payload)), chunk_bytes)
-    for number, start in enumerate(pieces, 1):
-        block = payload[start : start + chunk_bytes]
-        segment = {"WARC-Segment-Number": number} if len(pieces) > 1 else {}
-        if number == len(pieces) > 1:
-            segment["WARC-Segment-Total-Length"] = len(http) + len(payload)
-        if number == 1:
-            yield _header("response", own, len(http) + len(block), fields | segment)
-            yield http + block
-        else:
-            yield _header("continuation", record_id(f"{page_id}/{number}"), len(block), {"WARC-Segment-Origin-ID": own} | segment)
-            yield block
+    if refers_to is None:
+        return _header("response", own, len(http) + len(data), fields | segment), http + data
+    return _header("revisit", own, len(http), fields | {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(refers_to)}), http
 
 
 def write_pages(pages: DataFrame, path: str, *, chunk_bytes: int = CHUNK_BYTES, dedupe_from: int = 0) -> None:
@@ -95,15 +90,22 @@ def write_pages(pages: DataFrame, path: str, *, chunk_bytes: int = CHUNK_BYTES,
         .where("least < first").select("same", "first")
     )
     refers = F.when(F.col("page_id") < F.col("first"), F.col("first"))
-    rows = rows.join(copies, "same", "left").select("page_id", "url", "payload", refers.alias("refers_to"))
+    data = F.col("payload").cast("binary")
+    rows = rows.join(copies, "same", "left").select(
+        "page_id", "url", refers.alias("refers_to"), data.alias("payload"), F.octet_length("payload").alias("size"), F.sha1(data).alias("digest")
+    )
+    # A revisit has one empty chunk.
+    starts = F.sequence(F.lit(0), F.when(F.col("refers_to").isNull(), F.greatest(F.col("size") - 1, F.lit(0))).otherwise(0), F.lit(chunk_bytes))
+    chunks = F.transform(starts, lambda at: F.when(F.col("refers_to").isNull(), F.substring("payload", at + 1, chunk_bytes)))
+    rows = rows.select("page_id", "url", "refers_to", "size", "digest", F.posexplode(chunks).alias("number", "data"))
 
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[bytes] = []
         size = 0
         for batch in batches:
-            for page_id, url, text, refers_to in batch.itertuples(index=False):
+            for page_id, url, refers_to, *chunk in batch.itertuples(index=False):
                 ids = [None if pd.isna(x) else int(x) for x in (page_id, refers_to)]
-                for part in page_records(ids[0], url, text.encode("utf-8", "surrogatepass"), ids[1], chunk_bytes):
+                for part in chunk_record(ids[0], url, ids[1], *chunk, chunk_bytes):
                     held.append(part)
                     size += len(part)
                     if size >= BATCH_BYTES:

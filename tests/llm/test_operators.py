@@ -134,6 +134,18 @@ def test_archives_round_trip(spark, tmp_path):
     assert b"".join(d for _, d in large).decode() == texts[5] and max(len(d) for _, d in large) <= 999
 
 
+def test_archives_hold_large_repeated_and_no_payloads(spark, tmp_path):
+    shared_dir(spark)
+    pages = spark.createDataFrame([(1, "u", "é" * 3_000_000), (2, "u", "short"), (2, "u", "short"), (3, None, "")], "page_id long, url string, html string")
+    warc.write_pages(pages, f"{tmp_path}/a", chunk_bytes=1000)
+    got = warc.archived_pages(warc.read_chunks(spark, f"{tmp_path}/a")).orderBy("page_id").collect()
+    assert [(r["page_id"], r["payload_bytes"], r["record_type"]) for r in got] == [(1, 6_000_000, "response"), (2, 5, "response"), (2, 5, "response"), (3, 0, "response")]
+    assert got[0]["payload_digest"] == base64.b32encode(sha1(("é" * 3_000_000).encode()).digest()).decode()
+    none = pages.limit(0)
+    warc.write_pages(none, f"{tmp_path}/b")
+    assert warc.read_chunks(spark, f"{tmp_path}/b").count() == 0
+
+
 def test_leaks_are_found_by_containment(docs, spark):
     item = docs.where("doc_id = 0").first()["text"]
     items = spark.createDataFrame([(1, ", ".join(item.upper().split()[5:40])), (2, "not in any text of them all"), (3, None), (4, "one")], "item_id long, text string")
