@@ -3,12 +3,14 @@
 Every text is described by a few statistics.  Texts that pass the base rules are
 compared with the others of their language and source: a minimum-covariance-
 determinant (MCD) estimate of the centre and spread is fitted to the most
-concentrated three quarters of each group, and a text whose Mahalanobis distance
-from it is too large is rejected.
+concentrated three quarters of each group, from several starts, and a text whose Mahalanobis distance
+from it is too large is rejected.  Every source's estimate leans on that of its
+language, the more so the fewer documents it has.
 
 Fitting runs as concentration steps over all rows: each step takes the distance
 that three quarters of a group stay within, then sums the rows inside it.  Only sums
 travel, so no group has to fit into one task, and a group of any size costs the same.
+Of the fits that the starts lead to, the one with the smallest determinant counts.
 """
 
 from __future__ import annotations
@@ -39,6 +41,13 @@ FEATURES = {
     "sqrt(n_repeat_words / n_words)": 0.1,
 }
 
+# Fits start from these quantiles of each statistic as their centre.
+STARTS = [0.5, 0.25, 0.75]
+# Up to so many estimates (about 400 bytes each) are sent to all tasks at once.
+BROADCAST_ESTIMATES = 50_000
+# Beyond that, rows of a group meet its estimates in so many places, however large the group is.
+GROUP_PARTS = 32
+
 
 def repeated_words(codes: np.ndarray, size: int = 3) -> int:
     """Words that stand in a window of ``size`` words which the text has twice or more."""
@@ -72,15 +81,20 @@ def describe(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "lang", "source", "text").mapInPandas(rows, STATS_SCHEMA)
 
 
-def _inverse(sums: pd.DataFrame, floors: np.ndarray, consistency: float) -> pd.DataFrame:
-    """Centre and inverse spread from counts, sums and sums of products, a row for each group."""
+def _estimates(sums: pd.DataFrame, floors: np.ndarray, consistency: float, prior_rows: float) -> pd.DataFrame:
+    """Centre, mean products, inverse spread and its determinant's logarithm from counts, sums and sums of products.
+
+    Where there is a prior, it counts as so many further rows.
+    """
     p = len(floors)
     out = []
-    for n, s, q in zip(sums["n"], sums["s"], sums["q"]):
-        mean = np.asarray(s) / n
-        spread = (np.asarray(q).reshape(p, p) / n - np.outer(mean, mean)) * consistency + np.diag(floors**2)
-        out.append((mean, np.linalg.inv(spread).ravel()))
-    return pd.DataFrame(out, columns=["centre", "inverse"])
+    for n, s, q, centre, square in zip(*(sums[c] for c in ("n", "s", "q", "prior_centre", "prior_square"))):
+        if centre is not None:
+            n, s, q = n + prior_rows, s + prior_rows * centre, q + prior_rows * square
+        mean, square = s / n, q / n
+        spread = (square.reshape(p, p) - np.outer(mean, mean)) * consistency + np.diag(floors**2)
+        out.append((mean, square, np.linalg.inv(spread).ravel(), np.linalg.slogdet(spread)[1]))
+    return pd.DataFrame(out, columns=["centre", "square", "inverse", "log_det"])
 
 
 def _distance(z: str, centre: str, inverse: str, p: int) -> Column:
@@ -89,58 +103,74 @@ def _distance(z: str, centre: str, inverse: str, p: int) -> Column:
     return sum(away[i] * away[j] * F.col(inverse)[i * p + j] for i in range(p) for j in range(p))
 
 
-def fit_mcd(rows: DataFrame, floors: list[float], *, share: float = 0.75, steps: int = 6, consistency: float = 1.6) -> DataFrame:
+def join_estimates(rows: DataFrame, estimates: DataFrame, few: bool, how: str = "inner") -> DataFrame:
+    """``rows`` with the estimates of their ``grp``; ``rows`` come from a checkpoint, so that each keeps its place."""
+    if few:
+        return rows.join(F.broadcast(estimates), "grp", how)
+    parts = estimates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
+    placed = rows.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(GROUP_PARTS)).cast("int"))
+    return placed.join(parts, ["grp", "part"], how).drop("part")
+
+
+def fit_mcd(
+    rows: DataFrame, floors: list[float], *, prior: DataFrame | None = None, prior_rows: float = 200.0, share: float = 0.75, steps: int = 6, consistency: float = 1.6
+) -> DataFrame:
     """Robust centre and inverse spread of ``z`` (array<double>) for each value of ``grp``.
 
-    Starts from the medians with the floors as spread, then takes ``steps``
-    concentration steps.  ``consistency`` makes up for the tails that the kept
-    ``share`` lacks.  Returns grp, centre, inverse.
+    Takes ``steps`` concentration steps from each of STARTS, with the floors as
+    spread.  ``consistency`` makes up for the tails that the kept ``share`` lacks.
+    ``prior`` (grp, prior_centre, prior_square) counts as ``prior_rows`` further rows
+    of a group.  Returns grp, centre, square (mean products), inverse.
     """
     p, least = len(floors), np.array(floors)
 
     def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield pd.concat([batch[["grp"]], _inverse(batch, least, consistency)], axis=1)
-
-    medians = F.array(*[F.percentile_approx(F.col("z")[i], 0.5, 10000) for i in range(p)])
-    start = F.array(*[F.lit(float(i == j) / (2 * floors[i]) ** 2) for i in range(p) for j in range(p)])
-    fit = rows.groupBy("grp").agg(medians.alias("centre")).withColumn("inverse", start).checkpoint()
+                yield pd.concat([batch[["grp", "start"]], _estimates(batch, least, consistency, prior_rows)], axis=1)
+
+    quantiles = [F.percentile_approx(F.col("z")[i], STARTS, 10000).alias(f"z{i}") for i in range(p)]
+    starts = [F.struct(F.lit(k).alias("start"), F.array(*[F.col(f"z{i}")[k] for i in range(p)]).alias("centre")) for k in range(len(STARTS))]
+    inverse = F.array(*[F.lit(float(i == j) / (2 * floors[i]) ** 2) for i in range(p) for j in range(p)])
+    fit = rows.groupBy("grp").agg(*quantiles).select("grp", F.explode(F.array(*starts)).alias("s")).select("grp", "s.*", inverse.alias("inverse")).checkpoint()
+    few = fit.count() <= BROADCAST_ESTIMATES
+    if prior is None:
+        prior = rows.sparkSession.createDataFrame([], "grp string, prior_centre array<double>, prior_square array<double>")
+    sums = F.array(*[F.sum(F.col("z")[i]) for i in range(p)])
+    products = F.array(*[F.sum(F.col("z")[i] * F.col("z")[j]) for i in range(p) for j in range(p)])
+    distance = _distance("z", "centre", "inverse", p)
     for _ in range(steps):
-        away = rows.join(fit, "grp").select("grp", "z", _distance("z", "centre", "inverse", p).alias("d"))
-        cut = away.groupBy("grp").agg(F.percentile_approx("d", share, 10000).alias("cut"))
-        inside = away.join(cut, "grp").where("d <= cut")
-        sums = F.array(*[F.sum(F.col("z")[i]) for i in range(p)])
-        products = F.array(*[F.sum(F.col("z")[i] * F.col("z")[j]) for i in range(p) for j in range(p)])
-        found = inside.groupBy("grp").agg(F.count("*").alias("n"), sums.alias("s"), products.alias("q"))
-        fit = found.mapInPandas(estimate, "grp string, centre array<double>, inverse array<double>").checkpoint()
-    return fit
+        fit = fit.select("grp", "start", "centre", "inverse")
+        cut = join_estimates(rows, fit, few).groupBy("grp", "start").agg(F.percentile_approx(distance, share, 10000).alias("cut"))
+        inside = join_estimates(rows, fit.join(cut, ["grp", "start"]), few).where(distance <= F.col("cut"))
+        found = inside.groupBy("grp", "start").agg(F.count("*").alias("n"), sums.alias("s"), products.alias("q")).join(prior, "grp", "left")
+        fit = found.mapInPandas(estimate, "grp string, start int, centre array<double>, square array<double>, inverse array<double>, log_det double").checkpoint()
+    best = F.min_by(F.struct("centre", "square", "inverse"), F.struct("log_det", "start")).alias("best")
+    return fit.groupBy("grp").agg(best).select("grp", "best.*").checkpoint()
 
 
-def judge_documents(docs: DataFrame, *, limit: float = 30.0, least_rows: int = 200) -> DataFrame:
+def judge_documents(docs: DataFrame, *, limit: float = 30.0) -> DataFrame:
     """The statistics of every document with the verdicts ``base_failed`` and ``kept``.
 
     base_failed: under 50 words, or over half of the words in repeated windows.
     kept: passed the base rules, and within squared distance ``limit`` of its
-    group.  Documents are grouped by language and source; sources with under
-    ``least_rows`` documents that pass the base rules are judged together with
-    the others of that kind in their language.  NULL languages and sources are
-    groups of their own.  Other columns are ignored.
+    group.  Documents are grouped by language and source; see ``fit_mcd`` for how
+    the language's estimate counts in that of each source.  NULL languages and
+    sources are groups of their own.  Other columns are ignored.
     """
     shared_dir(docs.sparkSession)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    stats = describe(docs).withColumn("base_failed", failed).checkpoint()
-    usual = stats.where("not base_failed")
-    named = F.to_json(F.struct("lang", "source"))
-    large = usual.groupBy(named.alias("named")).count().where(F.col("count") >= least_rows).select("named").checkpoint()
     z = F.array(*map(F.expr, FEATURES))
-    rows = stats.withColumn("z", F.when(~F.col("base_failed"), z)).withColumn("own", named)
-    rows = rows.join(large, rows["own"] == large["named"], "left").withColumn("grp", F.coalesce("named", F.to_json(F.struct("lang"))))
-    floors = list(FEATURES.values())
-    fit = fit_mcd(rows.where("not base_failed").select("grp", "z"), floors)
+    stats = describe(docs).withColumn("base_failed", failed).withColumn("z", F.when(~F.col("base_failed"), z))
+    stats = stats.select("*", F.to_json(F.struct("lang")).alias("language"), F.to_json(F.struct("lang", "source")).alias("grp")).checkpoint()
+    usual, floors = stats.where("not base_failed"), list(FEATURES.values())
+    languages = fit_mcd(usual.select(F.col("language").alias("grp"), "z"), floors)
+    wider = languages.select(F.col("grp").alias("language"), F.col("centre").alias("prior_centre"), F.col("square").alias("prior_square"))
+    prior = usual.select("grp", "language").distinct().join(wider, "language").drop("language").checkpoint()
+    fit = fit_mcd(usual.select("grp", "z"), floors, prior=prior)
     distance = _distance("z", "centre", "inverse", len(floors))
-    return rows.join(fit, "grp", "left").select(
-        *[c for c in stats.columns if c not in ("lang", "source", "base_failed")],
+    return join_estimates(stats, fit, fit.count() <= BROADCAST_ESTIMATES, "left").select(
+        *[c for c in stats.columns if c not in ("lang", "source", "base_failed", "z", "language", "grp")],
         "base_failed",
         (~F.col("base_failed") & F.coalesce(distance <= limit, F.lit(True))).alias("kept"),
         distance.alias("distance"),

@@ -9,6 +9,7 @@ import time
 from collections import Counter
 from hashlib import sha1
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,8 @@ def test_quality_statistics_equal_plain_counting(docs):
         again = {i + k for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for k in range(3)}
         found = got[r["doc_id"]]
         assert (found["n_words"], found["word_chars"], found["n_repeat_words"]) == (len(words), sum(len(w.decode()) for w in words), len(again))
+        lines = [x for x in text.split("\n") if x.encode().split()]
+        assert (found["n_symbols"], found["n_dup_lines"]) == (sum(c in "#*$%&|<>" for c in text), sum(x in lines[:i] for i, x in enumerate(lines)))
         assert not (found["base_failed"] and found["kept"])
 
 
@@ -119,6 +122,30 @@ def test_each_quality_statistic_rejects_by_itself(spark):
     assert not any(r["base_failed"] for r in found) and sorted(r["doc_id"] for r in found) == [300, 301, 302, 303]
 
 
+def test_sources_of_any_size_have_their_own_estimate(spark, monkeypatch):
+    shared_dir(spark)
+    rng = np.random.default_rng(6)
+    # Made-up points: a language around 0, and sources of several sizes that lie apart from it.
+    rows = [("all", [float(x) for x in rng.normal(0, 1, 2)]) for _ in range(2000)]
+    wide = quality.fit_mcd(spark.createDataFrame(rows, "grp string, z array<double>").checkpoint(), [0.1, 0.1]).first()
+    sources = [(f"s{n}", [float(x) for x in rng.normal(8, 1, 2)]) for n in (1, 150, 190, 2000) for _ in range(n)]
+    prior = spark.createDataFrame([(f"s{n}", wide["centre"], wide["square"]) for n in (1, 150, 190, 2000)], "grp string, prior_centre array<double>, prior_square array<double>")
+    table = spark.createDataFrame(sources, "grp string, z array<double>").checkpoint()
+    centres = {r["grp"]: r["centre"][0] for r in quality.fit_mcd(table, [0.1, 0.1], prior=prior).collect()}
+    assert abs(wide["centre"][0]) < 0.2 and centres["s1"] < 0.3 and 2 < centres["s150"] < centres["s190"] < 5 and centres["s2000"] > 7
+    monkeypatch.setattr(quality, "BROADCAST_ESTIMATES", 0)
+    assert {r["grp"]: r["centre"][0] for r in quality.fit_mcd(table, [0.1, 0.1], prior=prior).collect()} == pytest.approx(centres)
+
+
+def test_the_most_concentrated_start_wins(spark):
+    """Made-up points: three quarters in a tight group, the others scattered widely."""
+    shared_dir(spark)
+    rng = np.random.default_rng(7)
+    points = np.r_[rng.normal(0, 0.1, (800, 2)), rng.normal(30, 9, (240, 2))]
+    rows = spark.createDataFrame([("g", [float(x) for x in p]) for p in points], "grp string, z array<double>").checkpoint()
+    assert quality.fit_mcd(rows, [0.1, 0.1]).first()["centre"] == pytest.approx([0, 0], abs=0.05)
+
+
 def test_archives_round_trip(spark, tmp_path):
     shared_dir(spark)
     texts = ["", None, "a\r\n\r\n", "a\r\n\r\nb\r\n", "é" * 5000, "é" * 5000, "WARC/1.1\r\n\r\n", "\n", "x\r"]
