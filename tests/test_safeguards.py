@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cellguard.functions import sql_text
+from cellguard.functions import digits, sql_text
+from cellguard.functions.aes_blocks import encrypt_blocks
 from cellguard.functions.bound import BoundCipher, moved_cells, place
 from cellguard.functions.ciphers import aes_ecb, aes_gcm
 from cellguard.functions.digits import DigitCipher
@@ -166,6 +168,17 @@ def test_digit_cipher_gives_the_published_results(spark, key, tweak, plain, prot
     assert spark.range(1).select(cipher.encrypt(F.lit(plain))).first()[0] == protected
 
 
+def test_a_batch_of_numbers_is_encrypted_at_once(monkeypatch):
+    # Made-up phone numbers of two lengths.
+    texts = pd.Series([f"010-{i:04}-5678" if i % 2 else f"02 {i:04} 567" for i in range(2_000)] + [None, "٣٣٣٣٣٣ 12"])
+    cipher, calls = DigitCipher(bytes.fromhex(KEY)), []
+    monkeypatch.setattr(digits, "encrypt_blocks", lambda *x: calls.append(1) or encrypt_blocks(*x))
+    protected = cipher._turn_texts(texts, False)
+    assert len(calls) == 2 * (1 + digits.ROUNDS)
+    assert (protected[:2_000] != texts[:2_000]).all() and list(protected[2_000:]) == list(texts[2_000:])
+    assert list(cipher._turn_texts(protected, True)) == list(texts)
+
+
 def test_protected_phones_keep_their_format_and_are_protected_once(spark):
     # Made-up phone numbers and odd cells.
     cells = ["010-1234-5678", "+82 (0)10-0000-0001", "12345", "9" * 38, "9" * 39, "", None, "[ENCRYPTED]010-1234-5678", "no digits"]
