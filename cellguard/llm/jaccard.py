@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellguard.llm.components import connected_components
-from cellguard.llm.text import EMPTY, mix, runs, shingle_set, utf8
+from cellguard.llm.text import EMPTY, mix, runs, shingle_set, split_by_list, utf8
 from cellguard.session import shared_dir
 
 # Size classes grow by this factor; a small one makes more signatures of fewer parts.
@@ -270,7 +270,8 @@ def jaccard_components(docs: DataFrame, *, shingle_words: int, percent: int) ->
         sets = [shingles_of(t, shingle_words) for t in block["text"]]
         return pd.DataFrame(block_links(block["id"].to_numpy(), sets, block["asks"].to_numpy(bool), percent), columns=["a", "b"])
 
-    texts = docs.join(blocks, "id")
+    # Most documents have no candidate; their texts stay where they are.
+    texts = split_by_list(docs, "id", blocks)[0].join(blocks, "id")
     links = texts.groupBy("component", "high", "low").applyInPandas(search, "a long, b long")
     found = connected_components(copies.union(links))
     return members.join(found, "id", "left").select(

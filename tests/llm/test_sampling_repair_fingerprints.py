@@ -18,6 +18,7 @@ import pytest
 
 import corpus_pipeline
 from cellguard.llm import dialogue, fingerprints, importance, layout, licenses, sharding
+from cellguard.llm.text import split_by_list
 from cellguard.session import shared_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -181,6 +182,21 @@ def test_rows_of_files_are_told_apart_without_writing_them(spark, tmp_path):
     assert corpus_pipeline.keep_one_of_each(spark, empty, "").count() == 0
 
 
+def test_a_long_list_of_copies_moves_no_other_texts(spark, tmp_path):
+    rows = spark.range(0, 300, 1, 1).selectExpr("id as doc_id", "concat('text ', id % 290) as text")
+    rows.write.parquet(str(tmp_path / "docs"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+        assert [r["doc_id"] for r in kept] == list(range(290))  # a shuffle would change their order
+        listed = spark.createDataFrame([(3,), (3,), (299,), (1_000,), (None,)], "doc_id long")
+        named, others = split_by_list(rows.union(spark.createDataFrame([(None, "")], rows.schema)), "doc_id", listed)
+        assert {3, 299} <= {r["doc_id"] for r in named.collect()} and named.count() < 10 and named.count() + others.count() == 301
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_hidden_text_stays_hidden_at_any_depth():
     inner = '<p hidden>secret</p>seen<div>more</div><span style="display:none">x<b>y</b></span>'
     for depth in (1, 148, 149, 3_000):
