@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellguard.llm.components import connected_components
-from cellguard.llm.text import EMPTY, mix, runs, shingle_set, split_by_list, utf8
+from cellguard.llm.text import EMPTY, mix, runs, shingle_set, utf8
+from cellguard.operators.lists import split_by_list
 from cellguard.session import shared_dir
 
 # Size classes grow by this factor; a small one makes more signatures of fewer parts.

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellguard.operators.lists import without_listed
 from cellguard.operators.updates import newest_per_key
 
 FEED_META = ("op", "ingested_at")
@@ -67,7 +68,7 @@ def load_newest(held: DataFrame, arrived: DataFrame, newest: DataFrame, run_no:
     ranked = arrived.withColumn("_deleted", F.coalesce(F.col("op") == "D", F.lit(False)))
     rows = newest_per_key(ranked, [key], ["updated_at", "ingested_at", "_deleted"])
     loaded = rows.join(won.where("not deleted").select(key), key, "left_semi").select(held.columns)
-    merged = held.join(won.select(key), key, "left_anti").select(held.columns).unionByName(loaded)
+    merged = without_listed(held, key, won).unionByName(loaded)
     changes = won.agg(
         F.count_if(F.expr("not was_held and not deleted")).alias("orders_inserted"),
         F.count_if(F.expr("was_held and not deleted")).alias("orders_updated"),

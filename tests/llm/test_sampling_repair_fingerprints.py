@@ -18,7 +18,7 @@ import pytest
 
 import corpus_pipeline
 from cellguard.llm import dialogue, fingerprints, importance, layout, licenses, sharding
-from cellguard.llm.text import split_by_list
+from cellguard.operators.lists import split_by_list
 from cellguard.session import shared_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -191,7 +191,7 @@ def test_a_long_list_of_copies_moves_no_other_texts(spark, tmp_path):
         kept = corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
         assert [r["doc_id"] for r in kept] == list(range(290))  # a shuffle would change their order
         listed = spark.createDataFrame([(3,), (3,), (299,), (1_000,), (None,)], "doc_id long")
-        named, others = split_by_list(rows.union(spark.createDataFrame([(None, "")], rows.schema)), "doc_id", listed)
+        named, others = split_by_list(rows.union(spark.createDataFrame([(None, "")], "doc_id long, text string")), "doc_id", listed)
         assert {3, 299} <= {r["doc_id"] for r in named.collect()} and named.count() < 10 and named.count() + others.count() == 301
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

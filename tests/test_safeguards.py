@@ -15,6 +15,7 @@ from cellguard.functions.bound import BoundCipher, moved_cells, place
 from cellguard.functions.ciphers import aes_ecb, aes_gcm
 from cellguard.functions.digits import DigitCipher
 from cellguard.operators.copies import unregistered_copies
+from cellguard.operators.feed import load_newest, newest_versions
 from cellguard.operators.formats import outcome, protect_digits
 from cellguard.operators.key_checks import WrongKey, key_fits, with_key_check
 from cellguard.operators.name_index import NameIndex, orders_naming
@@ -94,6 +95,20 @@ def test_nightly_load_goes_on_after_a_stop_anywhere(spark, data_root, fault):
     assert store.writes == before
 
 
+def test_orders_without_news_are_not_shuffled(spark):
+    held = spark.range(0, 500, 1, 1).selectExpr("id as order_id", "timestamp'2025-01-01' as updated_at")
+    arrived = spark.range(490, 510).selectExpr("id as order_id", "timestamp'2025-01-02' as updated_at", "timestamp'2025-01-02' as ingested_at", "'U' as op")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged, changes = load_newest(held, arrived, newest_versions(None, arrived, held, 1), 1)
+        ids = [r["order_id"] for r in merged.collect()]
+        assert ids[:490] == list(range(490)) and sorted(ids[490:]) == list(range(490, 510))  # a shuffle would change their order
+        assert tuple(changes.first()) == (10, 10, 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 AUDIT_SQL = """
 WITH f AS (SELECT 1 AS r, * FROM order_feed_1 UNION ALL SELECT 2, * FROM order_feed_2 UNION ALL SELECT 3, * FROM order_feed_3),
 c AS (SELECT r, order_date, 'recipient_name' AS c, recipient_name AS v FROM f UNION ALL SELECT r, order_date, 'recipient_phone', recipient_phone FROM f)
